@@ -9,6 +9,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck_rows(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -23,6 +24,8 @@ def duck_rows(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -43,7 +46,7 @@ def normalised(rows, digits=6) -> Counter:
 def assert_matches_sql(df, tables: str, sql: str, digits: int = 6):
     cols, expected = duck_rows(tables, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = normalised([tuple(r) for r in df.collect()], digits)
+    got = normalised([tuple(r[i] for i in range(len(r))) for r in df.collect()], digits)
     want = normalised(expected, digits)
     missing = want - got
     extra = got - want
