@@ -43,6 +43,17 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def rows_where(df, flag: str, columns: Sequence[str]):
+    """Rows of ``df`` whose boolean column ``flag`` is true, projected to ``columns``.
+
+    The test runs inside a generator (each row yields zero or one rows), which
+    the optimizer does not push below the projections that computed ``flag``;
+    a plain ``where`` would be pushed down and inline the whole parse into the
+    filter, repeating the split and the regexes for every reference.
+    """
+    return df.select(F.inline(F.when(F.col(flag), F.array(F.struct(*columns)))))
+
+
 def field(fields: Column, i: int) -> Column:
     """0-based field ``i``, null when the line is shorter."""
     return F.get(fields, i)
@@ -68,7 +79,11 @@ def json_charge_ms(properties_json: Column) -> Column:
 
 def billing_log_columns(line: Column) -> list[Column]:
     """The eleven text fields and the ten-minute bucket of the charge time."""
-    fields = billing_log_fields(line)
+    return billing_log_columns_of(billing_log_fields(line))
+
+
+def billing_log_columns_of(fields: Column) -> list[Column]:
+    """:func:`billing_log_columns` over an already split line."""
     cols = [field(fields, i).alias(name) for i, name in enumerate(BILLING_LOG_FIELDS)]
     bucket = ten_minute_bucket(json_charge_ms(field(fields, BILLING_LOG_FIELDS.index("properties"))))
     return cols + [bucket.alias("ten_minute")]
@@ -105,9 +120,17 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 def event_log_columns(line: Column, weighted: bool, sep: str = TAB) -> list[Column]:
-    """Parsed behaviour log columns; every column is null for an invalid line."""
+    """Parsed behaviour log columns; every column is null for an invalid line.
+
+    Single-expression form; :func:`parse_event_lines` stages the same parse so
+    the split and the checks run once per line.
+    """
     fields = split_fields(strip_blanks(line), sep)
     valid = first_failure(event_log_checks(fields, weighted)).isNull()
+    return [F.when(valid, e).alias(name) for name, e in _event_exprs(fields, weighted, sep)]
+
+
+def _event_exprs(fields: Column, weighted: bool, sep: str) -> list[tuple[str, Column]]:
     exprs = [
         ("timestamp", field(fields, 0).try_cast("bigint")),
         ("userid", field(fields, 1)),
@@ -117,7 +140,15 @@ def event_log_columns(line: Column, weighted: bool, sep: str = TAB) -> list[Colu
     if weighted:
         exprs.append(("weight", field(fields, 4).try_cast("double")))
     exprs.append(("feature", _rest(fields, 5 if weighted else 4, sep)))
-    return [F.when(valid, e).alias(name) for name, e in exprs]
+    return exprs
+
+
+def parse_event_lines(lines, weighted: bool, sep: str = TAB, keep: tuple[str, ...] = ("log_offset",)):
+    """Parse a DataFrame of behaviour log lines in stages (split once, check once)."""
+    staged = lines.select(*keep, split_fields(strip_blanks(F.col("line")), sep).alias("_f"))
+    staged = staged.select(*keep, "_f", first_failure(event_log_checks(F.col("_f"), weighted)).alias("_bad"))
+    valid = F.col("_bad").isNull()
+    return staged.select(*keep, *[F.when(valid, e).alias(name) for name, e in _event_exprs(F.col("_f"), weighted, sep)])
 
 
 def event_log_reject_reason(line: Column, weighted: bool = True, sep: str = TAB) -> Column:

@@ -30,15 +30,18 @@ SELECT_NAMES = ("ct", "src", "kw")
 
 def tag_billing_log(lines: DataFrame) -> DataFrame:
     """One row per line: its offset, eleven text fields and the ten-minute bucket."""
-    return lines.select("log_offset", *L.billing_log_columns(F.col("line")))
+    staged = lines.select("log_offset", L.billing_log_fields(F.col("line")).alias("_f"))
+    return staged.select("log_offset", *L.billing_log_columns_of(F.col("_f")))
 
 
 def billing_log_reject_rows(lines: DataFrame) -> DataFrame:
     """Lines with fewer than eleven fields ('short') or no usable charge time ('no_charge_time')."""
     fields = L.billing_log_fields(F.col("line"))
     bucket = L.billing_log_columns(F.col("line"))[-1]
-    reason = F.when(F.size(fields) < len(L.BILLING_LOG_FIELDS), F.lit("short")).when(bucket.isNull(), F.lit("no_charge_time"))
-    return lines.select("log_offset", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    staged = lines.select("log_offset", "line", F.size(fields).alias("_n"), bucket.alias("_b"))
+    reason = F.when(F.col("_n") < len(L.BILLING_LOG_FIELDS), F.lit("short")).when(F.col("_b").isNull(), F.lit("no_charge_time"))
+    flagged = staged.select("log_offset", reason.alias("reason"), "line").withColumn("_keep", F.col("reason").isNotNull())
+    return L.rows_where(flagged, "_keep", ["log_offset", "reason", "line"])
 
 
 def hourly_volume(tagged: DataFrame) -> DataFrame:
@@ -50,13 +53,14 @@ def hourly_volume(tagged: DataFrame) -> DataFrame:
 
 def parse_event_log(lines: DataFrame, weighted: bool, sep: str = L.TAB) -> DataFrame:
     """Typed behaviour events; an invalid line keeps its offset with null columns."""
-    return lines.select("log_offset", *L.event_log_columns(F.col("line"), weighted, sep))
+    return L.parse_event_lines(lines, weighted, sep)
 
 
 def event_log_reject_rows(lines: DataFrame, sep: str = L.TAB) -> DataFrame:
     """Lines the weighted parser rejects, with the first failing check."""
     reason = L.event_log_reject_reason(F.col("line"), True, sep)
-    return lines.select("log_offset", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    flagged = lines.select("log_offset", reason.alias("reason"), "line").withColumn("_keep", F.col("reason").isNotNull())
+    return L.rows_where(flagged, "_keep", ["log_offset", "reason", "line"])
 
 
 def schema_positions(schema_lines: DataFrame, sep: str = L.TAB) -> DataFrame:
@@ -76,21 +80,33 @@ def position_of(positions: DataFrame, name: str) -> Column:
     return positions.where(F.col("name") == F.lit(name)).select(F.max("position")).scalar()
 
 
+def resolve_positions(positions: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Positions of the requested names as plan literals (null for an unknown name).
+
+    The side file is a small configuration table and only the requested
+    names' positions leave it, once per run; as literals they keep the parse
+    of the large log a single map-only stage.
+    """
+    found = dict(positions.where(F.col("name").isin(list(names))).select("name", "position").collect())
+    return {n: F.lit(found.get(n)).cast("int") for n in names}
+
+
 def named_features(events: DataFrame, positions: dict[str, Column]) -> tuple[DataFrame, Column]:
     """Add one column per name; also return the condition that every name resolved in range."""
-    feats = L.split_fields(F.col("feature"))
+    staged = events.select("*", L.split_fields(F.col("feature")).alias("_ff"))
+    feats = F.col("_ff")
     ok = F.col("timestamp").isNotNull()
     for pos in positions.values():
         ok = ok & pos.isNotNull() & (pos >= 0) & (pos < F.size(feats))
     ok = F.coalesce(ok, F.lit(False))
-    out = events.select("*", *[F.get(feats, pos).alias(name) for name, pos in positions.items()])
-    return out, ok
+    out = staged.select("*", *[F.get(feats, pos).alias(name) for name, pos in positions.items()], ok.alias("_ok"))
+    return out.drop("_ff"), F.col("_ok")
 
 
 def extract_features(events: DataFrame, positions: dict[str, Column]) -> DataFrame:
     """Valid weighted events with named feature columns; rows failing any position are dropped."""
-    out, ok = named_features(events, positions)
-    return out.where(ok).select("log_offset", "timestamp", "userid", "docid", "label", "weight", *positions)
+    out, _ = named_features(events, positions)
+    return L.rows_where(out, "_ok", ["log_offset", "timestamp", "userid", "docid", "label", "weight", *positions])
 
 
 def select_features(events: DataFrame, positions: dict[str, Column]) -> DataFrame:
@@ -112,8 +128,7 @@ def _event_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _positions(spark: SparkSession, tables: str, names: Sequence[str]) -> dict[str, Column]:
-    positions = schema_positions(T.read_table(spark, tables, T.FEATURE_SCHEMA))
-    return {n: position_of(positions, n) for n in names}
+    return resolve_positions(schema_positions(T.read_table(spark, tables, T.FEATURE_SCHEMA)), names)
 
 
 def billing_log_ten_minute(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -61,14 +61,8 @@ def stream_billing_ten_minute_counts(
 
 
 def _positions_at_start(spark: SparkSession, tables: str, names: Sequence[str]) -> dict:
-    """Positions of ``names`` read once from the side file, as literals for the stream."""
-    found = dict(
-        LG.schema_positions(T.read_table(spark, tables, T.FEATURE_SCHEMA))
-        .where(F.col("name").isin(list(names)))
-        .select("name", "position")
-        .collect()
-    )
-    return {n: F.lit(found.get(n)).cast("int") for n in names}
+    """Positions of ``names`` read once from the side file when the stream starts."""
+    return LG.resolve_positions(LG.schema_positions(T.read_table(spark, tables, T.FEATURE_SCHEMA)), names)
 
 
 def stream_feature_log_extract(
