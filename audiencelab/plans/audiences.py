@@ -223,7 +223,7 @@ def keyword_audience(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY,
     path = out or run_folder(spark, "keyword_audience")
     aud = _audience(spark, tables, [list_name], day)
     sinks.sink_partitioned_tsv(aud.select("user_id", "keyword"), path, "keyword")
-    return sinks.scan_tsv(spark, path, "user_id string, keyword string").select("keyword", "user_id")
+    return sinks.scan_tsv(spark, path, "user_id string, keyword string", partition_cols=("keyword",)).select("keyword", "user_id")
 
 
 def keyword_audience_sizes(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:

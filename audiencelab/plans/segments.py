@@ -338,3 +338,56 @@ FROM user_profiles p, unnest(p.user_headfea_off) AS u(e)
 WHERE p.p_day = '2026-03-07' AND p.p_type = 'full'
 GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# profile bag export
+
+# Fields of an interest bag element, in schema order.
+BAG_FIELDS = ("facet", "interest", "mean", "variance", "poscnt", "negcnt", "update_date")
+
+
+def _text_value(v) -> str:
+    if v is None:
+        return "None"
+    if isinstance(v, float):
+        return repr(v)
+    return str(v)
+
+
+def _bag_text_batches(batches, tuple_sep: str, field_sep: str):
+    import pyarrow as pa
+
+    for batch in batches:
+        ids = batch.column(0).to_pylist()
+        texts = []
+        for bag in batch.column(1).to_pylist():
+            if bag is None:
+                texts.append(None)
+                continue
+            texts.append(tuple_sep.join(
+                "None" if e is None else field_sep.join(_text_value(e[f]) for f in BAG_FIELDS) for e in bag
+            ))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(texts, pa.string())], names=["user_id", "text"])
+
+
+def bag_text(profiles: DataFrame, bag: str = "user_headfea_off", tuple_sep: str = ",", field_sep: str = ":") -> DataFrame:
+    """``(user_id, text)``: each profile row's bag as delimited text.
+
+    Elements are joined by ``tuple_sep`` and their fields by ``field_sep``; a
+    null field is written ``None`` and a double in its shortest round-trip
+    form (``1.0``, ``1e-05``). The formatting runs on Arrow batches inside
+    each task, row order and partitioning unchanged.
+    """
+    import functools
+
+    fn = functools.partial(_bag_text_batches, tuple_sep=tuple_sep, field_sep=field_sep)
+    return profiles.select("user_id", bag).mapInArrow(fn, "user_id string, text string")
+
+
+def profile_interest_bag_text(
+    spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, p_type: str = "full", tuple_sep: str = ",", field_sep: str = ":"
+) -> DataFrame:
+    """Each profile row's offline interest bag as one delimited text value."""
+    profiles = T.scan_snapshot(spark, tables, T.USER_PROFILES, day, p_type)
+    return bag_text(profiles, "user_headfea_off", tuple_sep, field_sep)

@@ -10,7 +10,8 @@ the empty string on the way back in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 NULL_TEXT = "\\N"
 
@@ -25,18 +26,6 @@ TSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-TSV_READ_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "quote": "",
-    "escape": "",
-    "emptyValue": "",
-    "nullValue": NULL_TEXT,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-
 
 def sink_tsv(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Headerless TSV, replacing earlier output at ``path`` by default."""
@@ -57,9 +46,25 @@ def sink_sorted_bzip2(df: DataFrame, path: str, keys: list, parts: int = 2) -> N
     sink_tsv(ordered, path, compression="bzip2")
 
 
-def scan_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read TSV written by :func:`sink_tsv` (plain or compressed part files)."""
-    return spark.read.schema(schema).options(**TSV_READ_OPTIONS).csv(path)
+def scan_tsv(spark: SparkSession, path: str, schema: StructType | str, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Read TSV written by :func:`sink_tsv` (plain or compressed part files).
+
+    Lines are split natively rather than through the CSV parser, which would
+    turn every empty field into null: here only ``\\N`` is null and an empty
+    field stays an empty string. ``partition_cols`` names schema columns that
+    come from ``name=value`` folders rather than from the lines.
+    """
+    st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    parts = [f for f in st.fields if f.name in partition_cols]
+    text_schema = StructType([StructField("value", StringType())] + [StructField(f.name, StringType()) for f in parts])
+    lines = spark.read.schema(text_schema).text(path)
+    fields = F.split(F.col("value"), "\t", -1)
+    cols = []
+    for i, f in enumerate(f for f in st.fields if f.name not in partition_cols):
+        raw = F.get(fields, i)
+        cols.append(F.when(raw == F.lit(NULL_TEXT), F.lit(None)).otherwise(raw).cast(f.dataType).alias(f.name))
+    cols += [F.col(f.name).cast(f.dataType).alias(f.name) for f in parts]
+    return lines.select(*cols).select(*[f.name for f in st.fields])
 
 
 def sink_partitioned_tsv(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
