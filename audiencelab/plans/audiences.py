@@ -25,7 +25,7 @@ from audiencelab.functions.profiles import DEFAULT_FACETS, interest_triples, kee
 from audiencelab.operators import sketches
 from audiencelab.plans import segments
 from audiencelab.plans.run_days import SNAPSHOT_DAY
-from audiencelab.session import run_folder, work_dir
+from audiencelab.session import materialize, run_folder, work_dir
 from audiencelab.sources import sinks
 from audiencelab.sources import tables as T
 
@@ -206,7 +206,7 @@ def _audience(spark: SparkSession, tables: str, list_names: Sequence[str], day:
 def _pair_inputs(spark: SparkSession, tables: str, day: str):
     left_kw = _keywords(spark, tables, LEFT_LIST)
     right_kw = _keywords(spark, tables, RIGHT_LIST)
-    both = _audience(spark, tables, [LEFT_LIST, RIGHT_LIST], day)
+    both = materialize(_audience(spark, tables, [LEFT_LIST, RIGHT_LIST], day))
     left_aud = both.join(left_kw, "keyword", "left_semi")
     right_aud = both.join(right_kw, "keyword", "left_semi")
     return left_aud, right_aud, left_kw, right_kw
@@ -228,7 +228,7 @@ def keyword_audience(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY,
 
 def keyword_audience_sizes(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Audience size of every keyword of both lists, zero when nobody holds it."""
-    aud = _audience(spark, tables, [LEFT_LIST, RIGHT_LIST], day)
+    aud = materialize(_audience(spark, tables, [LEFT_LIST, RIGHT_LIST], day))
     out = []
     for name in (LEFT_LIST, RIGHT_LIST):
         kws = _keywords(spark, tables, name)

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "audiencelab") -> SparkSession:
@@ -61,3 +61,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the work folder."""
     return os.path.join(work_dir(spark), "audiencelab", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the work folder).
+
+    For intermediate tables that later steps read several times: the source
+    is scanned once, and a lost executor re-reads the stored table instead of
+    recomputing it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
