@@ -20,3 +20,12 @@ Layout:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (the regression fold, the text export,
+# streaming state updates) are shipped by value, so executors do not need
+# this package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

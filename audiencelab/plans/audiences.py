@@ -313,8 +313,9 @@ def keyword_audience_interest_profile(spark: SparkSession, tables: str, day: str
 def segment_keyword_overlap(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Distinct members of each segment and how many of them fall in each left-list keyword audience."""
     m = T.read_table(spark, tables, T.SEGMENT_MEMBERS)
-    pairs = m.where(F.col("segment").isNotNull() & F.col("userid").isNotNull()).select("segment", "userid").distinct()
-    members = pairs.groupBy("segment").agg(F.count(F.lit(1)).alias("members"))
+    named = m.where(F.col("segment").isNotNull())
+    pairs = named.where(F.col("userid").isNotNull()).select("segment", "userid").distinct()
+    members = named.groupBy("segment").agg(F.count_distinct("userid").alias("members"))
     kws = _keywords(spark, tables, LEFT_LIST)
     aud = _audience(spark, tables, [LEFT_LIST], day)
     hits = pairs.join(aud, pairs["userid"] == aud["user_id"]).groupBy("segment", "keyword").agg(
@@ -423,7 +424,7 @@ WHERE NOT EXISTS (SELECT 1 FROM ra r WHERE r.keyword = rk.keyword AND r.user_id
 
 SEGMENT_KEYWORD_OVERLAP_SQL = "WITH " + _AUDIENCE_CTE + """,
 pairs AS (SELECT DISTINCT segment, userid FROM segment_members WHERE segment IS NOT NULL AND userid IS NOT NULL),
-mem AS (SELECT segment, count(*) AS members FROM pairs GROUP BY ALL),
+mem AS (SELECT segment, count(DISTINCT userid) AS members FROM segment_members WHERE segment IS NOT NULL GROUP BY ALL),
 hits AS (SELECT p.segment, a.keyword, count(*) AS n FROM pairs p JOIN la a ON a.user_id = p.userid GROUP BY ALL)
 SELECT m.segment, k.keyword, m.members, coalesce(h.n, 0) AS overlap
 FROM mem m CROSS JOIN lk k LEFT JOIN hits h ON h.segment = m.segment AND h.keyword = k.keyword

@@ -33,7 +33,7 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def segment_activity(members: DataFrame, sessions: DataFrame) -> DataFrame:
     """Active members, sessions and events per non-null segment (zeros when none is active)."""
     per_user = sessions.groupBy("userid").agg(F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"))
-    pairs = members.where(F.col("segment").isNotNull() & F.col("userid").isNotNull()).select("segment", "userid").distinct()
+    pairs = members.where(F.col("segment").isNotNull()).select("segment", "userid").distinct()
     joined = pairs.join(per_user, "userid", "left")
     return joined.groupBy("segment").agg(
         F.count("sessions").alias("active_users"),
@@ -136,7 +136,7 @@ FROM t GROUP BY userid, session_start
 
 SEGMENT_SESSION_ACTIVITY_SQL = _SECONDS_SQL + """,
 u AS (SELECT userid, count(DISTINCT session_start) AS sessions, count(*) AS events FROM t GROUP BY userid),
-p AS (SELECT DISTINCT segment, userid FROM segment_members WHERE segment IS NOT NULL AND userid IS NOT NULL)
+p AS (SELECT DISTINCT segment, userid FROM segment_members WHERE segment IS NOT NULL)
 SELECT p.segment, count(u.userid) AS active_users, coalesce(sum(u.sessions), 0)::BIGINT AS sessions,
        coalesce(sum(u.events), 0)::BIGINT AS events
 FROM p LEFT JOIN u ON u.userid = p.userid GROUP BY p.segment

@@ -81,3 +81,17 @@ def test_approx_jaccard_close_to_exact(spark, sf001):
         exact[(r.left_keyword, r.right_keyword)] = r.intersection_size / r.union_size if r.union_size else 0.0
     for r in A.approx_audience_overlap(spark, sf001).collect():
         assert abs(r.jaccard - exact[(r.left_keyword, r.right_keyword)]) <= 0.05
+
+
+def test_segment_keyword_overlap_keeps_segments_without_user_ids(spark, tmp_path, sf001):
+    import shutil
+
+    folder = tmp_path / "tables"
+    shutil.copytree(sf001, folder)
+    extra = spark.createDataFrame([("only_nulls", None), ("only_nulls", None)], "segment string, userid string")
+    base = spark.read.parquet(f"{sf001}/segment_members.parquet")
+    shutil.rmtree(folder / "segment_members.parquet", ignore_errors=True)
+    (folder / "segment_members.parquet").unlink(missing_ok=True)
+    base.unionByName(extra).coalesce(1).write.parquet(str(folder / "segment_members.parquet"))
+    rows = [r for r in A.segment_keyword_overlap(spark, str(folder)).collect() if r.segment == "only_nulls"]
+    assert rows and all(r.members == 0 and r.overlap == 0 for r in rows)

@@ -43,3 +43,10 @@ def test_dedup_rerun_adds_nothing(spark, sf001, tmp_path):
     first = SS.training_events_dedup(spark, sf001, table=table).count()
     second = SS.training_events_dedup(spark, sf001, table=table).count()
     assert first == second == spark.read.parquet(f"{sf001}/training_events.parquet").select("event_id").distinct().count()
+
+
+def test_segment_activity_keeps_segments_without_user_ids(spark):
+    members = spark.createDataFrame([("A", "u"), ("A", "u"), ("B", None), (None, "u")], "segment string, userid string")
+    sessions = spark.createDataFrame([("u", 0, 10, 3, 1)], "userid string, session_start bigint, session_end bigint, events bigint, clicks bigint")
+    got = {r.segment: (r.active_users, r.sessions, r.events) for r in SS.segment_activity(members, sessions).collect()}
+    assert got == {"A": (1, 1, 3), "B": (0, 0, 0)}
