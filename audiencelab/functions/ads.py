@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiencelab.functions.columns import concat_columns
 from audiencelab.functions.time import epoch_ms_date, epoch_ms_hour, integer_text
 
 MONEY = "decimal(18,4)"
@@ -117,4 +118,4 @@ def report_measures() -> list[Column]:
 
 def creative_key() -> Column:
     """Account, plan, idea and material ids glued with no separator; null if any is missing."""
-    return F.concat(req("account_id"), req("plan_id"), req("idea_id"), req("material_id"))
+    return concat_columns([req("account_id"), req("plan_id"), req("idea_id"), req("material_id")])
