@@ -72,6 +72,19 @@ def daily_summary(billing: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def hourly_ctr(billing: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Views, clicks and click-through rate per account, idea, charge date and hour.
+
+    ``ctr`` is clicks per view, null for an hour without views.
+    """
+    flat = AF.valid_billing(billing).select(*AF.recoded_keys(tz), AF.req("event").alias("event"))
+    agg = flat.groupBy("accountid", "ideaid", "date", "hour").agg(
+        F.count_if(F.col("event") == "view").alias("views"),
+        F.count_if(F.col("event") == "click").alias("clicks"),
+    )
+    return agg.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"), F.col("views").cast("double")))
+
+
 def late_rows(billing: DataFrame, tz: str = "UTC") -> DataFrame:
     """Rows per (p_day, charge_date) where the charge date is missing or differs from the partition day."""
     rows = billing.select("p_day", epoch_ms_date(AF.charge_ms(), tz).alias("charge_date"), AF.is_charged().alias("charged"))
@@ -123,6 +136,11 @@ def creative_daily_summary(spark: SparkSession, tables: str, tz: str = "UTC") ->
     return daily_summary(_billing(spark, tables), tz)
 
 
+def creative_hourly_ctr(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
+    """Click-through rate per account, idea and charge hour over all billing days."""
+    return hourly_ctr(_billing(spark, tables), tz).select("accountid", "ideaid", "date", "hour", "views", "clicks", "ctr")
+
+
 def ad_late_billing_rows(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Audit of records whose charge date is missing or differs from their partition day."""
     return late_rows(_billing(spark, tables), tz)
@@ -236,6 +254,14 @@ SELECT accountid, ideaid, date,
 FROM ({_FLAT_SQL}) f GROUP BY ALL
 """
 
+CREATIVE_HOURLY_CTR_SQL = f"""
+SELECT accountid, ideaid, date, hour,
+  count(*) FILTER (WHERE event = 'view') AS views, count(*) FILTER (WHERE event = 'click') AS clicks,
+  CASE WHEN count(*) FILTER (WHERE event = 'view') = 0 THEN NULL
+       ELSE count(*) FILTER (WHERE event = 'click') / count(*) FILTER (WHERE event = 'view') END AS ctr
+FROM ({_FLAT_SQL}) f GROUP BY ALL
+"""
+
 AD_LATE_BILLING_ROWS_SQL = """
 WITH r AS (
   SELECT p_day,

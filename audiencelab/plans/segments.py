@@ -95,6 +95,26 @@ def interest_profile(
     return out.withColumnRenamed("segment", segment) if segment != "segment" else out
 
 
+def population_weights(bags: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(facet, interest, population_mean)``: total weight over all profiled users divided by their number.
+
+    ``profiles`` gives the users counted (every profile row's ``user_id``).
+    """
+    weights = user_interest_weights(bags)
+    users = profiles.select(F.count_distinct("user_id").cast("double").alias("n"))
+    totals = weights.groupBy("facet", "interest").agg(F.sum("w").alias("total"))
+    return totals.select("facet", "interest", F.try_divide(F.col("total"), users.scalar()).alias("population_mean"))
+
+
+def interest_lift(profile: DataFrame, population: DataFrame) -> DataFrame:
+    """Each profile row's mean divided by the population mean of the same interest (null when that is 0)."""
+    p = population.withColumnRenamed("facet", "_f").withColumnRenamed("interest", "_i")
+    cond = profile["facet"].eqNullSafe(p["_f"]) & profile["interest"].eqNullSafe(p["_i"])
+    joined = profile.join(p, cond, "left").drop("_f", "_i")
+    lift = F.when(F.col("population_mean") != 0, F.try_divide(F.col("mean"), F.col("population_mean")))
+    return joined.select("segment", "facet", "interest", "mean", "population_mean", lift.alias("lift"))
+
+
 def sort_profile(profile: DataFrame, segment: str = "segment") -> DataFrame:
     """Total order of a profile report: segment, facet, mean descending, interest."""
     return profile.orderBy(F.col(segment), F.col("facet"), F.col("mean").desc(), F.col("interest"))
@@ -180,6 +200,21 @@ def segment_interest_profile(
     return sort_profile(interest_profile(_members(spark, tables), bags)).select(*PROFILE_COLUMNS)
 
 
+def segment_interest_lift(
+    spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, facets: Sequence[str] = DEFAULT_FACETS
+) -> DataFrame:
+    """Each segment's mean interest weight against the whole profiled population's.
+
+    The population mean divides an interest's total weight by the number of
+    distinct users in the snapshot; a lift above 1 marks what sets the segment
+    apart.
+    """
+    snapshot = _full_profiles(spark, tables, day)
+    bags = trimmed_bags(snapshot, facets)
+    profile = interest_profile(_members(spark, tables), bags)
+    return interest_lift(profile, population_weights(bags, snapshot))
+
+
 def segment_demographics(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Member counts per segment by city, province, region, city tier, age, gender and platform."""
     dims = T.scan_snapshot(spark, tables, T.USER_DIMS, day)
@@ -332,6 +367,23 @@ UNION ALL SELECT user_id, p_day, 5, 'gender', gender FROM user_dims
 UNION ALL SELECT user_id, p_day, 6, 'platform', platform FROM user_dims
 """
 
+SEGMENT_INTEREST_LIFT_SQL = (
+    "WITH prof AS ("
+    + SEGMENT_INTEREST_PROFILE_SQL
+    + """), snap AS (
+  SELECT * FROM user_profiles WHERE p_day = '2026-03-07' AND p_type = 'full'
+), pop AS (
+  SELECT e.facet, e.interest, sum(e.mean) / (SELECT count(DISTINCT user_id) FROM snap) AS population_mean
+  FROM snap p, unnest(p.user_headfea_off) AS u(e)
+  WHERE e.facet IN ('cs_ct', 'cs_sct', 'cs_fromid', 'cs_keyword', 'ens_gender', 'xiaomi_age')
+  GROUP BY ALL
+)
+SELECT prof.segment, prof.facet, prof.interest, prof.mean, pop.population_mean,
+       CASE WHEN pop.population_mean <> 0 THEN prof.mean / pop.population_mean END AS lift
+FROM prof LEFT JOIN pop ON prof.facet IS NOT DISTINCT FROM pop.facet AND prof.interest IS NOT DISTINCT FROM pop.interest
+"""
+)
+
 INTEREST_POPULARITY_SQL = """
 SELECT e.facet, e.interest, count(DISTINCT p.user_id) AS users, count(*) AS elements, sum(e.mean) AS weight
 FROM user_profiles p, unnest(p.user_headfea_off) AS u(e)

@@ -85,3 +85,9 @@ def test_backfill_rerun_of_one_day_replaces_only_it(spark, sf001, tmp_path):
         "partitionOverwriteMode", "dynamic").partitionBy("p_day").parquet(out)
     after = sorted(map(repr, spark.read.schema("p_day string, " + A.REPORT_SCHEMA).parquet(out).select("p_day", *A.REPORT_COLUMNS).collect()))
     assert after == full
+
+
+def test_hourly_ctr_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        assert_matches_sql(A.creative_hourly_ctr(spark, tables), tables, A.CREATIVE_HOURLY_CTR_SQL)

@@ -119,3 +119,9 @@ def test_trimmed_table_round_trip(spark, sf001):
     stored = S.profile_trim_facets(spark, sf001)
     fresh = S.trimmed_bags(spark.read.parquet(f"{sf001}/user_profiles.parquet").where("p_day='2026-03-07' AND p_type='full'"))
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+
+
+def test_interest_lift_matches_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        assert_matches_sql(S.segment_interest_lift(spark, tables), tables, S.SEGMENT_INTEREST_LIFT_SQL)
