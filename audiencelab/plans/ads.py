@@ -284,3 +284,5 @@ SELECT request_id, any_value(request) AS request, any_value(properties) AS prope
        count(*) - 1 AS replays
 FROM ad_billing GROUP BY request_id
 """
+
+STREAM_AD_CREATIVE_REPORT_SQL = f"SELECT {_KEYS}, {_REPORT_AGG} FROM ({_FLAT_SQL}) f GROUP BY {_KEYS}"

@@ -446,3 +446,34 @@ WHERE interest IN (SELECT item FROM items) OR (SELECT count(*) FROM items) = 0
 """
 
 INTEREST_USERS_SQL = "SELECT DISTINCT interest, user_id FROM (" + INTEREST_USERS_SCORED_SQL + ")"
+
+KEYWORD_AUDIENCE_DEMOGRAPHICS_SQL = "WITH " + _AUDIENCE_CTE + """,
+rows AS (
+  SELECT DISTINCT a.keyword, a.user_id, d.city, d.province, d.region, d.depth, d.age, d.gender, d.platform
+  FROM la a JOIN user_dims d ON d.user_id = a.user_id AND d.p_day = '2026-03-07'
+  WHERE d.city IS NOT NULL OR d.province IS NOT NULL OR d.region IS NOT NULL OR d.depth IS NOT NULL
+     OR d.age IS NOT NULL OR d.gender IS NOT NULL OR d.platform IS NOT NULL
+), long AS (
+  SELECT keyword, 'city' AS type, city AS detail FROM rows
+  UNION ALL SELECT keyword, 'province', province FROM rows
+  UNION ALL SELECT keyword, 'region', region FROM rows
+  UNION ALL SELECT keyword, 'depth', CAST(depth AS VARCHAR) FROM rows
+  UNION ALL SELECT keyword, 'age', CAST(age AS VARCHAR) FROM rows
+  UNION ALL SELECT keyword, 'gender', gender FROM rows
+  UNION ALL SELECT keyword, 'platform', platform FROM rows
+)
+SELECT keyword, type, detail, count(*) AS cnt FROM long WHERE detail IS NOT NULL GROUP BY ALL
+"""
+
+KEYWORD_AUDIENCE_INTEREST_PROFILE_SQL = "WITH " + _AUDIENCE_CTE + """,
+sizes AS (SELECT keyword, CAST(count(*) AS DOUBLE) AS count FROM la GROUP BY keyword),
+pe AS (
+  SELECT p.user_id, e.facet, e.interest, e.mean
+  FROM user_profiles p, unnest(p.user_headfea_off) AS u(e)
+  WHERE p.p_day = '2026-03-07' AND p.p_type = 'full'
+    AND e.facet IN ('cs_ct', 'cs_sct', 'cs_fromid', 'cs_keyword', 'ens_gender', 'xiaomi_age')
+),
+sums AS (SELECT a.keyword, pe.facet, pe.interest, sum(pe.mean) AS pos FROM la a JOIN pe ON pe.user_id = a.user_id GROUP BY ALL)
+SELECT s.keyword, s.facet, s.interest, s.pos / z.count AS mean, CAST(0.0 AS DOUBLE) AS var, s.pos, z.count
+FROM sums s JOIN sizes z USING (keyword)
+"""

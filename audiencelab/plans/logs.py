@@ -295,3 +295,7 @@ SELECT log_offset,
   CASE WHEN ok THEN ff[pos_kw + 1] END AS kw
 FROM k
 """
+
+STREAM_BILLING_TEN_MINUTE_COUNTS_SQL = _BILLING_FIELDS_SQL + """
+SELECT ten_minute, ten_minute * 600000 AS bucket_start_ms, count(*) AS lines FROM t WHERE ten_minute IS NOT NULL GROUP BY ALL
+"""

@@ -187,3 +187,32 @@ def segment_report_query(
         root = run_folder(spark, "segment_reports")
         build_reports(spark, tables, dims, day, root)
     return query_reports(spark, root, dims, segment, n)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default dimensions, segment and n.
+
+SEGMENT_REPORT_BUILD_SQL = (
+    "WITH prof AS (" + segments.SEGMENT_INTEREST_PROFILE_SQL + "), demo AS (" + segments.SEGMENT_DEMOGRAPHICS_SQL
+    + "), tier AS (" + segments.SEGMENT_DEVICE_TIER_SQL + """)
+SELECT 'profile' AS report, segment, facet AS type, interest AS detail, mean AS value FROM prof
+UNION ALL SELECT 'dim_user', segment, type, detail, CAST(cnt AS DOUBLE) FROM demo
+UNION ALL SELECT 'profile_2', segment, type, detail, CAST(cnt AS DOUBLE) FROM tier
+"""
+)
+
+SEGMENT_REPORT_QUERY_SQL = (
+    "WITH b AS (" + SEGMENT_REPORT_BUILD_SQL + """), s AS (SELECT * FROM b WHERE segment = 'active_30d'),
+f AS (
+  SELECT type AS dim, detail, value,
+         row_number() OVER (PARTITION BY type ORDER BY value DESC NULLS LAST, detail ASC NULLS LAST) AS rank
+  FROM s WHERE report = 'profile' AND type IN ('cs_ct', 'cs_keyword')
+), c AS (
+  SELECT type AS dim, detail, value,
+         row_number() OVER (PARTITION BY type ORDER BY value DESC NULLS LAST, detail DESC NULLS LAST) AS rank
+  FROM s WHERE report <> 'profile' AND type IN ('city', 'gender', 'dlevel')
+)
+SELECT dim, CAST(rank AS INTEGER) AS rank, detail, value FROM f WHERE rank <= 10
+UNION ALL SELECT dim, CAST(rank AS INTEGER), detail, value FROM c WHERE rank <= 10
+"""
+)

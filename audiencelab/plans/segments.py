@@ -443,3 +443,14 @@ def profile_interest_bag_text(
     """Each profile row's offline interest bag as one delimited text value."""
     profiles = T.scan_snapshot(spark, tables, T.USER_PROFILES, day, p_type)
     return bag_text(profiles, "user_headfea_off", tuple_sep, field_sep)
+
+PROFILE_TRIM_FACETS_SQL = """
+WITH t AS (
+  SELECT user_id,
+    list_transform(
+      list_filter(user_headfea_off, lambda e: e.facet IN ('cs_ct', 'cs_sct', 'cs_fromid', 'cs_keyword', 'ens_gender', 'xiaomi_age')),
+      lambda e: {'facet': e.facet, 'interest': e.interest, 'mean': e.mean}) AS interests
+  FROM user_profiles WHERE p_day = '2026-03-07' AND p_type = 'full'
+)
+SELECT user_id, interests FROM t WHERE len(interests) > 0
+"""
