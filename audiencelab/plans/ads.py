@@ -95,13 +95,18 @@ def late_rows(billing: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def dedup_billing(billing: DataFrame) -> DataFrame:
-    """One row per request id (copies are identical) with the number of replays."""
-    return billing.groupBy("request_id").agg(
+    """One row per request id (copies are identical) with the number of replays.
+
+    Copies share their day, so grouping by (p_day, request_id) is the same
+    grouping; after a range shuffle on those keys each task holds one or two
+    days, and the day-partitioned write makes few files per day.
+    """
+    ranged = billing.repartitionByRange("p_day", "request_id")
+    return ranged.groupBy("p_day", "request_id").agg(
         F.first("request").alias("request"),
         F.first("properties").alias("properties"),
-        F.first("p_day").alias("p_day"),
         (F.count(F.lit(1)) - 1).alias("replays"),
-    )
+    ).select("request_id", "request", "properties", "p_day", "replays")
 
 
 # --------------------------------------------------------------------------
@@ -180,7 +185,7 @@ def ad_creative_report_backfill(spark: SparkSession, tables: str, tz: str = "UTC
     except Exception as err:  # no stored day yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    report = creative_report(billing, tz, extra_keys=("p_day",))
+    report = creative_report(billing, tz, extra_keys=("p_day",)).repartition("p_day")
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("p_day").parquet(path)
     return spark.read.schema(schema).parquet(path).select("p_day", *REPORT_COLUMNS)
 

@@ -222,7 +222,11 @@ def keyword_audience(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY,
     """Users of each keyword's audience, stored as one user list per keyword folder and read back."""
     path = out or run_folder(spark, "keyword_audience")
     aud = _audience(spark, tables, [list_name], day)
-    sinks.sink_partitioned_tsv(aud.select("user_id", "keyword"), path, "keyword")
+    # A range shuffle on (keyword, user) gives each task one or two keywords'
+    # users, so every keyword folder holds few files, while a very large
+    # audience still spreads over several tasks.
+    ranged = aud.repartitionByRange("keyword", "user_id")
+    sinks.sink_partitioned_tsv(ranged.select("user_id", "keyword"), path, "keyword")
     return sinks.scan_tsv(spark, path, "user_id string, keyword string", partition_cols=("keyword",)).select("keyword", "user_id")
 
 
