@@ -89,9 +89,11 @@ def test_daily_equals_all_at_once_and_resumes(spark, sf001, tmp_path):
     assert daily.keys() == once.keys()
     for k, r in once.items():
         assert abs(daily[k].mean - r.mean) < 1e-6 and abs(daily[k].var - r.var) < 1e-6 and daily[k].obs == r.obs
-    days = sorted(p.name for p in (tmp_path / "daily").iterdir())
+    days = sorted(p.name for p in (tmp_path / "daily" / "posterior").iterdir())
+    stamps = {d: (tmp_path / "daily" / "posterior" / d / "_SUCCESS").stat().st_mtime_ns for d in days}
     again = LR.user_online_logreg_daily(spark, sf001, out=out).count()
-    assert again == len(daily) and sorted(p.name for p in (tmp_path / "daily").iterdir()) == days
+    assert again == len(daily) and sorted(p.name for p in (tmp_path / "daily" / "posterior").iterdir()) == days
+    assert stamps == {d: (tmp_path / "daily" / "posterior" / d / "_SUCCESS").stat().st_mtime_ns for d in days}
 
 
 def test_rejects_reasons(spark):
