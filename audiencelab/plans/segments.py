@@ -32,7 +32,7 @@ from audiencelab.operators.aggregate import (
     segment_size_table,
     stack_dimensions,
 )
-from audiencelab.operators.sketches import approx_distinct
+from audiencelab.operators.sketches import approx_distinct, estimates, sketch_table
 from audiencelab.operators.topk import top_n
 from audiencelab.plans.run_days import SNAPSHOT_DAY
 from audiencelab.session import run_folder
@@ -233,8 +233,8 @@ def segment_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_segment_distinct_users(spark: SparkSession, tables: str) -> DataFrame:
     """Sketch-based distinct member count per segment, for sizing very large segments."""
-    m = _members(spark, tables)
-    return m.groupBy("segment").agg(approx_distinct(F.col("userid")).alias("approx_users"))
+    sketches = sketch_table(_members(spark, tables), ["segment"], "userid")
+    return estimates(sketches, ["segment"], "approx_users")
 
 
 def top_dimension_values(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, n: int = 5) -> DataFrame:

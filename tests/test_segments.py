@@ -125,3 +125,14 @@ def test_interest_lift_matches_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = f"{data_root}/{folder}"
         assert_matches_sql(S.segment_interest_lift(spark, tables), tables, S.SEGMENT_INTEREST_LIFT_SQL)
+
+
+def test_sketches_merged_from_batches_equal_one_pass(spark, sf001):
+    from audiencelab.operators.sketches import estimates, merge_sketch_tables, sketch_table
+
+    m = spark.read.parquet(f"{sf001}/segment_members.parquet")
+    one = {r.segment: r.approx for r in estimates(sketch_table(m, ["segment"], "userid"), ["segment"]).collect()}
+    a, b = m.randomSplit([0.5, 0.5], seed=7)
+    parts = [sketch_table(x, ["segment"], "userid") for x in (a, b)]
+    merged = {r.segment: r.approx for r in estimates(merge_sketch_tables(parts, ["segment"]), ["segment"]).collect()}
+    assert merged == one
