@@ -108,3 +108,16 @@ def test_rejects_reasons(spark):
     df = spark.createDataFrame(rows, EV_SCHEMA)
     got = {r.event_id: r.reason for r in LR.rejected_events(df).collect()}
     assert got == {1: "null_label", 2: "null_weight", 3: "null_features", 4: "bad_item_var", 6: "bad_item_var"}
+
+
+def test_top_posterior_interests_match_brute_force(spark, sf001):
+    post = LR.user_online_logreg(spark, sf001).toPandas()
+    post = post.sort_values(["userid", "mean", "interest"], ascending=[True, False, True])
+    want = {}
+    for uid, g in post.groupby("userid", sort=False):
+        for rank, r in enumerate(g.head(5).itertuples(), start=1):
+            want[(uid, rank)] = (r.interest, r.mean)
+    got = {(r.userid, r.rank): (r.interest, r.mean) for r in LR.user_top_posterior_interests(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, (i, m) in want.items():
+        assert got[k][0] == i and abs(got[k][1] - m) < 1e-12
