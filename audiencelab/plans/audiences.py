@@ -306,10 +306,10 @@ def keyword_audience_demographics(spark: SparkSession, tables: str, day: str = S
     return segments.demographics(aud, dims, segment="keyword").select("keyword", "type", "detail", "cnt")
 
 
-def keyword_audience_interest_profile(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+def keyword_audience_interest_profile(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, trimmed: str | None = None) -> DataFrame:
     """Mean interest weights of each left-list keyword audience, the keyword acting as segment."""
     aud = _audience(spark, tables, [LEFT_LIST], day).select("keyword", F.col("user_id").alias("userid"))
-    bags = segments.trimmed_bags(_profiles(spark, tables, day), DEFAULT_FACETS)
+    bags = segments.report_bags(spark, tables, day, DEFAULT_FACETS, trimmed)
     prof = segments.interest_profile(aud, bags, segment="keyword")
     return prof.select("keyword", "facet", "interest", "mean", "var", "pos", "count")
 

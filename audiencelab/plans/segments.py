@@ -192,11 +192,26 @@ def _full_profiles(spark: SparkSession, tables: str, day: str) -> DataFrame:
     return T.scan_snapshot(spark, tables, T.USER_PROFILES, day, "full")
 
 
+def report_bags(
+    spark: SparkSession, tables: str, day: str, facets: Sequence[str] = DEFAULT_FACETS, trimmed: str | None = None
+) -> DataFrame:
+    """The trimmed interest bags of a snapshot: from a table stored by
+    :func:`profile_trim_facets` when ``trimmed`` names one, else from the snapshot."""
+    if trimmed is None:
+        return trimmed_bags(_full_profiles(spark, tables, day), facets)
+    stored = spark.read.parquet(trimmed)
+    return stored.select("user_id", keep_facets(F.col("interests"), facets).alias("interests")).where(nonempty(F.col("interests")))
+
+
 def segment_interest_profile(
-    spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, facets: Sequence[str] = DEFAULT_FACETS
+    spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, facets: Sequence[str] = DEFAULT_FACETS, trimmed: str | None = None
 ) -> DataFrame:
-    """Mean interest weight per segment, facet and interest for one full snapshot, totally ordered."""
-    bags = trimmed_bags(_full_profiles(spark, tables, day), facets)
+    """Mean interest weight per segment, facet and interest for one full snapshot, totally ordered.
+
+    ``trimmed`` may name the snapshot's stored trimmed bags (see
+    :func:`profile_trim_facets`), which several reports can share.
+    """
+    bags = report_bags(spark, tables, day, facets, trimmed)
     return sort_profile(interest_profile(_members(spark, tables), bags)).select(*PROFILE_COLUMNS)
 
 
@@ -243,9 +258,9 @@ def top_dimension_values(spark: SparkSession, tables: str, day: str = SNAPSHOT_D
     return top_breakdown_values(both, n)
 
 
-def top_segment_interests(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, n: int = 10) -> DataFrame:
+def top_segment_interests(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, n: int = 10, trimmed: str | None = None) -> DataFrame:
     """Top ``n`` interests per segment and facet from the interest profile."""
-    bags = trimmed_bags(_full_profiles(spark, tables, day))
+    bags = report_bags(spark, tables, day, DEFAULT_FACETS, trimmed)
     return top_profile_interests(interest_profile(_members(spark, tables), bags), n)
 
 

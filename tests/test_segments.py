@@ -136,3 +136,16 @@ def test_sketches_merged_from_batches_equal_one_pass(spark, sf001):
     parts = [sketch_table(x, ["segment"], "userid") for x in (a, b)]
     merged = {r.segment: r.approx for r in estimates(merge_sketch_tables(parts, ["segment"]), ["segment"]).collect()}
     assert merged == one
+
+
+def test_reports_read_the_stored_trimmed_table(spark, sf001, tmp_path):
+    from audiencelab.plans import audiences as A
+
+    path = str(tmp_path / "trimmed")
+    S.profile_trim_facets(spark, sf001, out=path)
+    a = S.segment_interest_profile(spark, sf001).collect()
+    b = S.segment_interest_profile(spark, sf001, trimmed=path).collect()
+    assert a == b
+    c = A.keyword_audience_interest_profile(spark, sf001).collect()
+    d = A.keyword_audience_interest_profile(spark, sf001, trimmed=path).collect()
+    assert sorted(map(repr, c)) == sorted(map(repr, d))
