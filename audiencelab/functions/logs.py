@@ -73,8 +73,11 @@ def json_charge_ms(properties_json: Column) -> Column:
     Invalid or cut-off JSON, a missing or null key and a non-integer value all
     give null.
     """
+    # The parser stops after the first value, so text after the object
+    # (which makes the JSON invalid) is rejected by this shape test.
+    one_object = properties_json.rlike(r"^\s*\{.*\}\s*$")
     raw = F.get_json_object(properties_json, "$.charge_timestamp")
-    return integer_text(raw)
+    return F.when(one_object, integer_text(raw))
 
 
 def billing_log_columns(line: Column) -> list[Column]:

@@ -76,3 +76,18 @@ def test_billing_log_tagging_hand_case(spark):
     assert tagged[3].action == "short" and tagged[3].properties is None
     rejects = {r.log_offset: r.reason for r in LG.billing_log_reject_rows(lines).collect()}
     assert rejects == {2: "no_charge_time", 3: "short", 4: "short"}
+
+
+def test_charge_time_needs_one_whole_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from audiencelab.functions.logs import json_charge_ms
+
+    vals = [
+        ('{"charge_timestamp": 7}', 7), ('{"charge_timestamp": "8"}', 8), ('{"charge_timestamp": 7}trailing', None),
+        ('{"charge_timestamp": 7, "x": ', None), ('{"charge_timestamp": 1.5e3}', None), ('{"charge_timestamp": null}', None),
+        ('{"other": 1}', None), ("not json", None), ('  {"charge_timestamp": -3}  ', -3),
+    ]
+    df = spark.createDataFrame([(v,) for v, _ in vals], "p string")
+    got = [r.ms for r in df.select(json_charge_ms(F.col("p")).alias("ms")).collect()]
+    assert got == [w for _, w in vals]
