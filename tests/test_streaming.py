@@ -97,3 +97,11 @@ def test_logreg_stream_in_one_batch_equals_batch_job(spark, sf001, tmp_path):
     assert got.keys() == want.keys()
     for k, r in want.items():
         assert abs(got[k].mean - r.mean) < 1e-9 and abs(got[k].var - r.var) < 1e-9 and got[k].obs == r.obs
+
+
+def test_streams_equal_batch_on_odd_tables(spark, odd, tmp_path):
+    assert rows(SL.stream_ten_minute_bucket(spark, odd, out=str(tmp_path / "a"))) == rows(LG.billing_log_ten_minute(spark, odd))
+    assert rows(SL.stream_feature_log_extract(spark, odd, out=str(tmp_path / "b"))) == rows(LG.feature_log_extract(spark, odd))
+    want = A.creative_report(spark.read.parquet(f"{odd}/ad_billing.parquet"))
+    assert rows(SA.stream_ad_creative_report(spark, odd, out=str(tmp_path / "c"))) == rows(want)
+    assert rows(SS.stream_user_sessions(spark, odd, out=str(tmp_path / "d"))) == rows(PS.user_session_summary(spark, odd))
