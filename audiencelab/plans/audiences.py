@@ -306,6 +306,13 @@ def keyword_audience_demographics(spark: SparkSession, tables: str, day: str = S
     return segments.demographics(aud, dims, segment="keyword").select("keyword", "type", "detail", "cnt")
 
 
+def keyword_audience_device_tier(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+    """Distinct members per left-list keyword audience and device-tier tag, the keyword acting as segment."""
+    aud = _audience(spark, tables, [LEFT_LIST], day).select("keyword", F.col("user_id").alias("userid"))
+    tiers = segments.device_tier(aud, _profiles(spark, tables, day), segment="keyword")
+    return tiers.select("keyword", "type", "detail", "cnt")
+
+
 def keyword_audience_interest_profile(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, trimmed: str | None = None) -> DataFrame:
     """Mean interest weights of each left-list keyword audience, the keyword acting as segment."""
     aud = _audience(spark, tables, [LEFT_LIST], day).select("keyword", F.col("user_id").alias("userid"))
@@ -469,6 +476,16 @@ rows AS (
 SELECT keyword, type, detail, count(*) AS cnt FROM long WHERE detail IS NOT NULL GROUP BY ALL
 """
 
+KEYWORD_AUDIENCE_DEVICE_TIER_SQL = "WITH " + _AUDIENCE_CTE + """,
+tags AS (
+  SELECT DISTINCT p.user_id, t AS tag
+  FROM user_profiles p, unnest(p.dims) AS u(t)
+  WHERE p.p_day = '2026-03-07' AND p.p_type = 'full' AND starts_with(t, 'demo:dlevel')
+)
+SELECT a.keyword, 'dlevel' AS type, t.tag AS detail, count(DISTINCT a.user_id) AS cnt
+FROM la a JOIN tags t ON t.user_id = a.user_id GROUP BY ALL
+"""
+
 KEYWORD_AUDIENCE_INTEREST_PROFILE_SQL = "WITH " + _AUDIENCE_CTE + """,
 sizes AS (SELECT keyword, CAST(count(*) AS DOUBLE) AS count FROM la GROUP BY keyword),
 pe AS (

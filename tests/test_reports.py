@@ -1,11 +1,8 @@
-import math
-
 import pyarrow.parquet as pq
-import pytest
 
 from audiencelab.plans import reports as R
 from audiencelab.plans import segments as S
-from tests.oracle import assert_matches_sql, normalised
+from tests.oracle import normalised
 
 
 def test_build_returns_each_report_exactly(spark, sf001, tmp_path):
