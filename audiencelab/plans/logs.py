@@ -75,11 +75,6 @@ def schema_positions(schema_lines: DataFrame, sep: str = L.TAB) -> DataFrame:
     return counted.groupBy("name").agg(F.max_by("position", "line_no").alias("position"))
 
 
-def position_of(positions: DataFrame, name: str) -> Column:
-    """The position of ``name`` as a scalar subquery (null when the name is unknown)."""
-    return positions.where(F.col("name") == F.lit(name)).select(F.max("position")).scalar()
-
-
 def resolve_positions(positions: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Positions of the requested names as plan literals (null for an unknown name).
 

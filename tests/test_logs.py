@@ -44,7 +44,7 @@ def test_weighted_parse_and_extract_hand_case(spark):
     schema = spark.createDataFrame([(1, "0\tct"), (2, "junk"), (3, "1\tsct")], "line_no int, line string")
     positions = LG.schema_positions(schema)
     events = LG.parse_event_log(lines, weighted=True)
-    out = LG.extract_features(events, {n: LG.position_of(positions, n) for n in ("ct", "sct")}).collect()
+    out = LG.extract_features(events, LG.resolve_positions(positions, ("ct", "sct"))).collect()
     assert [(r.log_offset, r.ct, r.sct) for r in out] == [(0, "sport", "nba")]
     reasons = {r.log_offset: r.reason for r in LG.event_log_reject_rows(lines).collect()}
     assert reasons == {3: "bad_label", 4: "too_few_fields"}
