@@ -49,7 +49,7 @@ def rows_where(df, flag: str, columns: Sequence[str]):
     The test runs inside a generator (each row yields zero or one rows), which
     the optimizer does not push below the projections that computed ``flag``;
     a plain ``where`` would be pushed down and inline the whole parse into the
-    filter, repeating the split and the regexes for every reference.
+    filter, repeating the split and the regexes wherever a column is used.
     """
     return df.select(F.inline(F.when(F.col(flag), F.array(F.struct(*columns)))))
 

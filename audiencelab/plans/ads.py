@@ -191,7 +191,7 @@ def ad_creative_report_backfill(spark: SparkSession, tables: str, tz: str = "UTC
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default parameters.
+# SQL statements (DuckDB) for the default parameters.
 
 _FLAT_SQL = """
 SELECT request_id, p_day,

@@ -373,7 +373,7 @@ def interest_users(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) ->
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default parameters.
+# SQL statements (DuckDB) for the default parameters.
 
 _AUDIENCE_CTE = """
 kw AS (SELECT DISTINCT term AS keyword, list_name FROM term_lists WHERE list_name IN ('keywords_left', 'keywords_right')),

@@ -177,7 +177,7 @@ def select_named_features(spark: SparkSession, tables: str, names: Sequence[str]
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 _BILLING_FIELDS_SQL = """
 WITH s AS (

@@ -190,7 +190,7 @@ def segment_report_query(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the default dimensions, segment and n.
+# SQL statements (DuckDB) for the default dimensions, segment and n.
 
 SEGMENT_REPORT_BUILD_SQL = (
     "WITH prof AS (" + segments.SEGMENT_INTEREST_PROFILE_SQL + "), demo AS (" + segments.SEGMENT_DEMOGRAPHICS_SQL

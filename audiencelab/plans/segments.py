@@ -294,7 +294,7 @@ def profile_trim_facets(
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return for the default
+# SQL statements (DuckDB) stating what the jobs above return for the default
 # parameters; the test suite compares each job with its statement.
 
 SEGMENT_INTEREST_PROFILE_SQL = """

@@ -104,7 +104,7 @@ def training_events_dedup(spark: SparkSession, tables: str, table: str | None =
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 _SECONDS_SQL = """
 WITH ev AS (SELECT * FROM training_events),

@@ -105,7 +105,7 @@ def category_match_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL statements (DuckDB).
 
 _SCORES_SQL = """
 WITH v AS (
