@@ -34,6 +34,7 @@ def _row(i, ts, product, platform, app, event, spam, charge, costs):
 
 
 def billing_hand_case(spark):
+    # Billing records made up for the test.
     rows = [
         _row(1, 1440032400000, "-1", "IOS", "wifi_key", "view", "0", "0", ["5", "5", "0", "0"]),
         _row(2, 1440032999999, "0", "IOS", "wifi_key", "click", "0", "1", ["10", "6", "3", "1"]),

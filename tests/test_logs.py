@@ -28,6 +28,7 @@ def _lines(spark, lines):
 
 
 def test_weighted_parse_and_extract_hand_case(spark):
+    # Log lines made up for the test, including deliberately broken ones.
     lines = _lines(spark, [
         "100\tu1\td1\t1\t2.0\tsport\tnba",
         "100\tu1\td1\t1\t2.0\tsport\t",
@@ -60,6 +61,7 @@ def test_schema_positions_last_line_wins_and_blanks(spark):
 
 
 def test_billing_log_tagging_hand_case(spark):
+    # Billing log lines made up for the test; the third has deliberately cut-off JSON.
     props_num = '{"charge_timestamp": 1440033000000}'
     props_txt = '{"charge_timestamp": "1440032999999"}'
     lines = _lines(spark, [
@@ -83,6 +85,7 @@ def test_charge_time_needs_one_whole_json_object(spark):
 
     from audiencelab.functions.logs import json_charge_ms
 
+    # JSON texts made up for the test, several deliberately malformed.
     vals = [
         ('{"charge_timestamp": 7}', 7), ('{"charge_timestamp": "8"}', 8), ('{"charge_timestamp": 7}trailing', None),
         ('{"charge_timestamp": 7, "x": ', None), ('{"charge_timestamp": 1.5e3}', None), ('{"charge_timestamp": null}', None),

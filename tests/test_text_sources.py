@@ -27,6 +27,7 @@ def test_term_list_file(spark, tmp_path):
 
 
 def test_billing_log_files_tagged(spark, tmp_path):
+    # A log file made up for the test, with one deliberately short line.
     p = tmp_path / "log.txt"
     good = "\t".join(["a", "b", "click", "h", "r", "t", "/q", "{}", '{"charge_timestamp": 1440033000000}', "2015-08-20", "1"])
     p.write_text(good + "\nshort\n", encoding="utf-8")
