@@ -95,3 +95,21 @@ def test_segment_keyword_overlap_keeps_segments_without_user_ids(spark, tmp_path
     base.unionByName(extra).coalesce(1).write.parquet(str(folder / "segment_members.parquet"))
     rows = [r for r in A.segment_keyword_overlap(spark, str(folder)).collect() if r.segment == "only_nulls"]
     assert rows and all(r.members == 0 and r.overlap == 0 for r in rows)
+
+
+def test_interest_allow_list_hand_case(spark):
+    bag = "array<struct<facet:string,interest:string,mean:double>>"
+    profiles = spark.createDataFrame(
+        [("u1", [("cs_ct", "sport", 0.5), ("cs_ct", "tech", 0.25), ("cs_keyword", "nba", 1.0)]),
+         ("u2", [("cs_ct", "sport", 0.25), ("cs_ct", None, 0.5)])],
+        f"user_id string, user_headfea_off {bag}",
+    )
+
+    def run(*terms):
+        allowed = A.interest_allow_list(spark.createDataFrame([(t,) for t in terms], "term string"))
+        return sorted(map(tuple, A.interest_users_of(profiles, "cs_ct", allowed).collect()), key=repr)
+
+    assert run("sport,") == [("sport", "u1", 0.5), ("sport", "u2", 0.25)]
+    assert run("") == sorted([("sport", "u1", 0.5), ("tech", "u1", 0.25), ("sport", "u2", 0.25), (None, "u2", 0.5)], key=repr)
+    assert run(" sport") == []
+    assert run("tech", "sport,x") == sorted([("sport", "u1", 0.5), ("tech", "u1", 0.25), ("sport", "u2", 0.25)], key=repr)
