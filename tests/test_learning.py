@@ -2,6 +2,8 @@ import math
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from audiencelab.plans import learning as LR
 
@@ -121,3 +123,44 @@ def test_top_posterior_interests_match_brute_force(spark, sf001):
     assert got.keys() == want.keys()
     for k, (i, m) in want.items():
         assert got[k][0] == i and abs(got[k][1] - m) < 1e-12
+
+
+finite = st.floats(min_value=-30, max_value=30, allow_nan=False)
+
+
+@settings(max_examples=300, deadline=None)
+@given(a=finite, b=st.floats(min_value=0, max_value=200, allow_nan=False), y=st.sampled_from([-1.0, 1.0]))
+def test_solver_returns_a_root(a, b, y):
+    x = LR.solve_margin(a, b, y)
+    assert abs(x - a - b * y * LR._sigmoid(-y * x)) <= 1e-9 * max(1.0, abs(x))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    events=st.lists(
+        st.tuples(st.sampled_from([0, 1]), st.floats(min_value=0.1, max_value=3.0), finite, finite,
+                  st.floats(min_value=0.0, max_value=2.0),
+                  st.lists(st.sampled_from(["a", "b", "c", None]), max_size=4)),
+        max_size=12,
+    )
+)
+def test_positive_weights_never_raise_a_variance(events):
+    state = {}
+    for label, weight, pb, ib, iv, feats in events:
+        before = {k: v[1] for k, v in state.items()}
+        LR.apply_event(state, label, weight, pb, ib, iv, feats, 1.0)
+        for k, v in before.items():
+            assert state[k][1] <= v + 1e-15
+
+
+def test_merging_events_in_batches_equals_one_merge(spark, sf001, tmp_path):
+    from audiencelab.plans import sessions as SS
+
+    events = spark.read.parquet(f"{sf001}/training_events.parquet").select(*SS.EVENT_COLUMNS)
+    a, b = events.randomSplit([0.5, 0.5], seed=3)
+    path = str(tmp_path / "t")
+    SS.merge_events(None, a).write.parquet(path)
+    SS.merge_events(spark.read.parquet(path), b).write.mode("append").parquet(path)
+    SS.merge_events(spark.read.parquet(path), events).write.mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
