@@ -66,9 +66,11 @@ def test_overlap_laws(spark, sf001):
         assert r.difference_size == r.left_size - r.intersection_size
 
 
-def test_approx_sizes_within_bound(spark, sf001):
-    exact = {(r.list_name, r.keyword): r.size for r in A.keyword_audience_sizes(spark, sf001).collect()}
-    approx = {(r.list_name, r.keyword): r.approx_size for r in A.approx_keyword_audience_sizes(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_sizes_within_bound(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    exact = {(r.list_name, r.keyword): r.size for r in A.keyword_audience_sizes(spark, tables).collect()}
+    approx = {(r.list_name, r.keyword): r.approx_size for r in A.approx_keyword_audience_sizes(spark, tables).collect()}
     assert exact.keys() == approx.keys()
     for k, e in exact.items():
         assert (approx[k] == 0) == (e == 0)

@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from audiencelab.plans import reports as R
 from audiencelab.plans import segments as S
@@ -66,9 +67,11 @@ def _py_bag_text(bag):
     return ",".join(":".join(f(e[k]) for k in S.BAG_FIELDS) for e in bag)
 
 
-def test_bag_text_matches_python_formatting(spark, sf001):
-    got = normalised((r.user_id, r.text) for r in S.profile_interest_bag_text(spark, sf001).collect())
-    t = pq.read_table(f"{sf001}/user_profiles.parquet").to_pylist()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bag_text_matches_python_formatting(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    got = normalised((r.user_id, r.text) for r in S.profile_interest_bag_text(spark, tables).collect())
+    t = pq.read_table(f"{tables}/user_profiles.parquet").to_pylist()
     want = normalised((r["user_id"], _py_bag_text(r["user_headfea_off"])) for r in t
                       if r["p_day"] == "2026-03-07" and r["p_type"] == "full")
     assert got == want

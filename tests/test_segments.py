@@ -100,9 +100,11 @@ def test_profile_output_is_totally_ordered(spark, sf001):
     assert keys == sorted(keys)
 
 
-def test_approx_segment_users_within_bound(spark, sf001):
-    exact = {r.segment: r.distinct_users for r in S.segment_sizes(spark, sf001).collect()}
-    for r in S.approx_segment_distinct_users(spark, sf001).collect():
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_segment_users_within_bound(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    exact = {r.segment: r.distinct_users for r in S.segment_sizes(spark, tables).collect()}
+    for r in S.approx_segment_distinct_users(spark, tables).collect():
         e = exact[r.segment]
         assert abs(r.approx_users - e) <= max(1, 0.05 * e)
 
