@@ -98,11 +98,11 @@ def dedup_billing(billing: DataFrame) -> DataFrame:
     """One row per request id (copies are identical) with the number of replays.
 
     Copies share their day, so grouping by (p_day, request_id) is the same
-    grouping; after a range shuffle on those keys each task holds one or two
-    days, and the day-partitioned write makes few files per day.
+    grouping and keeps the day next to each row for the partitioned write. A
+    hash aggregate is used rather than a range shuffle, which would sample
+    (scan) the whole raw input once more just to place rows.
     """
-    ranged = billing.repartitionByRange("p_day", "request_id")
-    return ranged.groupBy("p_day", "request_id").agg(
+    return billing.groupBy("p_day", "request_id").agg(
         F.first("request").alias("request"),
         F.first("properties").alias("properties"),
         (F.count(F.lit(1)) - 1).alias("replays"),
