@@ -74,7 +74,7 @@ def build_reports(spark: SparkSession, tables: str, dims: Sequence[str], day: st
     for report in needed:
         path = f"{out}/{report}"
         if report == PROFILE:
-            profile = segments.segment_interest_profile(spark, tables, day)
+            profile = segments.profile_report(spark, tables, day)
             keys = [F.col("segment"), F.col("facet"), F.col("mean").desc(), F.col("interest")]
             sinks.sink_sorted_bzip2(profile, path, keys)
         elif report == DIM_USER:

@@ -211,8 +211,15 @@ def segment_interest_profile(
     ``trimmed`` may name the snapshot's stored trimmed bags (see
     :func:`profile_trim_facets`), which several reports can share.
     """
+    return sort_profile(profile_report(spark, tables, day, facets, trimmed)).select(*PROFILE_COLUMNS)
+
+
+def profile_report(
+    spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, facets: Sequence[str] = DEFAULT_FACETS, trimmed: str | None = None
+) -> DataFrame:
+    """The interest profile rows without the final sort, for writers that order it themselves."""
     bags = report_bags(spark, tables, day, facets, trimmed)
-    return sort_profile(interest_profile(_members(spark, tables), bags)).select(*PROFILE_COLUMNS)
+    return interest_profile(_members(spark, tables), bags).select(*PROFILE_COLUMNS)
 
 
 def segment_interest_lift(
