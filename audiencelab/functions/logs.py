@@ -122,17 +122,6 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return out
 
 
-def event_log_columns(line: Column, weighted: bool, sep: str = TAB) -> list[Column]:
-    """Parsed behaviour log columns; every column is null for an invalid line.
-
-    Single-expression form; :func:`parse_event_lines` stages the same parse so
-    the split and the checks run once per line.
-    """
-    fields = split_fields(strip_blanks(line), sep)
-    valid = first_failure(event_log_checks(fields, weighted)).isNull()
-    return [F.when(valid, e).alias(name) for name, e in _event_exprs(fields, weighted, sep)]
-
-
 def _event_exprs(fields: Column, weighted: bool, sep: str) -> list[tuple[str, Column]]:
     exprs = [
         ("timestamp", field(fields, 0).try_cast("bigint")),

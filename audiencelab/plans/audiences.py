@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelab.functions.profiles import DEFAULT_FACETS, interest_triples, keep_facets
+from audiencelab.functions.profiles import DEFAULT_FACETS, interest_triples, keep_facets, split_interest_list
 from audiencelab.operators import sketches
 from audiencelab.plans import segments
 from audiencelab.plans.run_days import SNAPSHOT_DAY
@@ -166,12 +166,18 @@ def interest_allow_list(terms: DataFrame) -> DataFrame:
     return terms.select(F.explode(F.split(F.col("term"), ",", -1)).alias("item")).where(F.col("item") != "").distinct()
 
 
-def interest_users_of(profiles: DataFrame, facet: str, allowed: DataFrame) -> DataFrame:
+def interest_users_of(profiles: DataFrame, facet: str, allowed: DataFrame | str) -> DataFrame:
     """``(interest, user_id, value)`` per bag element of ``facet`` whose interest is allowed.
 
-    An empty allow-list passes every element, null interests included.
+    ``allowed`` is an ``(item)`` table (see :func:`interest_allow_list`) or
+    the list as one comma-separated string. An empty allow-list passes every
+    element, null interests included.
     """
     elems = profiles.select("user_id", F.inline(interest_triples())).where(F.col("facet") == F.lit(facet))
+    if isinstance(allowed, str):
+        items = split_interest_list(allowed)
+        kept = elems.where(F.col("interest").isin(items)) if items else elems
+        return kept.select("interest", "user_id", F.col("mean").alias("value"))
     list_size = allowed.select(F.count(F.lit(1))).scalar()
     flagged = allowed.select(F.col("item"), F.lit(True).alias("_hit"))
     joined = elems.join(flagged, elems["interest"] == flagged["item"], "left")

@@ -36,9 +36,8 @@ def tag_billing_log(lines: DataFrame) -> DataFrame:
 
 def billing_log_reject_rows(lines: DataFrame) -> DataFrame:
     """Lines with fewer than eleven fields ('short') or no usable charge time ('no_charge_time')."""
-    fields = L.billing_log_fields(F.col("line"))
-    bucket = L.billing_log_columns(F.col("line"))[-1]
-    staged = lines.select("log_offset", "line", F.size(fields).alias("_n"), bucket.alias("_b"))
+    split = lines.select("log_offset", "line", L.billing_log_fields(F.col("line")).alias("_f"))
+    staged = split.select("log_offset", "line", F.size("_f").alias("_n"), L.billing_log_columns_of(F.col("_f"))[-1].alias("_b"))
     reason = F.when(F.col("_n") < len(L.BILLING_LOG_FIELDS), F.lit("short")).when(F.col("_b").isNull(), F.lit("no_charge_time"))
     flagged = staged.select("log_offset", reason.alias("reason"), "line").withColumn("_keep", F.col("reason").isNotNull())
     return L.rows_where(flagged, "_keep", ["log_offset", "reason", "line"])

@@ -115,3 +115,14 @@ def test_interest_allow_list_hand_case(spark):
     assert run("") == sorted([("sport", "u1", 0.5), ("tech", "u1", 0.25), ("sport", "u2", 0.25), (None, "u2", 0.5)], key=repr)
     assert run(" sport") == []
     assert run("tech", "sport,x") == sorted([("sport", "u1", 0.5), ("tech", "u1", 0.25), ("sport", "u2", 0.25)], key=repr)
+
+
+def test_interest_allow_list_as_text(spark):
+    bag = "array<struct<facet:string,interest:string,mean:double>>"
+    profiles = spark.createDataFrame(
+        [("u1", [("cs_ct", "sport", 0.5), ("cs_ct", "tech", 0.25)]), ("u2", [("cs_ct", None, 0.5)])],
+        f"user_id string, user_headfea_off {bag}",
+    )
+    assert sorted(map(tuple, A.interest_users_of(profiles, "cs_ct", "sport,").collect())) == [("sport", "u1", 0.5)]
+    assert len(A.interest_users_of(profiles, "cs_ct", "").collect()) == 3
+    assert A.interest_users_of(profiles, "cs_ct", " sport").collect() == []
