@@ -35,14 +35,17 @@ def sink_tsv(df: DataFrame, path: str, mode: str = "overwrite", compression: str
     writer.csv(path)
 
 
-def sink_sorted_bzip2(df: DataFrame, path: str, keys: list, parts: int = 2) -> None:
-    """Globally ordered, bzip2-compressed TSV in up to ``parts`` files.
+def sink_sorted_bzip2(df: DataFrame, path: str, keys: list, parts: int | None = None) -> None:
+    """Globally ordered, bzip2-compressed TSV.
 
     A range shuffle puts each key range in one part and a per-part sort orders
     it, so reading the parts in name order gives the total order without a
-    single-task sort.
+    single-task sort. Without ``parts`` the number of parts follows the data
+    (adaptive execution coalesces the range partitions), so a large report is
+    compressed by many tasks and a small one lands in a few files.
     """
-    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     sink_tsv(ordered, path, compression="bzip2")
 
 
