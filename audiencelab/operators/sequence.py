@@ -1,12 +1,12 @@
 """Ordered per-user sequences: event positions and gap-based sessions.
 
 A per-user window over raw events would send a hot user's whole history to
-one task. Instead, events are first counted per ``(user, second)`` (a partial
-aggregate, safe under skew). Every per-user window then runs over that count
-table, whose size per user is bounded by the distinct seconds in the time
-span, not by the number of events. Per-row ranks only need a window over one
-``(user, second)``, and the per-second offsets are joined back on the same
-keys the rows are already partitioned by.
+one task. Instead, events are first counted per ``(user, second, event)``
+and per ``(user, second)`` (partial aggregates, safe under skew). Per-user
+windows run over the per-second table, whose size per user is bounded by the
+distinct seconds in the time span, not by the number of events; ranks within
+a second run over distinct events of that second, and the positions of exact
+repeats are generated, never ranked.
 
 Sessions follow the same idea: a session breaks before an event when its time
 minus the previous event's time is at least ``gap`` seconds. Events in the same
@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def second_table(events: DataFrame, key: str, ts: str, gap: int | None = None, flag: str | None = None) -> DataFrame:
+def second_table(
+    events: DataFrame, key: str, ts: str, gap: int | None = None, flag: str | None = None, weight: str | None = None
+) -> DataFrame:
     """Per ``(key, ts)``: rows ``n`` (and flagged rows), with running offsets and session ids.
 
     Columns: ``key, ts, n, [flagged], before`` (rows of the user at earlier
     seconds) and, with ``gap``, ``session_start`` (first second of the
     session) and ``session_before`` (rows of the user before the session).
+    ``weight`` names a column that already counts rows (pre-aggregated input).
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [(F.sum(weight) if weight else F.count(F.lit(1))).cast("bigint").alias("n")]
     if flag is not None:
         aggs.append(F.count_if(F.col(flag)).alias("flagged"))
     sec = events.groupBy(key, ts).agg(*aggs)
@@ -43,20 +46,29 @@ def second_table(events: DataFrame, key: str, ts: str, gap: int | None = None, f
 
 
 def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp", tie: str = "event_id", gap: int | None = None) -> DataFrame:
-    """Each event with ``idx``, its 0-based position in the user's (ts, tie) order.
+    """``(key, ts, tie, idx)`` per event: its 0-based position in the user's (ts, tie) order.
 
-    With ``gap``, also ``session_pos`` (position within its session) and
-    ``session_start``. Exact repeats take adjacent positions.
+    With ``gap``, also ``session_start`` and ``session_pos`` (position within
+    its session). Events are first counted per ``(key, ts, tie)`` (exact
+    repeats collapse into a count); offsets come from windows over that table
+    and over the per-second table, and each copy's position is generated by
+    ``explode(sequence(...))``, so no window ever runs over raw event rows and
+    repeats take adjacent positions.
     """
-    sec = second_table(events, key, ts, gap)
-    rank = F.row_number().over(Window.partitionBy(key, ts).orderBy(tie)) - 1
-    ranked = events.withColumn("_r", rank)
+    copies = events.groupBy(key, ts, tie).agg(F.count(F.lit(1)).alias("_c"))
+    sec = second_table(copies.withColumnRenamed("_c", "_n"), key, ts, gap, weight="_n")
+    w = Window.partitionBy(key, ts).orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
+    within = copies.withColumn("_w", F.coalesce(F.sum("_c").over(w), F.lit(0)))
     keep = ["before"] + (["session_start", "session_before"] if gap is not None else [])
-    joined = ranked.join(sec.select(key, ts, *keep), [key, ts])
-    out = joined.withColumn("idx", (F.col("before") + F.col("_r")).cast("bigint"))
+    joined = within.join(sec.select(key, ts, *keep), [key, ts])
+    first = F.col("before") + F.col("_w")
+    rows = joined.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_k"))
+    out = rows.withColumn("idx", (first + F.col("_k")).cast("bigint"))
+    cols = [key, ts, tie, "idx"]
     if gap is not None:
         out = out.withColumn("session_pos", (F.col("idx") - F.col("session_before")).cast("bigint"))
-    return out.drop("_r", *keep[:1], *(["session_before"] if gap is not None else []))
+        cols += ["session_start", "session_pos"]
+    return out.select(*cols)
 
 
 def session_summary(events: DataFrame, key: str, ts: str, gap: int, flag: str) -> DataFrame:
