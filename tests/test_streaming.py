@@ -105,3 +105,31 @@ def test_streams_equal_batch_on_odd_tables(spark, odd, tmp_path):
     want = A.creative_report(spark.read.parquet(f"{odd}/ad_billing.parquet"))
     assert rows(SA.stream_ad_creative_report(spark, odd, out=str(tmp_path / "c"))) == rows(want)
     assert rows(SS.stream_user_sessions(spark, odd, out=str(tmp_path / "d"))) == rows(PS.user_session_summary(spark, odd))
+
+
+def test_logreg_stream_over_time_ordered_batches_and_restart(spark, sf001, tmp_path):
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    bounds = events.approxQuantile("timestamp", [1 / 3, 2 / 3], 0.0)
+    stages = []
+    for i, (lo, hi) in enumerate(zip([None] + bounds, bounds + [None])):
+        part = events
+        if lo is not None:
+            part = part.where(F.col("timestamp") >= lo)
+        if hi is not None:
+            part = part.where(F.col("timestamp") < hi)
+        target = str(tmp_path / "stages" / f"s{i}")
+        part.coalesce(1).write.parquet(target)
+        stages.append(target)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(stages[0], landing, 0)
+    SLR.stream_user_online_logreg(spark, sf001, out=out, files_per_trigger=1, source=landing)
+    land(stages[1], landing, 1)
+    land(stages[2], landing, 2)
+    got = {(r.userid, r.interest): r for r in
+           SLR.stream_user_online_logreg(spark, sf001, out=out, files_per_trigger=1, source=landing).collect()}
+    seen = events.where(LR.skip_reason().isNull()).select("userid").distinct()
+    want = LR.online_logreg(events, spark.read.parquet(f"{sf001}/interest_priors.parquet")).join(seen, "userid", "left_semi")
+    want = {(r.userid, r.interest): r for r in want.collect()}
+    assert got.keys() == want.keys()
+    for k, r in want.items():
+        assert abs(got[k].mean - r.mean) < 1e-9 and abs(got[k].var - r.var) < 1e-9 and got[k].obs == r.obs
