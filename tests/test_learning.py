@@ -164,3 +164,19 @@ def test_merging_events_in_batches_equals_one_merge(spark, sf001, tmp_path):
     SS.merge_events(spark.read.parquet(path), events).write.mode("append").parquet(path)
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
+
+
+def test_interest_drift_against_two_direct_runs(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    priors = spark.read.parquet(f"{sf001}/interest_priors.parquet")
+    got = {(r.userid, r.interest): r for r in LR.user_interest_drift(spark, sf001, out=str(tmp_path / "d")).collect()}
+    last = max(r.day for r in got.values())
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).cast("string")
+    before = {(r.userid, r.interest): r.mean for r in LR.online_logreg(events.where(day < last), priors).collect()}
+    after = {(r.userid, r.interest): r.mean for r in LR.online_logreg(events, priors).collect()}
+    assert got.keys() == after.keys() | before.keys()
+    for k, r in got.items():
+        want = after.get(k, 0.0) - before.get(k, 0.0)
+        assert abs(r.drift - want) < 1e-9
