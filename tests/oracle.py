@@ -31,7 +31,7 @@ def _norm(v, digits):
             return "nan"
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral() else str(v.normalize())
+        return str(v.normalize())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
