@@ -61,9 +61,8 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     within = copies.withColumn("_w", F.coalesce(F.sum("_c").over(w), F.lit(0)))
     keep = ["before"] + (["session_start", "session_before"] if gap is not None else [])
     joined = within.join(sec.select(key, ts, *keep), [key, ts])
-    first = F.col("before") + F.col("_w")
-    rows = joined.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_k"))
-    out = rows.withColumn("idx", (first + F.col("_k")).cast("bigint"))
+    rows = _copy_positions(joined, [key, ts, tie])
+    out = rows.withColumn("idx", (F.col("before") + F.col("_w") + F.col("_k")).cast("bigint"))
     cols = [key, ts, tie, "idx"]
     if gap is not None:
         out = out.withColumn("session_pos", (F.col("idx") - F.col("session_before")).cast("bigint"))
@@ -71,6 +70,29 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     return out.select(*cols)
 
 
+COPY_CHUNK = 1 << 16
+
+
+def _copy_positions(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per copy, ``_k`` = 0.._c-1, from rows carrying a copy count ``_c``.
+
+    Small groups are expanded where they are. A group with more copies than
+    ``COPY_CHUNK`` is first cut into chunks of that many positions and the
+    chunk rows are spread over tasks by a shuffle, so even one event replayed a
+    huge number of times is expanded by many tasks; only the chunk rows of such
+    groups are shuffled.
+    """
+    small = counted.where(F.col("_c") <= COPY_CHUNK)
+    small_rows = small.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_k"))
+    large = counted.where(F.col("_c") > COPY_CHUNK)
+    chunks = large.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK))).alias("_chunk"))
+    spread = chunks.repartition(*keys, "_chunk")
+    start = F.col("_chunk") * COPY_CHUNK
+    end = F.least(F.col("_c"), start + COPY_CHUNK) - 1
+    large_rows = spread.select("*", F.explode(F.sequence(start.cast("bigint"), end.cast("bigint"))).alias("_k")).drop("_chunk")
+    return small_rows.unionByName(large_rows)
+
+
 def session_summary(events: DataFrame, key: str, ts: str, gap: int, flag: str) -> DataFrame:
     """One row per session: ``key, session_start, session_end, events, <flag count>``."""
     sec = second_table(events, key, ts, gap, flag)

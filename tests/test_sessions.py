@@ -50,3 +50,13 @@ def test_segment_activity_keeps_segments_without_user_ids(spark):
     sessions = spark.createDataFrame([("u", 0, 10, 3, 1)], "userid string, session_start bigint, session_end bigint, events bigint, clicks bigint")
     got = {r.segment: (r.active_users, r.sessions, r.events) for r in SS.segment_activity(members, sessions).collect()}
     assert got == {"A": (1, 1, 3), "B": (0, 0, 0)}
+
+
+def test_positions_of_a_heavily_replayed_event(spark, monkeypatch):
+    from audiencelab.operators import sequence
+
+    monkeypatch.setattr(sequence, "COPY_CHUNK", 4)
+    rows = [("u", 1, 10)] * 11 + [("u", 2, 10), ("u", 0, 5), ("v", 1, 10)]
+    ev = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
+    got = sorted((r.userid, r.idx, r.event_id) for r in sequence.event_positions(ev).collect())
+    assert got == sorted([("u", 0, 0)] + [("u", i, 1) for i in range(1, 12)] + [("u", 12, 2), ("v", 0, 1)])
