@@ -14,7 +14,7 @@ import functools
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -70,8 +70,10 @@ def _update(gap: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 
 def current_sessions(emitted: DataFrame) -> DataFrame:
     """The sessions of each user's newest emission."""
-    w = Window.partitionBy("userid")
-    newest = emitted.withColumn("_max", F.max("version").over(w)).where(F.col("version") == F.col("_max"))
+    # The newest version per user is a small aggregate joined back, rather than a
+    # window over all of a user's emissions (a busy user emits many rows per batch).
+    newest_version = emitted.groupBy("userid").agg(F.max("version").alias("version"))
+    newest = emitted.join(newest_version, ["userid", "version"])
     return newest.select("userid", "session_start", "session_end", "events", "clicks")
 
 
