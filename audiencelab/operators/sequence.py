@@ -57,8 +57,7 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     """
     copies = events.groupBy(key, ts, tie).agg(F.count(F.lit(1)).alias("_c"))
     sec = second_table(copies.withColumnRenamed("_c", "_n"), key, ts, gap, weight="_n")
-    w = Window.partitionBy(key, ts).orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
-    within = copies.withColumn("_w", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    within = _ranks_within_second(copies, key, ts, tie)
     keep = ["before"] + (["session_start", "session_before"] if gap is not None else [])
     joined = within.join(sec.select(key, ts, *keep), [key, ts])
     rows = _copy_positions(joined, [key, ts, tie])
@@ -72,6 +71,45 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
 
 COPY_CHUNK = 1 << 16
 
+# Distinct events in one (user, second) above which the rank within the
+# second is computed digit by digit over the event id, and the digit width.
+BURST_EVENTS = 1 << 16
+RADIX_BITS = 16
+
+
+def _ranks_within_second(copies: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    """``copies`` with ``_w``: copies of earlier events (by ``tie``) in the same (key, ts).
+
+    An ordinary second is ranked by one window over its distinct events. A
+    burst second (more than ``BURST_EVENTS`` distinct events) is ranked by a
+    prefix sum over the event id in ``RADIX_BITS``-bit digits, most significant
+    first: at each digit, the copies under smaller sibling prefixes of the same
+    parent prefix are added up. Every window group then holds at most
+    ``2**RADIX_BITS`` entries, however large the burst.
+    """
+    sizes = copies.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_d"))
+    bursts = sizes.where(F.col("_d") > BURST_EVENTS).select(key, ts)
+    ordinary = copies.join(bursts, [key, ts], "left_anti")
+    w = Window.partitionBy(key, ts).orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ordinary.withColumn("_w", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    burst_rows = copies.join(bursts, [key, ts], "left_semi")
+    return ranked.unionByName(_radix_ranks(burst_rows, key, ts, tie))
+
+
+def _radix_ranks(copies: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    levels = -(-64 // RADIX_BITS)
+    prefix = {lvl: F.shiftright(F.col(tie), lvl * RADIX_BITS) for lvl in range(levels)}
+    rows = copies.select("*", *[prefix[lvl].alias(f"_p{lvl}") for lvl in range(1, levels)])
+    rows = rows.withColumn("_p0", F.col(tie)).withColumn("_w", F.lit(0).cast("bigint"))
+    for lvl in range(levels):
+        node = f"_p{lvl}"
+        parent = [f"_p{lvl + 1}"] if lvl + 1 < levels else []
+        counts = rows.groupBy(key, ts, *parent, node).agg(F.sum("_c").alias("_n"))
+        order = Window.partitionBy(key, ts, *parent).orderBy(node).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(key, ts, node, F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_o"))
+        rows = rows.join(offsets, [key, ts, node]).withColumn("_w", F.col("_w") + F.col("_o")).drop("_o")
+    return rows.drop(*[f"_p{lvl}" for lvl in range(levels)])
+
 
 def _copy_positions(counted: DataFrame, keys: list[str]) -> DataFrame:
     """One row per copy, ``_k`` = 0.._c-1, from rows carrying a copy count ``_c``.

@@ -60,3 +60,18 @@ def test_positions_of_a_heavily_replayed_event(spark, monkeypatch):
     ev = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
     got = sorted((r.userid, r.idx, r.event_id) for r in sequence.event_positions(ev).collect())
     assert got == sorted([("u", 0, 0)] + [("u", i, 1) for i in range(1, 12)] + [("u", 12, 2), ("v", 0, 1)])
+
+
+def test_burst_seconds_ranked_by_event_id_digits(spark, monkeypatch):
+    from audiencelab.operators import sequence
+
+    monkeypatch.setattr(sequence, "BURST_EVENTS", 3)
+    ids = [5, -7, 1 << 40, (1 << 40) + 3, 70000, 2, -(1 << 50), 70000, 1 << 17]
+    rows = [("u", i, 100) for i in ids] + [("u", 9, 99), ("u", 4, 101), ("v", 1, 100), ("v", 0, 100)]
+    ev = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
+    got = sorted((r.userid, r.idx, r.event_id) for r in sequence.event_positions(ev).collect())
+    want = []
+    for user in ("u", "v"):
+        mine = sorted(((t, e) for u, e, t in rows if u == user))
+        want += [(user, i, e) for i, (_, e) in enumerate(mine)]
+    assert got == sorted(want)
