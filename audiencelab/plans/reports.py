@@ -9,6 +9,7 @@ and never recomputes them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from audiencelab.functions.time import lagged_day
 from audiencelab.operators.topk import top_n
 from audiencelab.plans import segments
 from audiencelab.plans.run_days import SNAPSHOT_DAY
-from audiencelab.session import run_folder
+from audiencelab.session import work_dir
 from audiencelab.sources import sinks
 
 PROFILE = "profile"
@@ -148,6 +149,22 @@ def query_reports(spark: SparkSession, out: str, dims: Sequence[str], segment: s
 # jobs
 
 
+def default_report_folder(spark: SparkSession, tables: str, day: str) -> str:
+    """Where reports of one tables folder and day are stored unless a folder is given."""
+    digest = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_dir(spark)}/audiencelab/segment_reports/{digest}/day={day}"
+
+
+def _report_stored(spark: SparkSession, out: str, report: str) -> bool:
+    try:
+        spark.read.text(f"{out}/{report}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
 def segment_report_build(
     spark: SparkSession,
     tables: str,
@@ -158,10 +175,12 @@ def segment_report_build(
 ) -> DataFrame:
     """Build and store the reports the dimensions need; return them read back in one layout.
 
-    Without a day, the snapshot two days before ``as_of`` (default today) is used.
+    Without a day, the snapshot two days before ``as_of`` (default today) is
+    used. Without ``out``, reports go to the default folder of this tables
+    folder and day, where :func:`segment_report_query` finds them.
     """
     snapshot = day or lagged_day(as_of, 2)
-    root = out or run_folder(spark, "segment_reports")
+    root = out or default_report_folder(spark, tables, snapshot)
     built = build_reports(spark, tables, dims, snapshot, root)
     if not built:
         return spark.createDataFrame([], "report string, segment string, type string, detail string, value double")
@@ -179,13 +198,15 @@ def segment_report_query(
 ) -> DataFrame:
     """Top-N values per dimension for one segment from stored reports.
 
-    Reports already stored under ``out`` are read as they are; without
-    ``out``, the needed reports are built first into a new folder.
+    Reads the reports stored under ``out`` (default: the folder that
+    :func:`segment_report_build` uses for this tables folder and day). A
+    needed report that was never stored is built first; stored ones are
+    read as they are, never recomputed.
     """
-    root = out
-    if root is None:
-        root = run_folder(spark, "segment_reports")
-        build_reports(spark, tables, dims, day, root)
+    root = out or default_report_folder(spark, tables, day)
+    missing = [d for d in dims if report_of(d) is not None and not _report_stored(spark, root, report_of(d))]
+    if missing:
+        build_reports(spark, tables, missing, day, root)
     return query_reports(spark, root, dims, segment, n)
 
 

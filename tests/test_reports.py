@@ -90,3 +90,13 @@ def test_bag_text_doubles_and_nulls(spark):
         "u2": "",
         "u3": None,
     }
+
+
+def test_query_reads_reports_stored_by_build_without_rebuilding(spark, sf001, tmp_path):
+    out = str(tmp_path / "reports")
+    R.segment_report_build(spark, sf001, dims=["city", "dlevel"], out=out)
+    stamp = (tmp_path / "reports" / "dim_user" / "_SUCCESS").stat().st_mtime_ns
+    got = R.segment_report_query(spark, sf001, dims=["city", "cs_ct"], out=out).collect()
+    assert (tmp_path / "reports" / "dim_user" / "_SUCCESS").stat().st_mtime_ns == stamp
+    assert (tmp_path / "reports" / "profile" / "_SUCCESS").exists()
+    assert {r.dim for r in got} == {"city", "cs_ct"}
