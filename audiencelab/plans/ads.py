@@ -85,6 +85,28 @@ def hourly_ctr(billing: DataFrame, tz: str = "UTC") -> DataFrame:
     return agg.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"), F.col("views").cast("double")))
 
 
+def funnel_rates(billing: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Download and video completion per account, idea and charge date over valid records.
+
+    ``download_rate`` is download successes per download start and
+    ``video_rate`` video finishes per video start, null without starts.
+    """
+    flat = AF.valid_billing(billing).select(*AF.recoded_keys(tz), AF.req("event").alias("event"))
+    agg = flat.groupBy("accountid", "ideaid", "date").agg(
+        F.count_if(F.col("event") == "app_start_download").alias("download_start"),
+        F.count_if(F.col("event") == "app_download_success").alias("download_success"),
+        F.count_if(F.col("event") == "video_start").alias("video_start"),
+        F.count_if(F.col("event") == "video_finish").alias("video_finish"),
+    )
+    def rate(num: str, den: str):
+        return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+    return agg.select(
+        "*", rate("download_success", "download_start").alias("download_rate"),
+        rate("video_finish", "video_start").alias("video_rate"),
+    )
+
+
 def late_rows(billing: DataFrame, tz: str = "UTC") -> DataFrame:
     """Rows per (p_day, charge_date) where the charge date is missing or differs from the partition day."""
     rows = billing.select("p_day", epoch_ms_date(AF.charge_ms(), tz).alias("charge_date"), AF.is_charged().alias("charged"))
@@ -146,6 +168,11 @@ def creative_hourly_ctr(spark: SparkSession, tables: str, tz: str = "UTC") -> Da
     return hourly_ctr(_billing(spark, tables), tz).select("accountid", "ideaid", "date", "hour", "views", "clicks", "ctr")
 
 
+def creative_funnel_rates(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
+    """Download and video completion rates per account, idea and charge date over all billing days."""
+    return funnel_rates(_billing(spark, tables), tz)
+
+
 def ad_late_billing_rows(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Audit of records whose charge date is missing or differs from their partition day."""
     return late_rows(_billing(spark, tables), tz)
@@ -267,6 +294,20 @@ SELECT accountid, ideaid, date, hour,
 FROM ({_FLAT_SQL}) f GROUP BY ALL
 """
 
+CREATIVE_FUNNEL_RATES_SQL = f"""
+WITH a AS (
+  SELECT accountid, ideaid, date,
+    count(*) FILTER (WHERE event = 'app_start_download') AS download_start,
+    count(*) FILTER (WHERE event = 'app_download_success') AS download_success,
+    count(*) FILTER (WHERE event = 'video_start') AS video_start,
+    count(*) FILTER (WHERE event = 'video_finish') AS video_finish
+  FROM ({_FLAT_SQL}) f GROUP BY ALL
+)
+SELECT *, CASE WHEN download_start = 0 THEN NULL ELSE download_success / download_start END AS download_rate,
+          CASE WHEN video_start = 0 THEN NULL ELSE video_finish / video_start END AS video_rate
+FROM a
+"""
+
 AD_LATE_BILLING_ROWS_SQL = """
 WITH r AS (
   SELECT p_day,

@@ -92,3 +92,9 @@ def test_hourly_ctr_matches_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = f"{data_root}/{folder}"
         assert_matches_sql(A.creative_hourly_ctr(spark, tables), tables, A.CREATIVE_HOURLY_CTR_SQL)
+
+
+def test_funnel_rates_match_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        assert_matches_sql(A.creative_funnel_rates(spark, tables), tables, A.CREATIVE_FUNNEL_RATES_SQL)
