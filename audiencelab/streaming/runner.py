@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,8 +23,9 @@ from audiencelab.sources import tables as T
 def table_stream(spark: SparkSession, tables: str, name: str, files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """A table read as a stream of its Parquet files.
 
-    By default the file ``<tables>/<name>.parquet`` is picked out of the
-    tables folder; ``source`` names a folder of Parquet files instead (a
+    By default this is ``<tables>/<name>.parquet``, a file or a folder of part
+    files (a pattern, since a stream's source may otherwise be no single file);
+    ``source`` names a folder of Parquet files instead (a
     landing folder where new files keep arriving).
     """
     schema = T.read_table(spark, tables, name).schema
@@ -32,7 +34,7 @@ def table_stream(spark: SparkSession, tables: str, name: str, files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if source is not None:
         return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
+    return reader.parquet(f"{T.table_path(tables, name)[:-1]}[t]")
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
@@ -57,4 +59,11 @@ def latest_rows(changes: DataFrame, keys: Sequence[str], version: str = "batch")
 
 
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + ", batch bigint").parquet(path)
+    """All changes written so far; none when nothing has arrived yet."""
+    schema += ", batch bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -133,3 +133,20 @@ def test_logreg_stream_over_time_ordered_batches_and_restart(spark, sf001, tmp_p
     assert got.keys() == want.keys()
     for k, r in want.items():
         assert abs(got[k].mean - r.mean) < 1e-9 and abs(got[k].var - r.var) < 1e-9 and got[k].obs == r.obs
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    from audiencelab.streaming.logs import stream_billing_ten_minute_counts, stream_ten_minute_bucket
+
+    lines = spark.read.parquet(f"{sf001}/billing_log_lines.parquet")
+    lines.repartition(5).write.parquet(str(tmp_path / "billing_log_lines.parquet"))
+    for job in (stream_ten_minute_bucket, stream_billing_ten_minute_counts):
+        one, many = (sorted(map(repr, job(spark, t).collect())) for t in (sf001, str(tmp_path)))
+        assert one and one == many
+
+
+def test_running_counts_are_empty_before_anything_arrives(spark, sf001, tmp_path):
+    from audiencelab.streaming.logs import stream_billing_ten_minute_counts
+
+    (tmp_path / "landing").mkdir()
+    assert stream_billing_ten_minute_counts(spark, sf001, source=str(tmp_path / "landing")).collect() == []
