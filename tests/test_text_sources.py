@@ -48,3 +48,22 @@ def test_concat_and_columns_to_rows(spark):
     assert [r.k for r in df.select(concat_columns(["x", "y", "z"]).alias("k")).collect()] == [None, "abc"]
     rows = columns_to_rows(df.limit(1), ["x"], ["y", "z"]).collect()
     assert [(r.x, r.position, r.value) for r in rows] == [("a", 0, "b"), ("a", 1, None)]
+
+
+def test_tsv_round_trip_of_difficult_values(spark, tmp_path):
+    # Made-up values that text tables can't hold as they are.
+    values = ["a\tb", "a\nb", "a\rb", "#tag", "\\", "\\N", "\\t", "\\\\N\t", "", None, " a ", '"q"', "\x00", "\\e"]
+    rows = [(v, w) for v in values for w in values]
+    for name, compression in (("plain", None), ("packed", "bzip2")):
+        df = spark.createDataFrame(rows, "first string, second string")
+        sinks.sink_tsv(df, str(tmp_path / name), compression=compression)
+        back = sinks.scan_tsv(spark, str(tmp_path / name), "first string, second string")
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_partitioned_tsv_keeps_every_folder_value(spark, tmp_path):
+    rows = [("u1", ""), ("u2", None), ("u\t3", "#a/b=c"), ("u4", "\\e"), ("u5", "x\ny")]
+    df = spark.createDataFrame(rows, "user_id string, keyword string")
+    sinks.sink_partitioned_tsv(df, str(tmp_path / "p"), "keyword")
+    back = sinks.scan_tsv(spark, str(tmp_path / "p"), "user_id string, keyword string", partition_cols=("keyword",))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
