@@ -4,9 +4,8 @@ A per-user window over raw events would send a hot user's whole history to
 one task. Instead, events are first counted per ``(user, second, event)``
 and per ``(user, second)`` (partial aggregates, safe under skew). Per-user
 windows run over the per-second table, whose size per user is bounded by the
-distinct seconds in the time span, not by the number of events; ranks within
-a second run over distinct events of that second, and the positions of exact
-repeats are generated, never ranked.
+distinct seconds in the time span, not by the number of events. Positions are
+summed over range partitions, and those of exact repeats are generated.
 
 Sessions follow the same idea: a session breaks before an event when its time
 minus the previous event's time is at least ``gap`` seconds. Events in the same
@@ -18,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiencelab.session import materialize
+
 
 def second_table(
     events: DataFrame, key: str, ts: str, gap: int | None = None, flag: str | None = None, weight: str | None = None
@@ -45,90 +46,40 @@ def second_table(
     return sec.drop("_brk", "_sid")
 
 
+COPY_CHUNK = 1 << 16
+
+
 def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp", tie: str = "event_id", gap: int | None = None) -> DataFrame:
     """``(key, ts, tie, idx)`` per event: its 0-based position in the user's (ts, tie) order.
 
     With ``gap``, also ``session_start`` and ``session_pos`` (position within
-    its session). Events are first counted per ``(key, ts, tie)`` (exact
-    repeats collapse into a count); offsets come from windows over that table
-    and over the per-second table, and each copy's position is generated by
-    ``explode(sequence(...))``, so no window ever runs over raw event rows and
-    repeats take adjacent positions.
+    its session). Exact repeats are counted first and take adjacent positions.
+    The counts, in chunks of ``COPY_CHUNK`` copies, are range-partitioned by
+    user, time and event and summed up inside each partition; a user who goes on
+    in the next partition gets the sum of the earlier ones added. A busy user,
+    a burst second and an event replayed very often all spread over partitions.
     """
     copies = events.groupBy(key, ts, tie).agg(F.count(F.lit(1)).alias("_c"))
-    sec = second_table(copies.withColumnRenamed("_c", "_n"), key, ts, gap, weight="_n")
-    within = _ranks_within_second(copies, key, ts, tie)
-    keep = ["before"] + (["session_start", "session_before"] if gap is not None else [])
-    joined = within.join(sec.select(key, ts, *keep), [key, ts])
-    rows = _copy_positions(joined, [key, ts, tie])
-    out = rows.withColumn("idx", (F.col("before") + F.col("_w") + F.col("_k")).cast("bigint"))
-    cols = [key, ts, tie, "idx"]
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK)))
+    chunks = copies.select(key, ts, tie, "_c", chunk.alias("_chunk"))
+    chunks = chunks.select(key, ts, tie, "_chunk", F.least(F.lit(COPY_CHUNK), F.col("_c") - F.col("_chunk") * COPY_CHUNK).alias("_n"))
+    ranged = materialize(chunks.repartitionByRange(key, ts, tie, "_chunk").withColumn("_part", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_sum")).withColumn("_base", F.sum("_sum").over(earlier))
+    bases = parts.where(F.col("_base") > 0).select(key, "_part", "_base")  # at most one user a partition
+    inside = Window.partitionBy("_part", key).orderBy(ts, tie, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_first", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(bases, [key, "_part"], "left")
+    first = F.coalesce("_base", F.lit(0)) + F.col("_first")
+    cols = [key, ts, tie]
     if gap is not None:
-        out = out.withColumn("session_pos", (F.col("idx") - F.col("session_before")).cast("bigint"))
-        cols += ["session_start", "session_pos"]
-    return out.select(*cols)
-
-
-COPY_CHUNK = 1 << 16
-
-# Distinct events in one (user, second) above which the rank within the
-# second is computed digit by digit over the event id, and the digit width.
-BURST_EVENTS = 1 << 16
-RADIX_BITS = 16
-
-
-def _ranks_within_second(copies: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
-    """``copies`` with ``_w``: copies of earlier events (by ``tie``) in the same (key, ts).
-
-    An ordinary second is ranked by one window over its distinct events. A
-    burst second (more than ``BURST_EVENTS`` distinct events) is ranked by a
-    prefix sum over the event id in ``RADIX_BITS``-bit digits, most significant
-    first: at each digit, the copies under smaller sibling prefixes of the same
-    parent prefix are added up. Every window group then holds at most
-    ``2**RADIX_BITS`` entries, however large the burst.
-    """
-    sizes = copies.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_d"))
-    bursts = sizes.where(F.col("_d") > BURST_EVENTS).select(key, ts)
-    ordinary = copies.join(bursts, [key, ts], "left_anti")
-    w = Window.partitionBy(key, ts).orderBy(tie).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ordinary.withColumn("_w", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    burst_rows = copies.join(bursts, [key, ts], "left_semi")
-    return ranked.unionByName(_radix_ranks(burst_rows, key, ts, tie))
-
-
-def _radix_ranks(copies: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
-    levels = -(-64 // RADIX_BITS)
-    prefix = {lvl: F.shiftright(F.col(tie), lvl * RADIX_BITS) for lvl in range(levels)}
-    rows = copies.select("*", *[prefix[lvl].alias(f"_p{lvl}") for lvl in range(1, levels)])
-    rows = rows.withColumn("_p0", F.col(tie)).withColumn("_w", F.lit(0).cast("bigint"))
-    for lvl in range(levels):
-        node = f"_p{lvl}"
-        parent = [f"_p{lvl + 1}"] if lvl + 1 < levels else []
-        counts = rows.groupBy(key, ts, *parent, node).agg(F.sum("_c").alias("_n"))
-        order = Window.partitionBy(key, ts, *parent).orderBy(node).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = counts.select(key, ts, node, F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_o"))
-        rows = rows.join(offsets, [key, ts, node]).withColumn("_w", F.col("_w") + F.col("_o")).drop("_o")
-    return rows.drop(*[f"_p{lvl}" for lvl in range(levels)])
-
-
-def _copy_positions(counted: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per copy, ``_k`` = 0.._c-1, from rows carrying a copy count ``_c``.
-
-    Small groups are expanded where they are. A group with more copies than
-    ``COPY_CHUNK`` is first cut into chunks of that many positions and the
-    chunk rows are spread over tasks by a shuffle, so even one event replayed a
-    huge number of times is expanded by many tasks; only the chunk rows of such
-    groups are shuffled.
-    """
-    small = counted.where(F.col("_c") <= COPY_CHUNK)
-    small_rows = small.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_c") - 1)).alias("_k"))
-    large = counted.where(F.col("_c") > COPY_CHUNK)
-    chunks = large.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK))).alias("_chunk"))
-    spread = chunks.repartition(*keys, "_chunk")
-    start = F.col("_chunk") * COPY_CHUNK
-    end = F.least(F.col("_c"), start + COPY_CHUNK) - 1
-    large_rows = spread.select("*", F.explode(F.sequence(start.cast("bigint"), end.cast("bigint"))).alias("_k")).drop("_chunk")
-    return small_rows.unionByName(large_rows)
+        seconds = second_table(copies.withColumnRenamed("_c", "_n"), key, ts, gap, weight="_n")
+        placed = placed.join(seconds.select(key, ts, "session_start", "session_before"), [key, ts])
+        cols += ["session_start", "session_before"]
+    out = placed.select(*cols, F.explode(F.sequence(first, first + F.col("_n") - 1)).alias("idx"))
+    if gap is None:
+        return out.select(key, ts, tie, "idx")
+    return out.select(key, ts, tie, "idx", "session_start", (F.col("idx") - F.col("session_before")).cast("bigint").alias("session_pos"))
 
 
 def session_summary(events: DataFrame, key: str, ts: str, gap: int, flag: str) -> DataFrame:

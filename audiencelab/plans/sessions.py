@@ -44,7 +44,7 @@ def segment_activity(members: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def merge_events(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Rows of ``incoming`` whose event id is new: one copy per id, none already stored."""
-    fresh = incoming.dropDuplicates(["event_id"])
+    fresh = incoming.repartition("event_id").dropDuplicates(["event_id"])
     if existing is None:
         return fresh
     return fresh.join(existing.select("event_id"), "event_id", "left_anti")

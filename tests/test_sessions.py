@@ -62,10 +62,9 @@ def test_positions_of_a_heavily_replayed_event(spark, monkeypatch):
     assert got == sorted([("u", 0, 0)] + [("u", i, 1) for i in range(1, 12)] + [("u", 12, 2), ("v", 0, 1)])
 
 
-def test_burst_seconds_ranked_by_event_id_digits(spark, monkeypatch):
+def test_burst_seconds_are_ordered_by_event_id(spark):
     from audiencelab.operators import sequence
 
-    monkeypatch.setattr(sequence, "BURST_EVENTS", 3)
     ids = [5, -7, 1 << 40, (1 << 40) + 3, 70000, 2, -(1 << 50), 70000, 1 << 17]
     rows = [("u", i, 100) for i in ids] + [("u", 9, 99), ("u", 4, 101), ("v", 1, 100), ("v", 0, 100)]
     ev = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
@@ -75,3 +74,19 @@ def test_burst_seconds_ranked_by_event_id_digits(spark, monkeypatch):
         mine = sorted(((t, e) for u, e, t in rows if u == user))
         want += [(user, i, e) for i, (_, e) in enumerate(mine)]
     assert got == sorted(want)
+
+
+def test_position_plan_reads_the_events_once(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    plan = event_positions(events)._jdf.queryExecution().toString()
+    assert plan.count("FileScan parquet") <= 2
+
+
+def test_positions_of_a_user_over_several_partitions(spark):
+    rows = [("u", i, i // 7) for i in range(2000)] + [(f"v{i % 50}", i, i % 13) for i in range(2000)]
+    events = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
+    got = sorted((r.userid, r.idx, r.event_id) for r in event_positions(events).collect())
+    want = []
+    for user in {u for u, _, _ in rows}:
+        want += [(user, i, e) for i, (_, e) in enumerate(sorted((t, e) for u, e, t in rows if u == user))]
+    assert got == sorted(want)
