@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 TEN_MINUTES_MS = 600_000
+MAX_MS = 9_000_000_000_000_000  # about the range of timestamps, which count microseconds
 
 
 def lagged_day(as_of: str | None, lag_days: int) -> str:
@@ -35,14 +36,14 @@ def integer_text(text: Column) -> Column:
 
 def _ntz_wall_time(ms: Column, tz: str) -> Column:
     epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    utc = F.timestamp_add("MILLISECOND", ms, epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    utc = F.timestamp_add("MILLISECOND", F.when(F.abs(ms) < MAX_MS, ms), epoch)
+    return F.when(F.abs(ms) < MAX_MS, F.convert_timezone(F.lit("UTC"), F.lit(tz), utc))
 
 
 def epoch_ms_date(ms: Column, tz: str = "UTC") -> Column:
-    """``yyyy-MM-dd`` of an epoch-millisecond value in zone ``tz``."""
+    """``yyyy-MM-dd`` of an epoch-millisecond value in zone ``tz``; null beyond the range of dates."""
     if tz.upper() == "UTC":
-        return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).cast("int")).cast("string")
+        return F.date_from_unix_date(floor_div(ms, MS_PER_DAY).try_cast("int")).cast("string")
     return F.to_date(_ntz_wall_time(ms, tz)).cast("string")
 
 
@@ -55,13 +56,13 @@ def epoch_ms_hour(ms: Column, tz: str = "UTC") -> Column:
 
 def epoch_s_date(s: Column) -> Column:
     """UTC ``yyyy-MM-dd`` of an epoch-second value."""
-    return F.date_from_unix_date(floor_div(s, 86_400).cast("int")).cast("string")
+    return F.date_from_unix_date(floor_div(s, 86_400).try_cast("int")).cast("string")
 
 
 def floor_div(x: Column, width: int) -> Column:
     """``floor(x / width)`` in exact integer arithmetic; negatives floor down."""
     w = F.lit(width).cast("bigint")
-    return ((x - F.pmod(x, w)) / w).cast("bigint")
+    return F.call_function("div", x.cast("bigint"), w) - F.when(x % w < 0, 1).otherwise(0)
 
 
 def ten_minute_bucket(ms: Column, width_ms: int = TEN_MINUTES_MS) -> Column:

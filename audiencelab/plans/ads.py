@@ -8,12 +8,14 @@ account moves only one partial row per task and key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from audiencelab.functions import ads as AF
-from audiencelab.functions.time import epoch_ms_date, ten_minute_bucket
+from audiencelab.functions.time import epoch_ms_date, lagged_day, ten_minute_bucket
 from audiencelab.plans.run_days import BILLING_DAY
 from audiencelab.session import run_folder
 from audiencelab.sources import sinks
@@ -120,11 +122,11 @@ def dedup_billing(billing: DataFrame) -> DataFrame:
     """One row per request id (copies are identical) with the number of replays.
 
     Copies share their day, so grouping by (p_day, request_id) is the same
-    grouping and keeps the day next to each row for the partitioned write. A
-    hash aggregate is used rather than a range shuffle, which would sample
-    (scan) the whole raw input once more just to place rows.
+    grouping and keeps the day next to each row for the partitioned write.
+    Records are shuffled before the grouping, so their maps are sorted once and
+    not again on the other side of the shuffle.
     """
-    return billing.groupBy("p_day", "request_id").agg(
+    return billing.repartition("p_day", "request_id").groupBy("p_day", "request_id").agg(
         F.first("request").alias("request"),
         F.first("properties").alias("properties"),
         (F.count(F.lit(1)) - 1).alias("replays"),
@@ -139,8 +141,13 @@ def _billing(spark: SparkSession, tables: str) -> DataFrame:
     return T.read_table(spark, tables, T.AD_BILLING)
 
 
-def ad_creative_report(spark: SparkSession, tables: str, day: str = BILLING_DAY, tz: str = "UTC", out: str | None = None) -> DataFrame:
-    """Hourly creative report of one billing day, stored as headerless TSV and read back."""
+def ad_creative_report(spark: SparkSession, tables: str, day: str | None = BILLING_DAY, tz: str = "UTC",
+                       out: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Hourly creative report of one billing day, stored as headerless TSV and read back.
+
+    With ``day=None`` the day before the run date ``as_of`` (default: today) is reported.
+    """
+    day = day or lagged_day(as_of, 1)
     path = out or run_folder(spark, "ad_creative_report")
     billing = T.scan_snapshot(spark, tables, T.AD_BILLING, day)
     sinks.sink_tsv(creative_report(billing, tz), path)
@@ -187,17 +194,19 @@ def ad_billing_dedup(spark: SparkSession, tables: str, out: str | None = None) -
     """Billing records with replays removed, stored partitioned by p_day and read back."""
     billing = _billing(spark, tables)
     path = out or run_folder(spark, "ad_billing_dedup")
-    dedup_billing(billing).write.mode("overwrite").partitionBy("p_day").parquet(path)
+    dedup_billing(billing).hint("rebalance", "p_day").write.mode("overwrite").partitionBy("p_day").parquet(path)
     schema = StructType([billing.schema["request_id"], billing.schema["request"], billing.schema["properties"]])
     schema = schema.add("replays", LongType()).add("p_day", StringType())
     return spark.read.schema(schema).parquet(path).select("request_id", "request", "properties", "p_day", "replays")
 
 
-def ad_creative_report_backfill(spark: SparkSession, tables: str, tz: str = "UTC", out: str | None = None) -> DataFrame:
+def ad_creative_report_backfill(spark: SparkSession, tables: str, tz: str = "UTC", out: str | None = None,
+                                rerun: Sequence[str] = ()) -> DataFrame:
     """Creative report for every billing day, stored one partition per p_day.
 
     Days already stored under ``out`` are skipped, so a rerun after a stop
-    computes only the missing days; the pending days are computed in one job
+    computes only the missing days. Days named in ``rerun`` are computed again,
+    which takes in records that came late. The pending days are computed in one job
     and written with dynamic partition overwrite, which replaces exactly the
     partitions being written and leaves the others untouched.
     """
@@ -206,13 +215,13 @@ def ad_creative_report_backfill(spark: SparkSession, tables: str, tz: str = "UTC
     billing = _billing(spark, tables)
     days = billing.select("p_day").distinct()
     try:
-        done = spark.read.schema(schema).parquet(path).select("p_day").distinct()
+        done = spark.read.schema(schema).parquet(path).where(~F.col("p_day").isin(*rerun)).select("p_day").distinct()
         pending = days.join(done, "p_day", "left_anti")
         billing = billing.join(pending, "p_day", "left_semi")
     except Exception as err:  # no stored day yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    report = creative_report(billing, tz, extra_keys=("p_day",)).repartition("p_day")
+    report = creative_report(billing, tz, extra_keys=("p_day",)).hint("rebalance", "p_day")
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("p_day").parquet(path)
     return spark.read.schema(schema).parquet(path).select("p_day", *REPORT_COLUMNS)
 

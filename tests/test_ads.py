@@ -77,15 +77,28 @@ def test_backfill_restart_skips_stored_days(spark, sf001, tmp_path):
     assert {p.name for p in (tmp_path / "backfill").iterdir()} == files_before
 
 
-def test_backfill_rerun_of_one_day_replaces_only_it(spark, sf001, tmp_path):
-    out = str(tmp_path / "backfill")
-    full = sorted(map(repr, A.ad_creative_report_backfill(spark, sf001, out=out).collect()))
-    day = "2026-03-03"
-    billing = spark.read.parquet(f"{sf001}/ad_billing.parquet").where(f"p_day = '{day}'")
-    A.creative_report(billing, extra_keys=("p_day",)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("p_day").parquet(out)
-    after = sorted(map(repr, spark.read.schema("p_day string, " + A.REPORT_SCHEMA).parquet(out).select("p_day", *A.REPORT_COLUMNS).collect()))
-    assert after == full
+def test_backfill_rerun_takes_in_late_rows_of_named_days_only(spark, sf001, tmp_path):
+    out, tables = str(tmp_path / "backfill"), str(tmp_path / "tables")
+    billing = spark.read.parquet(f"{sf001}/ad_billing.parquet")
+    billing.where("p_day != '2026-03-03' or hash(request_id) % 2 = 0").write.parquet(f"{tables}/ad_billing.parquet")
+    A.ad_creative_report_backfill(spark, tables, out=out)
+    billing.where("p_day = '2026-03-03' and hash(request_id) % 2 != 0").write.mode("append").parquet(f"{tables}/ad_billing.parquet")
+    stale = sorted(map(repr, A.ad_creative_report_backfill(spark, tables, out=out).collect()))
+    full = sorted(map(repr, A.ad_creative_report_backfill(spark, sf001).collect()))
+    assert stale != full
+    assert sorted(map(repr, A.ad_creative_report_backfill(spark, tables, out=out, rerun=["2026-03-03"]).collect())) == full
+
+
+def test_report_without_a_day_takes_the_day_before_the_run(spark, sf001):
+    asked = A.ad_creative_report(spark, sf001, day="2026-03-05").collect()
+    assert asked and sorted(map(repr, A.ad_creative_report(spark, sf001, day=None, as_of="2026-03-06").collect())) == sorted(map(repr, asked))
+
+
+def test_a_charge_time_beyond_all_dates_has_no_date(spark):
+    row = [("r1", (None, None, {}), {"charge_timestamp": "999999999999999999", "is_charge": "1"}, "2026-03-06")]
+    billing = spark.createDataFrame(row, "request_id string, request struct<platform:string,app_id:string,properties:map<string,string>>, properties map<string,string>, p_day string")
+    for tz in ("UTC", "Asia/Shanghai"):
+        assert [(r.charge_date, r["rows"]) for r in A.late_rows(billing, tz).collect()] == [(None, 1)]
 
 
 def test_hourly_ctr_matches_sql(spark, data_root):
