@@ -180,3 +180,15 @@ def test_interest_drift_against_two_direct_runs(spark, sf001, tmp_path):
     for k, r in got.items():
         want = after.get(k, 0.0) - before.get(k, 0.0)
         assert abs(r.drift - want) < 1e-9
+
+
+def test_daily_regression_goes_on_with_days_that_arrive_later(spark, sf001, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "model")
+    spark.read.parquet(f"{sf001}/interest_priors.parquet").write.parquet(f"{tables}/interest_priors.parquet")
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    cut = events.selectExpr("percentile(timestamp, 0.5)").first()[0] // 86400 * 86400
+    events.where(f"timestamp < {cut}").write.parquet(f"{tables}/training_events.parquet")
+    LR.user_online_logreg_daily(spark, tables, out=out)
+    events.where(f"timestamp >= {cut}").write.mode("append").parquet(f"{tables}/training_events.parquet")
+    later = sorted(map(repr, LR.user_online_logreg_daily(spark, tables, out=out).collect()))
+    assert later == sorted(map(repr, LR.user_online_logreg_daily(spark, sf001).collect()))
