@@ -55,14 +55,18 @@ def match_terms(keywords: DataFrame, channel_dict: DataFrame) -> DataFrame:
     return by_name.unionByName(by_id)
 
 
-def audience_members(keywords: DataFrame, channel_dict: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Distinct ``(keyword, user_id)``: users holding the keyword or its channel id."""
+def audience_matches(keywords: DataFrame, channel_dict: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(keyword, user_id)`` for each profile element that is the keyword or its channel id; users may repeat."""
     terms = match_terms(keywords, channel_dict)
     elems = profiles.select(
         "user_id", F.inline(keep_facets(interest_triples(), [KEYWORD_FACET, CHANNEL_FACET]))
     ).select("user_id", "facet", "interest")
-    hits = elems.join(terms, ["facet", "interest"])
-    return hits.select("keyword", "user_id").distinct()
+    return elems.join(terms, ["facet", "interest"]).select("keyword", "user_id")
+
+
+def audience_members(keywords: DataFrame, channel_dict: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Distinct ``(keyword, user_id)``: users holding the keyword or its channel id."""
+    return audience_matches(keywords, channel_dict, profiles).distinct()
 
 
 def audience_sizes(keywords: DataFrame, audience: DataFrame) -> DataFrame:
@@ -133,18 +137,19 @@ def overlap_sizes(left_aud: DataFrame, right_aud: DataFrame, left_kw: DataFrame,
     )
 
 
-def approx_overlap(left_aud: DataFrame, right_aud: DataFrame, left_kw: DataFrame, right_kw: DataFrame) -> DataFrame:
+def approx_overlap(matches: DataFrame, left_kw: DataFrame, right_kw: DataFrame) -> DataFrame:
     """Estimated Jaccard similarity of every pair from per-keyword HLL sketches.
 
-    Each audience is reduced to one sketch; a pair needs only a sketch union,
+    ``matches`` holds ``(keyword, user_id)``, users repeated or not. Each audience is reduced to one sketch; a pair needs only a sketch union,
     so the cost does not depend on how many users two audiences share.
     """
-    def sk(aud, kw, side):
-        s = aud.groupBy("keyword").agg(sketches.sketch(F.col("user_id")).alias("sk"))
-        return kw.join(s, "keyword", "left").select(F.col("keyword").alias(f"{side}_keyword"), F.col("sk").alias(f"{side}_sk"))
+    by_keyword = materialize(sketches.sketch_table(matches, ["keyword"], "user_id").withColumnRenamed("sketch", "sk"))
 
-    grid = keyword_grid(left_kw, right_kw).join(sk(left_aud, left_kw, "left"), "left_keyword").join(
-        sk(right_aud, right_kw, "right"), "right_keyword"
+    def sk(kw, side):
+        return kw.join(by_keyword, "keyword", "left").select(F.col("keyword").alias(f"{side}_keyword"), F.col("sk").alias(f"{side}_sk"))
+
+    grid = keyword_grid(left_kw, right_kw).join(sk(left_kw, "left"), "left_keyword").join(
+        sk(right_kw, "right"), "right_keyword"
     )
     ls = F.coalesce(sketches.estimate(F.col("left_sk")), F.lit(0.0))
     rs = F.coalesce(sketches.estimate(F.col("right_sk")), F.lit(0.0))
@@ -301,8 +306,9 @@ def audience_difference_members(spark: SparkSession, tables: str, day: str = SNA
 
 def approx_audience_overlap(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Estimated Jaccard similarity of every left/right keyword audience pair."""
-    left_aud, right_aud, left_kw, right_kw = _pair_inputs(spark, tables, day)
-    return approx_overlap(left_aud, right_aud, left_kw, right_kw)
+    left_kw, right_kw = _keywords(spark, tables, LEFT_LIST), _keywords(spark, tables, RIGHT_LIST)
+    both = left_kw.select("keyword").unionByName(right_kw.select("keyword")).distinct()
+    return approx_overlap(audience_matches(both, _dict(spark, tables), _profiles(spark, tables, day)), left_kw, right_kw)
 
 
 def keyword_audience_demographics(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:

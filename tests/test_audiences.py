@@ -56,7 +56,7 @@ def test_overlap_hand_case(spark):
     rows = {(r.right_keyword): (r.union_size, r.intersection_size, r.difference_size) for r in A.overlap_sizes(la, ra, left, right).collect()}
     assert rows == {"phone": (2, 1, 1), "golf": (2, 0, 2), "nba": (2, 2, 0)}
     assert A.difference_members(la, ra, right).where("right_keyword = 'nba'").count() == 0
-    jac = {r.right_keyword: r.jaccard for r in A.approx_overlap(la, ra, left, right).collect()}
+    jac = {r.right_keyword: r.jaccard for r in A.approx_overlap(la.unionByName(ra), left, right).collect()}
     assert jac == {"phone": 0.5, "golf": 0.0, "nba": 1.0}
 
 
@@ -86,14 +86,11 @@ def test_approx_jaccard_close_to_exact(spark, sf001):
 
 
 def test_segment_keyword_overlap_keeps_segments_without_user_ids(spark, tmp_path, sf001):
-    import shutil
-
     folder = tmp_path / "tables"
-    shutil.copytree(sf001, folder)
+    for name in ("channel_dict", "term_lists", "user_profiles"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
     extra = spark.createDataFrame([("only_nulls", None), ("only_nulls", None)], "segment string, userid string")
     base = spark.read.parquet(f"{sf001}/segment_members.parquet")
-    shutil.rmtree(folder / "segment_members.parquet", ignore_errors=True)
-    (folder / "segment_members.parquet").unlink(missing_ok=True)
     base.unionByName(extra).coalesce(1).write.parquet(str(folder / "segment_members.parquet"))
     rows = [r for r in A.segment_keyword_overlap(spark, str(folder)).collect() if r.segment == "only_nulls"]
     assert rows and all(r.members == 0 and r.overlap == 0 for r in rows)
