@@ -102,7 +102,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 
     Each document rounds its rate up or down by its own reproducible draw. All
     draws of a source are shifted by one of ``PHASES`` offsets, the one that
-    brings its words nearest to the target, so that small sources meet theirs.
+    brings its words nearest to the target, so that small sources meet theirs. A
+    source can miss its target by up to half its longest document, since copies
+    are whole.
     """
     sized = packed(docs.withColumn("_size", word_count(F.col("text")) if size is None else size.cast("long"))).select(
         "row", F.col("row.source").alias("source"), F.col("row._size").alias("size"), uniform("row", seed=seed).alias("draw"))
