@@ -42,10 +42,10 @@ def test_jobs_run_without_python_operators(spark, sf001, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_sequences_rank_rows_only_within_a_user_second(spark, sf001):
+def test_sequences_rank_rows_only_within_a_range_partition(spark, sf001):
     plan = plan_text(sessions.user_session_position(spark, sf001))
     windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
     row_windows = [(part, order) for part, order in windows if "event_id" in order]
     assert row_windows
     for part, _ in row_windows:
-        assert "userid" in part and "timestamp" in part
+        assert "userid" in part and "_part" in part
