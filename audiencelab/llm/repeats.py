@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +33,33 @@ def suffix_array(text: bytes) -> list[int]:
     """Starts of all suffixes in rising order."""
     n = len(text)
     size = [1] * n  # of the longest Lyndon word at each place; the next smaller suffix follows it
-    before: list[list[int]] = [[] for _ in range(n + 1)]  # suffixes whose next smaller suffix starts here
-    groups: dict[bytes, int] = {}
+    waiting, link = [-1] * (n + 1), [-1] * n  # chains of the suffixes whose next smaller suffix starts here
+    groups: dict[bytes, list[int]] = {}
+    group: list[list[int]] = [[]] * n
     for i in range(n - 1, -1, -1):
-        j = i + 1
-        while j < n and text[i:j] < text[j : j + size[j]]:
+        c, j = text[i], i + 1
+        while j < n and c <= (d := text[j]) and (c < d or text[i:j] < text[j : j + size[j]]):
             j += size[j]
         size[i] = j - i
-        before[j].append(i)
+        link[i], waiting[j] = waiting[j], i
         word = text[i:j]
-        groups[word] = groups.get(word, 0) + 1
-    free, at = {}, 0
-    for word in sorted(groups):
-        free[word] = at
-        at += groups[word]
+        own = groups.get(word)
+        if own is None:
+            own = groups[word] = [0]
+        own[0] += 1
+        group[i] = own
+    at = 0
+    for word in sorted(groups):  # from here on a group holds its next free place
+        own = groups[word]
+        own[0], at = at, at + own[0]
     order = [0] * n
     for k in range(-1, n):
-        j = order[k] if k >= 0 else n
-        for i in before[j]:
-            word = text[i:j]
-            order[free[word]] = i
-            free[word] += 1
+        i = waiting[order[k] if k >= 0 else n]
+        while i >= 0:
+            own = group[i]
+            order[own[0]] = i
+            own[0] += 1
+            i = link[i]
     return order
 
 
@@ -87,44 +94,39 @@ def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield total[picked[first]].view(np.int64), first + at, last + at
 
 
-def _anchor_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One row for each anchor: where the stretch around it lies, and a hash that tells stretches apart."""
+    digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        parts = [np.zeros((5, 0), np.int64)]
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            for own, _, _ in anchors((text.as_py() or "").encode(), length):
-                keys.append(own)
-                docs.append(np.full(len(own), doc, np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(docs))], ["key", "doc_id"])
-
+            text = (text.as_py() or "").encode()
+            for keys, first, last in anchors(text, length):
+                end = last + length
+                same = np.array([digest(text[a:b]) for a, b in zip(first.tolist(), end.tolist())], np.uint64)
+                parts.append(np.stack([keys, same.view(np.int64), np.full(len(keys), doc, np.int64), first, end]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["key", "same", "doc_id", "start", "end"])
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    def rows(found: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*found)) or [()] * 4, kinds)], ["key", "doc_id", "start", "stretch"])
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
     for batch in batches:
-        found: list[tuple[int, int, int, bytes]] = []
-        for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("keys")):
-            text, wanted = (text.as_py() or "").encode(), wanted.values.to_numpy()
-            for keys, first, last in anchors(text, length):
-                own = np.isin(keys, wanted)
-                found += [(k, doc, a, text[a : b + length]) for k, a, b in zip(keys[own].tolist(), first[own].tolist(), last[own].tolist())]
-            if len(found) > 100_000:
-                yield rows(found)
-                found = []
-        yield rows(found)
+        for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted")):
+            text = (text.as_py() or "").encode()
+            keys, starts, ends = (wanted.values.field(c) for c in ("key", "start", "end"))
+            cut = [text[a:b] for a, b in zip(starts.to_pylist(), ends.to_pylist())]
+            yield pa.RecordBatch.from_arrays([keys, pa.array([doc] * len(cut), pa.int64()), starts, pa.array(cut, pa.binary())], schema=schema)
 
 
 def repeated_in_shard(stretches: list[tuple[int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """``(doc_id, from, to)`` of strings that start earlier in another of the ``(doc_id, start, stretch)``."""
     text = b"".join(s for _, _, s in stretches)
-    origin: dict[int, tuple[int, int]] = {}
-    at = 0
+    origin: list[tuple[int, int] | None] = []
     for doc, start, s in stretches:
-        origin.update((at + i, (doc, start + i)) for i in range(len(s) - length + 1))
-        at += len(s)
+        origin += [(doc, start + i) for i in range(len(s) - length + 1)]
+        origin += [None] * (length - 1)
     found, equal, last = [], [], None
-    for i in [*(i for i in suffix_array(text) if i in origin), None]:
+    for i in [*(i for i in suffix_array(text) if origin[i]), None]:
         string = None if i is None else text[i : i + length]
         if string != last:
             if len(equal) > 1:
@@ -162,20 +164,17 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, start, end)``: byte spans of strings of ``length`` bytes that start earlier in ``docs``."""
-    keys = stored(docs.mapInArrow(lambda b: _anchor_keys(b, length), "key bigint, doc_id bigint"), "anchors")
-    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    wanted = keys.join(common, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    found = docs.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(
-        lambda b: _stretches(b, length), "key bigint, doc_id bigint, start bigint, stretch binary")
-    found = stored(found.withColumn("same", F.xxhash64("stretch")), "stretches")
+    places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
+    found = stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors")
+    common = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("same") != F.max("same")).alias("differ")).where("n > 1")
+    found = stored(found.join(common.drop("n"), "key"), "repeated-anchors")
     # Equal stretches are told apart from the first of them here; only different ones need the suffix array.
-    first = found.groupBy("key", "same").agg(F.min(F.struct("doc_id", "start", "stretch")).alias("first"))
-    first = stored(first.select("key", "same", "first.*"), "first-stretches")
-    copies = found.select("key", "same", "doc_id", "start", F.length("stretch").alias("size")).join(
-        first.select("key", "same", F.col("doc_id").alias("d"), F.col("start").alias("s")), ["key", "same"])
-    copies = copies.where("doc_id != d or start != s").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
-    several = first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    shards = first.join(several, "key").select("key", "doc_id", "start", "stretch").repartition("key").sortWithinPartitions("key")
+    first = found.groupBy("key", "same", "differ").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    first = stored(first.select("key", "differ", "first.*"), "first-stretches")
+    copies = found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end")
+    wanted = first.where("differ").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
+    shards = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        _stretches, "key bigint, doc_id bigint, start bigint, stretch binary").repartition("key").sortWithinPartitions("key")
     return copies.union(shards.mapInArrow(lambda b: _search(b, length), "doc_id bigint, start bigint, end bigint"))
 
 
