@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from audiencelab.functions.profiles import DEFAULT_FACETS, interest_triples, keep_facets, split_interest_list
 from audiencelab.operators import sketches
+from audiencelab.operators.topk import top_n
 from audiencelab.plans import segments
 from audiencelab.plans.run_days import SNAPSHOT_DAY
 from audiencelab.session import materialize, run_folder, work_dir
@@ -166,6 +167,31 @@ def approx_overlap(matches: DataFrame, left_kw: DataFrame, right_kw: DataFrame)
     return grid.select("left_keyword", "right_keyword", jaccard.cast("double").alias("jaccard"))
 
 
+def keyword_lifts(profiles: DataFrame, min_common: int = 5) -> DataFrame:
+    """``(keyword, related, common_users, lift)`` for pairs of keywords that enough users hold both.
+
+    A lift of 2 means that twice as many users hold both as if the keywords
+    had nothing to do with each other. Keywords with fewer than ``min_common``
+    users are left out before pairing, and each pair is counted once.
+    """
+    bag = keep_facets(interest_triples(), [KEYWORD_FACET])
+    held = profiles.select("user_id", F.inline(bag)).where(F.col("interest").isNotNull())
+    held = materialize(held.select("user_id", F.col("interest").alias("keyword")).distinct())
+    everyone = held.select(F.count_distinct("user_id").cast("decimal(19,0)").alias("n"))
+    sizes = held.groupBy("keyword").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= min_common)
+    often = held.join(sizes.select("keyword"), "keyword", "left_semi")
+    a, b = often.withColumnRenamed("keyword", "a"), often.withColumnRenamed("keyword", "b")
+    common = a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_users"))
+    common = common.where(F.col("common_users") >= min_common)
+    both_ways = F.inline(F.array(F.struct(F.col("a").alias("keyword"), F.col("b").alias("related")),
+                                 F.struct(F.col("b").alias("keyword"), F.col("a").alias("related"))))
+    pairs = common.select("common_users", both_ways)
+    pairs = pairs.join(sizes, "keyword").join(sizes.select(F.col("keyword").alias("related"), F.col("users").alias("related_users")), "related")
+    expected = F.col("users").cast("decimal(19,0)") * F.col("related_users").cast("decimal(19,0)")
+    lift = F.round(F.col("common_users").cast("decimal(19,0)") * everyone.scalar() / expected, 6)
+    return pairs.select("keyword", "related", "common_users", lift.cast("double").alias("lift"))
+
+
 def interest_allow_list(terms: DataFrame) -> DataFrame:
     """Allowed interests from list entries joined by commas: ``(item)``, empty items dropped, nothing trimmed."""
     return terms.select(F.explode(F.split(F.col("term"), ",", -1)).alias("item")).where(F.col("item") != "").distinct()
@@ -311,6 +337,22 @@ def approx_audience_overlap(spark: SparkSession, tables: str, day: str = SNAPSHO
     return approx_overlap(audience_matches(both, _dict(spark, tables), _profiles(spark, tables, day)), left_kw, right_kw)
 
 
+def related_keywords(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, min_common: int = 5, n: int = 20) -> DataFrame:
+    """For every keyword the ``n`` others that its users hold far more often than users at large."""
+    lifts = keyword_lifts(_profiles(spark, tables, day), min_common).where("lift > 1")
+    ranked = top_n(lifts, ["keyword"], [F.col("lift").desc(), F.col("common_users").desc(), F.col("related")], n)
+    return ranked.select("keyword", "rank", "related", "common_users", "lift")
+
+
+def approx_segment_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated Jaccard similarity of every pair of segments, to find near-duplicate segments."""
+    members = T.read_table(spark, tables, T.SEGMENT_MEMBERS).where(F.col("segment").isNotNull())
+    members = members.select(F.col("segment").alias("keyword"), F.col("userid").alias("user_id"))
+    names = materialize(members.select("keyword").distinct())
+    pairs = approx_overlap(members, names, names).where("left_keyword < right_keyword")
+    return pairs.select(F.col("left_keyword").alias("segment_a"), F.col("right_keyword").alias("segment_b"), "jaccard")
+
+
 def keyword_audience_demographics(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Demographic breakdown of each left-list keyword audience, the keyword acting as segment."""
     aud = _audience(spark, tables, [LEFT_LIST], day).select("keyword", F.col("user_id").alias("userid"))
@@ -510,3 +552,21 @@ sums AS (SELECT a.keyword, pe.facet, pe.interest, sum(pe.mean) AS pos FROM la a
 SELECT s.keyword, s.facet, s.interest, s.pos / z.count AS mean, CAST(0.0 AS DOUBLE) AS var, s.pos, z.count
 FROM sums s JOIN sizes z USING (keyword)
 """
+
+RELATED_KEYWORDS_SQL = """
+WITH held AS (
+  SELECT DISTINCT p.user_id, e.interest AS keyword
+  FROM user_profiles p, unnest(p.user_headfea_off) AS u(e)
+  WHERE p.p_day = '2026-03-07' AND p.p_type = 'full' AND e.facet = 'cs_keyword' AND e.interest IS NOT NULL
+), sizes AS (SELECT keyword, count(*) AS users FROM held GROUP BY keyword),
+pairs AS (
+  SELECT a.keyword, b.keyword AS related, count(*) AS common_users
+  FROM held a JOIN held b ON a.user_id = b.user_id AND a.keyword <> b.keyword GROUP BY ALL HAVING count(*) >= 5
+), lifts AS (
+  SELECT p.*, round(p.common_users * (SELECT count(DISTINCT user_id) FROM held) / (k.users * r.users), 6) AS lift
+  FROM pairs p JOIN sizes k ON k.keyword = p.keyword JOIN sizes r ON r.keyword = p.related
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY lift DESC, common_users DESC, related) AS rank FROM lifts WHERE lift > 1
+)
+SELECT keyword, CAST(rank AS INTEGER) AS rank, related, common_users, lift FROM ranked WHERE rank <= 20
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.functions import logs as L
+from audiencelab.functions.ads import charge_ms
+from audiencelab.functions.time import epoch_s_date, ten_minute_bucket
 from audiencelab.session import run_folder
 from audiencelab.sources import sinks
 from audiencelab.sources import tables as T
@@ -23,6 +25,9 @@ from audiencelab.sources import tables as T
 EXTRACT_NAMES = ("ct", "sct")
 SELECT_NAMES = ("ct", "src", "kw")
 
+# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 # --------------------------------------------------------------------------
 # operators
@@ -109,6 +114,40 @@ def select_features(events: DataFrame, positions: dict[str, Column]) -> DataFram
     return out.select("log_offset", *[F.when(ok, F.col(n)).alias(n) for n in positions])
 
 
+def category_clicks(features: DataFrame) -> DataFrame:
+    """Shows, users, clicks and dislikes per UTC day, category and subcategory.
+
+    A dislike is an unclicked row with a weight above 1. Times outside the
+    years 1 to 9999 have a null day.
+    """
+    in_calendar = F.col("timestamp").between(FIRST_SECOND, LAST_SECOND)
+    day = F.when(in_calendar, epoch_s_date(F.col("timestamp")))
+    counts = features.groupBy(day.alias("day"), "ct", "sct").agg(
+        F.count(F.lit(1)).alias("shown"),
+        F.count_distinct("userid").alias("users"),
+        F.count_if(F.col("label") == 1).alias("clicks"),
+        F.count_if((F.col("weight") > 1) & (F.col("label") < 1)).alias("dislikes"),
+    )
+    return counts.withColumn("click_rate", F.col("clicks") / F.col("shown"))
+
+
+def reconcile_billing(lines: DataFrame, billing: DataFrame) -> DataFrame:
+    """Log lines and billing records, all and distinct, per ten-minute bucket of charge time.
+
+    A bucket that only one side has counts 0 on the other; rows without a
+    usable charge time form the null bucket.
+    """
+    fields = lines.select("line", L.billing_log_fields(F.col("line")).alias("_f"))
+    logged = fields.select("line", L.billing_log_columns_of(F.col("_f"))[-1]).groupBy("ten_minute").agg(
+        F.count(F.lit(1)).alias("log_lines"), F.count_distinct("line").alias("log_distinct"))
+    booked = billing.select("request_id", ten_minute_bucket(charge_ms()).alias("ten_minute")).groupBy("ten_minute").agg(
+        F.count(F.lit(1)).alias("table_rows"), F.count_distinct("request_id").alias("table_distinct"))
+    names = ["log_lines", "log_distinct", "table_rows", "table_distinct"]
+    both = logged.unionByName(booked, allowMissingColumns=True).groupBy("ten_minute")
+    counts = both.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    return counts.withColumn("missing", F.col("log_distinct") - F.col("table_distinct"))
+
+
 # --------------------------------------------------------------------------
 # jobs
 
@@ -175,6 +214,16 @@ def select_named_features(spark: SparkSession, tables: str, names: Sequence[str]
     return select_features(events, _positions(spark, tables, names))
 
 
+def category_click_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How often articles of each category were shown, clicked and disliked per day."""
+    return category_clicks(feature_log_extract(spark, tables))
+
+
+def billing_log_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw billing log against the billing table, to find records lost or loaded twice."""
+    return reconcile_billing(_billing_lines(spark, tables), T.read_table(spark, tables, T.AD_BILLING))
+
+
 # --------------------------------------------------------------------------
 # SQL statements (DuckDB).
 
@@ -293,3 +342,24 @@ FROM k
 STREAM_BILLING_TEN_MINUTE_COUNTS_SQL = _BILLING_FIELDS_SQL + """
 SELECT ten_minute, ten_minute * 600000 AS bucket_start_ms, count(*) AS lines FROM t WHERE ten_minute IS NOT NULL GROUP BY ALL
 """
+
+CATEGORY_CLICK_REPORT_SQL = "WITH x AS (" + FEATURE_LOG_EXTRACT_SQL + """)
+SELECT CASE WHEN timestamp BETWEEN -62135596800 AND 253402300799
+            THEN strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d') END AS day,
+  ct, sct, count(*) AS shown, count(DISTINCT userid) AS users, count(*) FILTER (WHERE label = 1) AS clicks,
+  count(*) FILTER (WHERE weight > 1 AND label < 1) AS dislikes, count(*) FILTER (WHERE label = 1) / count(*) AS click_rate
+FROM x GROUP BY ALL
+"""
+
+BILLING_LOG_RECONCILIATION_SQL = _BILLING_FIELDS_SQL + """
+, l AS (SELECT ten_minute, count(*) AS n, count(DISTINCT line) AS d FROM t GROUP BY ALL),
+b AS (
+  SELECT CASE WHEN regexp_full_match(properties['charge_timestamp'], '[+-]?[0-9]+')
+              THEN CAST(floor(TRY_CAST(properties['charge_timestamp'] AS BIGINT) / 600000) AS BIGINT) END AS ten_minute,
+    count(*) AS n, count(DISTINCT request_id) AS d
+  FROM ad_billing GROUP BY ALL
+)
+SELECT coalesce(l.ten_minute, b.ten_minute) AS ten_minute, coalesce(l.n, 0) AS log_lines, coalesce(l.d, 0) AS log_distinct,
+  coalesce(b.n, 0) AS table_rows, coalesce(b.d, 0) AS table_distinct, coalesce(l.d, 0) - coalesce(b.d, 0) AS missing
+FROM l FULL JOIN b ON l.ten_minute IS NOT DISTINCT FROM b.ten_minute
+"""

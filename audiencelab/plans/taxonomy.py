@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelab.plans import segments
+from audiencelab.plans.run_days import SNAPSHOT_DAY
 from audiencelab.session import run_folder
 from audiencelab.sources import sinks
 from audiencelab.sources import tables as T
@@ -21,6 +23,7 @@ FALLBACK_CATEGORY = "无"
 
 TERM_LIST = "channel_terms"
 CATEGORY_LIST = "categories"
+CHANNEL_FACET = "cs_fromid"
 
 MATCH_SCHEMA = "ord int, channel string, category string, score double"
 
@@ -53,14 +56,19 @@ def term_scores(terms: DataFrame, categories: DataFrame, vectors: DataFrame) ->
     return pairs.select("term_ord", "channel", "category_ord", "category", score.alias("score"))
 
 
+def _winners(scores: DataFrame) -> DataFrame:
+    """``(term_ord, b)``: each term's category with the highest score, the lowest ord on ties."""
+    return scores.groupBy("term_ord").agg(
+        F.max_by(F.struct("category", "score"), F.struct(F.col("score"), -F.col("category_ord"))).alias("b")
+    )
+
+
 def best_category(terms: DataFrame, scores: DataFrame) -> DataFrame:
     """``(ord, channel, category, score)`` per term entry: the highest score, lowest ord on ties.
 
     A term with no known vector gets the fallback category and score 0.
     """
-    best = scores.groupBy("term_ord").agg(
-        F.max_by(F.struct("category", "score"), F.struct(F.col("score"), -F.col("category_ord"))).alias("b")
-    )
+    best = _winners(scores)
     out = terms.join(best, terms["ord"] == best["term_ord"], "left")
     return out.select(
         F.col("ord").cast("int").alias("ord"),
@@ -77,6 +85,29 @@ def match_counts(matches: DataFrame) -> DataFrame:
     )
 
 
+def channel_categories(channel_dict: DataFrame, categories: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(from_id, category)`` of every channel id whose name has a nearest category.
+
+    An id's name is the smallest of its dictionary names.
+    """
+    named = channel_dict.where(F.col("from_id").isNotNull()).groupBy("from_id").agg(F.min("channel_name").alias("name"))
+    terms = named.select(F.col("name").alias("ord"), F.col("name").alias("term")).distinct()
+    best = _winners(term_scores(terms, categories, vectors))
+    return named.join(best, named["name"] == best["term_ord"]).select("from_id", F.col("b.category").alias("category"))
+
+
+def category_profile(profile: DataFrame, categories: DataFrame) -> DataFrame:
+    """Channel interests of a segment profile summed by the channel's category.
+
+    Interests that are null, unknown to the dictionary or without a known word
+    count towards the fallback category, so a segment's total stays the same.
+    """
+    joined = profile.join(categories, profile["interest"] == categories["from_id"], "left")
+    category = F.coalesce("category", F.lit(FALLBACK_CATEGORY)).alias("category")
+    sums = joined.groupBy("segment", category).agg(F.sum("pos").alias("pos"), F.max("count").alias("count"))
+    return sums.select("segment", "category", F.try_divide("pos", "count").alias("mean"), "pos", "count")
+
+
 def _inputs(spark: SparkSession, tables: str):
     terms = T.term_list(spark, tables, TERM_LIST)
     cats = T.term_list(spark, tables, CATEGORY_LIST)
@@ -104,6 +135,13 @@ def category_match_counts(spark: SparkSession, tables: str) -> DataFrame:
     return match_counts(best_category(terms, term_scores(terms, cats, vectors)))
 
 
+def segment_channel_categories(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
+    """Each segment described by the categories of the channels its members follow."""
+    _, cats, vectors = _inputs(spark, tables)
+    categories = channel_categories(T.read_table(spark, tables, T.CHANNEL_DICT), cats, vectors)
+    return category_profile(segments.profile_report(spark, tables, day, [CHANNEL_FACET]), categories)
+
+
 # --------------------------------------------------------------------------
 # SQL statements (DuckDB).
 
@@ -134,3 +172,18 @@ CHANNEL_CATEGORY_MATCH_SQL = _SCORES_SQL + "SELECT ord, channel, category, score
 CATEGORY_MATCH_COUNTS_SQL = _SCORES_SQL + """
 SELECT category, count(*) AS terms, min(score) AS min_score, max(score) AS max_score FROM m GROUP BY category
 """
+
+SEGMENT_CHANNEL_CATEGORIES_SQL = "WITH prof AS (" + segments.SEGMENT_INTEREST_PROFILE_SQL + """),
+names AS (SELECT from_id, min(channel_name) AS name FROM channel_dict WHERE from_id IS NOT NULL GROUP BY from_id),
+k AS (SELECT word, CAST(vector AS DOUBLE[]) AS vec FROM word_vectors WHERE vector IS NOT NULL),
+u AS (SELECT word, vec, sqrt(list_sum(list_transform(vec, lambda x: coalesce(x * x, 0)))) AS norm FROM k),
+s AS (
+  SELECT n.from_id, l.term AS category, l.ord,
+    list_sum(list_transform(list_zip(a.vec, b.vec), lambda p: coalesce(p[1] * p[2], 0))) / (a.norm * b.norm) AS score
+  FROM names n JOIN u a ON a.word = n.name, term_lists l JOIN u b ON b.word = l.term
+  WHERE l.list_name = 'categories' AND a.norm > 0 AND b.norm > 0
+),
+best AS (SELECT from_id, arg_max(category, (score, -ord)) AS category FROM s GROUP BY from_id)
+SELECT p.segment, coalesce(b.category, '无') AS category, sum(p.pos) / max(p.count) AS mean, sum(p.pos) AS pos, max(p.count) AS count
+FROM prof p LEFT JOIN best b ON b.from_id = p.interest WHERE p.facet = 'cs_fromid' GROUP BY ALL
+"""

@@ -123,3 +123,24 @@ def test_interest_allow_list_as_text(spark):
     assert sorted(map(tuple, A.interest_users_of(profiles, "cs_ct", "sport,").collect())) == [("sport", "u1", 0.5)]
     assert len(A.interest_users_of(profiles, "cs_ct", "").collect()) == 3
     assert A.interest_users_of(profiles, "cs_ct", " sport").collect() == []
+
+
+def test_related_keywords_match_sql(spark, sf001):
+    assert_matches_sql(A.related_keywords(spark, sf001), sf001, A.RELATED_KEYWORDS_SQL)
+
+
+def test_keyword_lifts_hand_case(spark):
+    # Made-up profiles: 6 of 12 users hold both a and b; x has too few users.
+    bag = "array<struct<facet:string,interest:string,mean:double>>"
+    rows = [(f"u{i}", [("cs_keyword", k, None) for k in (["a", "b", "a"] if i < 6 else ["c"] if i < 11 else ["x", None])]) for i in range(12)]
+    got = A.keyword_lifts(spark.createDataFrame(rows, f"user_id string, user_headfea_off {bag}"))
+    assert sorted(map(tuple, got.collect())) == [("a", "b", 6, 2.0), ("b", "a", 6, 2.0)]
+
+
+def test_segment_overlap_close_to_exact(spark, sf001):
+    users = {}
+    for r in spark.read.parquet(f"{sf001}/segment_members.parquet").where("segment is not null").collect():
+        users.setdefault(r.segment, set()).update({r.userid} - {None})
+    got = {(r.segment_a, r.segment_b): r.jaccard for r in A.approx_segment_overlap(spark, sf001).collect()}
+    assert set(got) == {(a, b) for a in users for b in users if a < b}
+    assert all(abs(j - len(users[a] & users[b]) / max(1, len(users[a] | users[b]))) <= 0.05 for (a, b), j in got.items())

@@ -192,3 +192,46 @@ def test_daily_regression_goes_on_with_days_that_arrive_later(spark, sf001, tmp_
     events.where(f"timestamp >= {cut}").write.mode("append").parquet(f"{tables}/training_events.parquet")
     later = sorted(map(repr, LR.user_online_logreg_daily(spark, tables, out=out).collect()))
     assert later == sorted(map(repr, LR.user_online_logreg_daily(spark, sf001).collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_scores_each_day_with_the_weights_before_it(spark, data_root, tmp_path, folder):
+    tables = f"{data_root}/{folder}"
+    got = {r.day: r for r in LR.click_model_backtest(spark, tables, out=str(tmp_path)).collect()}
+    events = spark.read.parquet(f"{tables}/training_events.parquet").where(LR.skip_reason().isNull())
+    days = {}
+    for e in events.collect():
+        days.setdefault(pd.Timestamp(e.timestamp, unit="s").strftime("%Y-%m-%d"), []).append(e)
+    weights = spark.read.parquet(f"{tables}/interest_priors.parquet")
+    assert set(got) == set(days)
+    for day in sorted(days):
+        known = {(w.userid, w.interest): w.mean for w in weights.collect()}
+        scores = [round(e.item_bias + e.pos_bias + sum(known.get((e.userid, f), 0.0) for f in e.features), 6) for e in days[day]]
+        clicked = [e.label == 1 for e in days[day]]
+        loss = sum(math.log1p(math.exp(-s if c else s)) for s, c in zip(scores, clicked)) / len(scores)
+        ranks = pd.Series(scores).rank()[clicked].sum()
+        n, m = sum(clicked), len(clicked) - sum(clicked)
+        assert (got[day].events, got[day].clicks) == (n + m, n)
+        assert got[day].log_loss == pytest.approx(loss) and got[day].auc == pytest.approx((ranks - n * (n + 1) / 2) / (n * m), abs=1e-5)
+        weights = spark.read.parquet(f"{tmp_path}/posterior/day={day}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_profiles_hold_posteriors_and_untouched_interests(spark, data_root, tmp_path, folder):
+    tables = f"{data_root}/{folder}"
+    facets = {"ct": "cs_ct", "sct": "cs_sct", "kw": "cs_keyword"}
+    want = {}
+    for r in LR.user_online_logreg(spark, tables).collect():
+        prefix, colon, interest = r.interest.partition(":")
+        if colon and prefix in facets:
+            want[r.userid, facets[prefix], interest] = [(r.mean, r.var, r.pos, r.obs - r.pos, "2026-03-08")]
+    updated = set(want)
+    base = spark.read.parquet(f"{tables}/user_profiles.parquet").where("p_day = '2026-03-07' and p_type = 'full'")
+    for r in base.selectExpr("user_id", "inline(user_headfea_off)").collect():
+        if tuple(r[:3]) not in updated:
+            want.setdefault(tuple(r[:3]), []).append(tuple(r[3:]))
+    got = {}
+    for r in LR.user_profile_refresh(spark, tables, out=str(tmp_path)).collect():
+        got.setdefault(tuple(r[:3]), []).append(tuple(r[3:]))
+    assert got.keys() == want.keys()
+    assert all(sorted(got[k], key=repr) == sorted(want[k], key=repr) for k in want)

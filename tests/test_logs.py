@@ -13,6 +13,8 @@ CASES = [
     (LG.feature_schema_positions, LG.FEATURE_SCHEMA_POSITIONS_SQL),
     (LG.feature_log_extract, LG.FEATURE_LOG_EXTRACT_SQL),
     (LG.select_named_features, LG.SELECT_NAMED_FEATURES_SQL),
+    (LG.category_click_report, LG.CATEGORY_CLICK_REPORT_SQL),
+    (LG.billing_log_reconciliation, LG.BILLING_LOG_RECONCILIATION_SQL),
 ]
 
 

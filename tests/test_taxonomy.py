@@ -7,6 +7,7 @@ CASES = [
     (TX.term_category_scores, TX.TERM_CATEGORY_SCORES_SQL),
     (TX.channel_category_match, TX.CHANNEL_CATEGORY_MATCH_SQL),
     (TX.category_match_counts, TX.CATEGORY_MATCH_COUNTS_SQL),
+    (TX.segment_channel_categories, TX.SEGMENT_CHANNEL_CATEGORIES_SQL),
 ]
 
 
