@@ -112,7 +112,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
     for batch in batches:
         for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted")):
-            text = (text.as_py() or "").encode()
+            if not wanted.is_valid:
+                continue
+            text = text.as_py().encode()
             keys, starts, ends = (wanted.values.field(c) for c in ("key", "start", "end"))
             cut = [text[a:b] for a, b in zip(starts.to_pylist(), ends.to_pylist())]
             yield pa.RecordBatch.from_arrays([keys, pa.array([doc] * len(cut), pa.int64()), starts, pa.array(cut, pa.binary())], schema=schema)
@@ -166,14 +168,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_id, start, end)``: byte spans of strings of ``length`` bytes that start earlier in ``docs``."""
     places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
     found = stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors")
-    common = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("same") != F.max("same")).alias("differ")).where("n > 1")
-    found = stored(found.join(common.drop("n"), "key"), "repeated-anchors")
+    common = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    found = stored(found.join(common, "key", "left_semi"), "repeated-anchors")
     # Equal stretches are told apart from the first of them here; only different ones need the suffix array.
-    first = found.groupBy("key", "same", "differ").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
-    first = stored(first.select("key", "differ", "first.*"), "first-stretches")
+    first = found.groupBy("key", "same").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    first = stored(first.select("key", "first.*"), "first-stretches")
     copies = found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end")
-    wanted = first.where("differ").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
-    shards = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    several = first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    wanted = first.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
+    # A left join, as in the last step of drop_repeats, so that Spark shuffles the texts once for both.
+    shards = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
         _stretches, "key bigint, doc_id bigint, start bigint, stretch binary").repartition("key").sortWithinPartitions("key")
     return copies.union(shards.mapInArrow(lambda b: _search(b, length), "doc_id bigint, start bigint, end bigint"))
 
