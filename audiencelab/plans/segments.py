@@ -115,6 +115,29 @@ def interest_lift(profile: DataFrame, population: DataFrame) -> DataFrame:
     return joined.select("segment", "facet", "interest", "mean", "population_mean", lift.alias("lift"))
 
 
+def lookalike_users(members: DataFrame, bags: DataFrame, n: int = 1000) -> DataFrame:
+    """``(segment, rank, user_id, score)``: the ``n`` users outside each segment whose interests are most like its members'.
+
+    The score is the cosine of the user's weights and the segment's summed
+    weights. Each user's weights are scaled to length 1 before the join, so a
+    score is one sum over shared interests. A null segment gets no rows.
+    """
+
+    def scaled(weights: DataFrame, owner: str, value: str) -> DataFrame:
+        weights = weights.where(F.col("interest").isNotNull() & F.col(value).isNotNull())
+        length = weights.groupBy(owner).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("length")).where("length > 0")
+        return weights.join(length, owner).select(owner, "facet", "interest", (F.col(value) / F.col("length")).alias(f"{owner}_share"))
+
+    named = members.where(F.col("segment").isNotNull())
+    segments = scaled(interest_profile(named, bags), "segment", "pos")
+    users = scaled(user_interest_weights(bags), "user_id", "w")
+    dots = users.join(segments, ["facet", "interest"]).groupBy("segment", "user_id").agg(
+        F.round(F.sum(F.col("segment_share") * F.col("user_id_share")), 6).alias("score"))
+    own = named.select("segment", F.col("userid").alias("user_id")).distinct()
+    outside = dots.where("score > 0").join(own, ["segment", "user_id"], "left_anti")
+    return top_n(outside, ["segment"], [F.col("score").desc(), F.col("user_id")], n).select("segment", "rank", "user_id", "score")
+
+
 def sort_profile(profile: DataFrame, segment: str = "segment") -> DataFrame:
     """Total order of a profile report: segment, facet, mean descending, interest."""
     return profile.orderBy(F.col(segment), F.col("facet"), F.col("mean").desc(), F.col("interest"))
@@ -237,6 +260,11 @@ def segment_interest_lift(
     return interest_lift(profile, population_weights(bags, snapshot))
 
 
+def segment_lookalike_users(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY, n: int = 1000) -> DataFrame:
+    """For each segment the users outside it who are most like its members, for extending a campaign."""
+    return lookalike_users(_members(spark, tables), report_bags(spark, tables, day), n)
+
+
 def segment_demographics(spark: SparkSession, tables: str, day: str = SNAPSHOT_DAY) -> DataFrame:
     """Member counts per segment by city, province, region, city tier, age, gender and platform."""
     dims = T.scan_snapshot(spark, tables, T.USER_DIMS, day)
@@ -321,6 +349,27 @@ SELECT s.segment, s.facet, s.interest, s.pos / z.count AS mean, CAST(0.0 AS DOUB
 FROM sums s JOIN sizes z ON s.segment IS NOT DISTINCT FROM z.segment
 """
 
+SEGMENT_LOOKALIKE_USERS_SQL = "WITH prof AS (" + SEGMENT_INTEREST_PROFILE_SQL + """), s AS (
+  SELECT segment, facet, interest, pos FROM prof WHERE segment IS NOT NULL AND interest IS NOT NULL AND pos IS NOT NULL
+), u AS (
+  SELECT p.user_id, e.facet, e.interest, sum(e.mean) AS w
+  FROM user_profiles p, unnest(p.user_headfea_off) AS x(e)
+  WHERE p.p_day = '2026-03-07' AND p.p_type = 'full' AND e.interest IS NOT NULL AND e.mean IS NOT NULL
+    AND e.facet IN ('cs_ct', 'cs_sct', 'cs_fromid', 'cs_keyword', 'ens_gender', 'xiaomi_age')
+  GROUP BY ALL
+), sl AS (SELECT segment, sqrt(sum(pos * pos)) AS l FROM s GROUP BY segment),
+ul AS (SELECT user_id, sqrt(sum(w * w)) AS l FROM u GROUP BY user_id),
+d AS (SELECT s.segment, u.user_id, sum(s.pos * u.w) AS dot FROM s JOIN u USING (facet, interest) GROUP BY ALL),
+c AS (
+  SELECT d.segment, d.user_id, round(d.dot / (sl.l * ul.l), 6) AS score
+  FROM d JOIN sl USING (segment) JOIN ul USING (user_id) WHERE sl.l > 0 AND ul.l > 0
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY segment ORDER BY score DESC, user_id) AS rank FROM c
+  WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM segment_members m WHERE m.segment = c.segment AND m.userid = c.user_id)
+)
+SELECT segment, CAST(rank AS INTEGER) AS rank, user_id, score FROM r WHERE rank <= 1000
+"""
+
 SEGMENT_DEMOGRAPHICS_SQL = """
 WITH rows AS (
   SELECT DISTINCT m.segment, m.userid, d.city, d.province, d.region, d.depth, d.age, d.gender, d.platform

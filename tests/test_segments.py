@@ -11,6 +11,7 @@ CASES = [
     (S.segment_sizes, S.SEGMENT_SIZES_SQL),
     (S.top_dimension_values, S.TOP_DIMENSION_VALUES_SQL),
     (S.top_segment_interests, S.TOP_SEGMENT_INTERESTS_SQL),
+    (S.segment_lookalike_users, S.SEGMENT_LOOKALIKE_USERS_SQL),
     (S.user_dim_attribute_rows, S.USER_DIM_ATTRIBUTE_ROWS_SQL),
     (S.interest_popularity, S.INTEREST_POPULARITY_SQL),
 ]
