@@ -60,7 +60,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, c
     """``docs`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (its place there, gapless from 0).
 
     Shard sizes differ by one row at most. Any columns may be null, texts
-    empty and rows repeated: each row gets a slot of its own. Columns named
+    empty and rows repeated: each row gets a slot of its own, drawn
+    independently of its copies. Columns named
     ``shard`` or ``slot`` are replaced. With fewer rows than shards, the last
     shards stay empty.
     """
@@ -76,14 +77,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 11, c
         starts = [a + b for a, b in zip(starts, line)]
     routes = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(lines)), "array<struct<cell int, upto array<bigint>, start array<bigint>>>")))
 
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed + 1), "row")))
-    routed = dealt.withColumn("place", place).join(F.broadcast(routes), "cell")
+    # Repeated rows are numbered, so that each of them is drawn for itself and they don't stay side by side.
+    kind = dealt.withColumn("kind", F.xxhash64(F.lit(seed + 1), "row")).repartition("cell")
+    again = F.row_number().over(Window.partitionBy("cell", "kind").orderBy("kind"))
+    drawn = kind.withColumn("draw", F.xxhash64("kind", again))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("draw"))
+    routed = drawn.withColumn("place", place).join(F.broadcast(routes), "cell")
     routed = routed.withColumn("shard", F.size(F.filter("upto", lambda x: x < F.col("place"))))
     before = F.when(F.col("shard") > 0, F.element_at("upto", F.greatest(F.col("shard"), F.lit(1)))).otherwise(F.lit(0))
     arrival = F.element_at("start", F.col("shard") + 1) + F.col("place") - before - 1
-    routed = routed.withColumn("stretch", F.floor(arrival / cell_rows)).select("row", "shard", "stretch")
-    again = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(F.xxhash64(F.lit(seed + 2), "row")))
-    return unpacked(routed.withColumn("slot", F.col("stretch") * cell_rows + again - 1), "shard", "slot")
+    routed = routed.withColumn("stretch", F.floor(arrival / cell_rows)).select("row", "draw", "shard", "stretch")
+    last = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy(F.xxhash64(F.lit(seed + 2), "draw")))
+    return unpacked(routed.withColumn("slot", F.col("stretch") * cell_rows + last - 1), "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -103,6 +103,14 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark):
     assert sharding.shuffle_into_shards(empty(spark)).count() == 0
 
 
+def test_repeated_rows_are_spread_over_shards(spark):
+    pairs = spark.range(2000).selectExpr("id as doc_id", "'same' as text", "explode(array(1, 1)) as n")
+    rows = sorted((r.doc_id, r.shard, r.slot) for r in sharding.shuffle_into_shards(pairs, 8).collect())
+    both = list(zip(rows[::2], rows[1::2]))
+    assert 0.08 < np.mean([a[1] == b[1] for a, b in both]) < 0.17
+    assert sum(a[1] == b[1] and abs(a[2] - b[2]) == 1 for a, b in both) < 10
+
+
 def test_communication_matrix_follows_the_hypergeometric_law():
     draws = [sharding.communication_matrix([30, 50], [40, 40], seed)[0] for seed in range(4000)]
     assert all(sum(d) == 30 for d in draws)
