@@ -4,7 +4,9 @@ A byte goes if it lies in a string of ``length`` bytes that also starts earlier
 the corpus. Each such string picks one anchor inside itself, by its content alone,
 so equal strings pick equal anchors. Strings whose anchor occurs once can't repeat.
 For the others, the stretches of text around equal anchors meet in one shard, where
-a suffix array puts equal strings side by side.
+a suffix array puts equal strings side by side. An anchor with very many different
+stretches around it is split: its stretches are cut into shorter ones, which meet by
+the longer text that all of their strings share.
 
 The arrays are built by grouping: suffixes with the same Lyndon prefix form a group,
 groups are ordered by that prefix, and each suffix finds its place in its group when
@@ -25,6 +27,8 @@ from audiencelab.llm.common import stored
 from audiencelab.sources.tables import read_table
 
 LENGTH = 100
+SHARD_STRETCHES = 5_000
+RANGE = 8
 _PIECE = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,8 +67,8 @@ def suffix_array(text: bytes) -> list[int]:
     return order
 
 
-def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(keys, first, last)``: each anchor's hash and the first and last start of the strings that pick it.
+def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(keys, places, first, last)``: each anchor's hash, its place, and the first and last start of the strings that pick it.
 
     A string picks the leftmost of its shorter strings (a third as long) with the least hash.
     """
@@ -91,7 +95,7 @@ def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         picked = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], picked[1:] != picked[:-1]]))
         last = np.concatenate([first[1:], [len(picked)]]) - 1
-        yield total[picked[first]].view(np.int64), first + at, last + at
+        yield total[picked[first]].view(np.int64), picked[first] + at, first + at, last + at
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -101,13 +105,40 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         parts = [np.zeros((5, 0), np.int64)]
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             text = (text.as_py() or "").encode()
-            for keys, first, last in anchors(text, length):
+            for keys, _, first, last in anchors(text, length):
                 end = last + length
                 same = np.array([digest(text[a:b]) for a, b in zip(first.tolist(), end.tolist())], np.uint64)
                 parts.append(np.stack([keys, same.view(np.int64), np.full(len(keys), doc, np.int64), first, end]))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["key", "same", "doc_id", "start", "end"])
 
 
+def split_stretch(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+    """``(key, start, end)``: parts of a stretch around one anchor, each with the strings of ``RANGE`` neighbouring starts.
+
+    The key is a hash of the bytes that all strings of such a range share.
+    Ranges are counted from the anchor, so equal strings get equal keys.
+    """
+    for _, places, firsts, lasts in anchors(text, length):
+        for place, first, last in zip(places.tolist(), firsts.tolist(), lasts.tolist()):
+            for k in range((place - last) // RANGE, (place - first) // RANGE + 1):
+                low, high = place - (k + 1) * RANGE + 1, place - k * RANGE
+                yield xxhash.xxh3_64_intdigest(text[high : low + length], k), max(first, low), min(last, high) + length
+
+
+def _part_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Rows like those of ``_anchor_rows`` for the parts of the wanted stretches."""
+    for batch in batches:
+        rows = []
+        for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
+            text = text.as_py().encode()
+            for w in wanted:
+                for key, a, b in split_stretch(text[w["start"] : w["end"]], length):
+                    a, b = a + w["start"], b + w["start"]
+                    rows.append((key, xxhash.xxh3_64_intdigest(text[a:b]), doc, a, b))
+        columns = np.array([r[:2] for r in rows], np.uint64).reshape(-1, 2).view(np.int64), np.array([r[2:] for r in rows], np.int64).reshape(-1, 3)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(columns, axis=1).T], ["key", "same", "doc_id", "start", "end"])
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())])
     for batch in batches:
@@ -164,25 +195,44 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     yield merged(repeated_in_shard(held, length))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc_id, start, end)``: byte spans of strings of ``length`` bytes that start earlier in ``docs``."""
+def _told_apart(found: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(first, copies, sizes)``: the first of equal stretches, all others, and how many different ones each repeated key has.
+
+    Only different stretches need a suffix array; a copy repeats as a whole.
+    """
+    first = found.groupBy("key", "same").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    first = stored(first.select("key", "first.*"), "first-stretches")
+    copies = found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end")
+    return first, copies, first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
+def _by_document(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
+    """``(doc_id, start, end)``: byte spans of strings of ``length`` bytes that start earlier in ``docs``.
+
+    Anchors with more than ``shard_stretches`` different stretches are split.
+    """
     places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
     found = stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors")
     common = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     found = stored(found.join(common, "key", "left_semi"), "repeated-anchors")
-    # Equal stretches are told apart from the first of them here; only different ones need the suffix array.
-    first = found.groupBy("key", "same").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
-    first = stored(first.select("key", "first.*"), "first-stretches")
-    copies = found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end")
-    several = first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    wanted = first.join(several, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("wanted"))
+    first, copies, sizes = _told_apart(found)
+    shared = first.join(sizes.where(F.col("n") <= shard_stretches), "key", "left_semi")
+    large = stored(first.join(sizes.where(F.col("n") > shard_stretches), "key", "left_semi"), "large-shards")
+    if not large.isEmpty():
+        parts = docs.join(_by_document(large), "doc_id").select("doc_id", "text", "wanted").mapInArrow(lambda b: _part_rows(b, length), places)
+        first, more, sizes = _told_apart(stored(parts, "split-stretches"))
+        copies, shared = copies.union(more), shared.union(first.join(sizes, "key", "left_semi"))
     # A left join, as in the last step of drop_repeats, so that Spark shuffles the texts once for both.
-    shards = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
+    shards = docs.join(_by_document(shared), "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
         _stretches, "key bigint, doc_id bigint, start bigint, stretch binary").repartition("key").sortWithinPartitions("key")
     return copies.union(shards.mapInArrow(lambda b: _search(b, length), "doc_id bigint, start bigint, end bigint"))
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: each text without the passages that repeat earlier ones.
 
     Earlier means a smaller ``doc_id`` or an earlier start in the same text;
@@ -192,7 +242,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keeps. ``kept`` is binary, since a cut may fall inside a character.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(docs, length, shard_stretches).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

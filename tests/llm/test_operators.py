@@ -154,7 +154,8 @@ def test_suffix_array_and_repeats_equal_brute_force(spark):
             gone[p : p + 100] |= text[p : p + 100] in seen
             seen.add(text[p : p + 100])
         want[doc_id] = bytes(np.frombuffer(text, np.uint8)[~gone])
-    assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs).collect()} == want
+    for shard_stretches in (1, repeats.SHARD_STRETCHES):  # with every shared anchor split, and with none
+        assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs, shard_stretches=shard_stretches).collect()} == want
     assert repeats.drop_repeats(empty(spark)).count() == 0
 
 
