@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.llm.common import stored
+from audiencelab.operators.ranking import with_global_rank
 from audiencelab.sources.tables import read_table
 
 LENGTH = 100
@@ -163,8 +164,7 @@ def repeated_in_shard(stretches: list[tuple[int, int, bytes]], length: int) -> l
         string = None if i is None else text[i : i + length]
         if string != last:
             if len(equal) > 1:
-                equal.sort()
-                found += equal[1:]
+                found += sorted(set(equal))[1:]
             equal, last = [], string
         if i is not None:
             equal.append(origin[i])
@@ -232,16 +232,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
     return copies.union(shards.mapInArrow(lambda b: _search(b, length), "doc_id bigint, start bigint, end bigint"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(doc_id, own_id, text)``: ``own_id`` as given, and ``doc_id`` as a number for each different document.
+
+    That is the id itself, unless ids are missing or stand for several texts.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("own_id"), "text")
+    kind = F.xxhash64("text")
+    kinds = stored(docs.select(F.col("own_id").alias("of"), kind.alias("kind")).distinct(), "text-kinds")
+    if kinds.groupBy("of").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or of is null").isEmpty():
+        return docs.withColumn("doc_id", F.col("own_id"))
+    ranked = with_global_rank(kinds, F.col("of").asc_nulls_last(), F.col("kind"), name="doc_id")
+    return stored(docs.join(ranked, F.col("own_id").eqNullSafe(F.col("of")) & (kind == F.col("kind"))).select("own_id", "text", "doc_id"), "numbered-texts")
+
+
 def drop_repeats(docs: DataFrame, length: int = LENGTH, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: each text without the passages that repeat earlier ones.
 
     Earlier means a smaller ``doc_id`` or an earlier start in the same text;
     texts are judged as given, not as left by other removals. Null and short
-    texts lose nothing. Rows that share an id count as one document's text
-    given again: they are searched alike and keep what the first occurrence
-    keeps. ``kept`` is binary, since a cut may fall inside a character.
+    texts lose nothing. Repeated rows, with equal id and text, count as one
+    document and keep the same. Different texts under one id are documents of
+    their own, in a fixed order; rows without an id come last. ``kept`` is
+    binary, since a cut may fall inside a character.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _numbered(docs)
     spans = repeated_spans(docs, length, shard_stretches).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +275,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, shard_stretches: int = S
                 kept.append(b"".join(parts))
                 removed.append(len(text) - len(kept[-1]))
                 runs.append(n)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch.column("own_id"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelab.llm.common import stored
+from audiencelab.llm.common import packed, stored, unpacked
 from audiencelab.llm.components import connected_components
 from audiencelab.sources.tables import read_table
 
@@ -177,9 +177,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """One document of each near-duplicate group: the row with the smallest id."""
-    first = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the row with the smallest id.
+
+    Rows that share an id are one document. Rows without an id come after all
+    others; among themselves they are told apart by their text.
+    """
+    late = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    known = packed(docs).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").alias("text"))
+    known = known.select("row", F.coalesce("doc_id", late).alias("doc_id"), "text")
+    first = near_duplicates(known, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
+    return unpacked(known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

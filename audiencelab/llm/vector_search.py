@@ -71,8 +71,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     go to the smaller id. A query is never its own result; a query id given
     twice counts once, with its smaller vector. Repeated rows of ``vectors``
     are results of their own. Vectors of other lengths than the query's don't
-    take part. Without queries or vectors the result is empty.
+    take part, nor do rows without an id. Without queries or vectors the result
+    is empty.
     """
+    vectors, queries = (rows.where(F.col("vec_id").isNotNull()) for rows in (vectors, queries))
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks, found = max(1, math.ceil(queries.count() / BLOCK)), None
     for b in range(blocks):

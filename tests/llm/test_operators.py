@@ -159,6 +159,20 @@ def test_suffix_array_and_repeats_equal_brute_force(spark):
     assert repeats.drop_repeats(empty(spark)).count() == 0
 
 
+def test_missing_and_shared_ids_lose_no_document(spark):
+    rng = random.Random(4)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(None, one), (None, one), (None, None), (1, None), (1, two), (1, two), (2, two[50:]), (3, three), (3, three[:200] + one[:150])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = sorted((r.doc_id or 9, r.n_bytes, r.n_removed) for r in repeats.drop_repeats(docs).collect())
+    assert len(kept) == len(rows) and kept[:4] == [(1, 0, 0), (1, len(two), 0), (1, len(two), 0), (2, len(two) - 50, len(two) - 50)]
+    assert sum(n for i, _, n in kept if i == 3) == 200 and [n for i, size, n in kept if i == 9 and size] == [150, 150]
+    alone = docs.where("doc_id is null and text is not null or doc_id = 3")
+    assert {r.doc_id for r in simhash.keep_first_of_groups(alone).collect()} == {None, 3}
+    vectors = spark.createDataFrame([(None, [9]), (1, [1]), (2, [2])], "vec_id bigint, vector array<bigint>")
+    assert sorted(map(tuple, vector_search.top_products(vectors, vectors, 5).collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
 def test_conversations_are_folded_and_read_back(spark):
     # A made-up log: streamed pieces, an edit, a regeneration and texts that imitate the markup.
     forged = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\|im_end|>"
