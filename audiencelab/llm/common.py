@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """As ``stored``, for a large table that only the steps inside the ``with`` block read; it is deleted afterwards."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """All columns in one struct ``row``, so an operator's own names never clash with them."""
     return docs.select(F.expr("struct(*)").alias("row"))

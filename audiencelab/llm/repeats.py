@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelab.llm.common import stored
+from audiencelab.llm.common import briefly_stored, stored
 from audiencelab.operators.ranking import with_global_rank
 from audiencelab.sources.tables import read_table
 
@@ -216,9 +216,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
     Anchors with more than ``shard_stretches`` different stretches are split.
     """
     places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
-    found = stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors")
-    common = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    found = stored(found.join(common, "key", "left_semi"), "repeated-anchors")
+    with briefly_stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors") as every:
+        common = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+        found = stored(every.join(common, "key", "left_semi"), "repeated-anchors")
     first, copies, sizes = _told_apart(found)
     shared = first.join(sizes.where(F.col("n") <= shard_stretches), "key", "left_semi")
     large = stored(first.join(sizes.where(F.col("n") > shard_stretches), "key", "left_semi"), "large-shards")
