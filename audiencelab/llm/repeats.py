@@ -202,7 +202,7 @@ def _told_apart(found: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     first = found.groupBy("key", "same").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
     first = stored(first.select("key", "first.*"), "first-stretches")
-    copies = found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end")
+    copies = stored(found.join(first, ["doc_id", "start", "key"], "left_anti").select("doc_id", "start", "end"), "copied-stretches")
     return first, copies, first.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
@@ -218,13 +218,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
     places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
     with briefly_stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors") as every:
         common = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-        found = stored(every.join(common, "key", "left_semi"), "repeated-anchors")
-    first, copies, sizes = _told_apart(found)
+        found = every.join(common, "key", "left_semi")
+        with briefly_stored(found, "repeated-anchors") as found:
+            first, copies, sizes = _told_apart(found)
     shared = first.join(sizes.where(F.col("n") <= shard_stretches), "key", "left_semi")
     large = stored(first.join(sizes.where(F.col("n") > shard_stretches), "key", "left_semi"), "large-shards")
     if not large.isEmpty():
         parts = docs.join(_by_document(large), "doc_id").select("doc_id", "text", "wanted").mapInArrow(lambda b: _part_rows(b, length), places)
-        first, more, sizes = _told_apart(stored(parts, "split-stretches"))
+        with briefly_stored(parts, "split-stretches") as parts:
+            first, more, sizes = _told_apart(parts)
         copies, shared = copies.union(more), shared.union(first.join(sizes, "key", "left_semi"))
     # A left join, as in the last step of drop_repeats, so that Spark shuffles the texts once for both.
     shards = docs.join(_by_document(shared), "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
