@@ -6,7 +6,9 @@ so equal strings pick equal anchors. Strings whose anchor occurs once can't repe
 For the others, the stretches of text around equal anchors meet in one shard, where
 a suffix array puts equal strings side by side. An anchor with very many different
 stretches around it is split: its stretches are cut into shorter ones, which meet by
-the longer text that all of their strings share.
+the longer text that all of their strings share. Where very many different ones still
+meet, around a common line for instance, they are cut into single strings. Those meet
+only their equals and need no array.
 
 The arrays are built by grouping: suffixes with the same Lyndon prefix form a group,
 groups are ordered by that prefix, and each suffix finds its place in its group when
@@ -113,27 +115,27 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], ["key", "same", "doc_id", "start", "end"])
 
 
-def split_stretch(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """``(key, start, end)``: parts of a stretch around one anchor, each with the strings of ``RANGE`` neighbouring starts.
+def split_stretch(text: bytes, length: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """``(key, start, end)``: parts of a stretch around one anchor, each with the strings of ``reach`` neighbouring starts.
 
     The key is a hash of the bytes that all strings of such a range share.
     Ranges are counted from the anchor, so equal strings get equal keys.
     """
     for _, places, firsts, lasts in anchors(text, length):
         for place, first, last in zip(places.tolist(), firsts.tolist(), lasts.tolist()):
-            for k in range((place - last) // RANGE, (place - first) // RANGE + 1):
-                low, high = place - (k + 1) * RANGE + 1, place - k * RANGE
+            for k in range((place - last) // reach, (place - first) // reach + 1):
+                low, high = place - (k + 1) * reach + 1, place - k * reach
                 yield xxhash.xxh3_64_intdigest(text[high : low + length], k), max(first, low), min(last, high) + length
 
 
-def _part_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _part_rows(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Rows like those of ``_anchor_rows`` for the parts of the wanted stretches."""
     for batch in batches:
         rows = []
         for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
             text = text.as_py().encode()
             for w in wanted:
-                for key, a, b in split_stretch(text[w["start"] : w["end"]], length):
+                for key, a, b in split_stretch(text[w["start"] : w["end"]], length, reach):
                     a, b = a + w["start"], b + w["start"]
                     rows.append((key, xxhash.xxh3_64_intdigest(text[a:b]), doc, a, b))
         columns = np.array([r[:2] for r in rows], np.uint64).reshape(-1, 2).view(np.int64), np.array([r[2:] for r in rows], np.int64).reshape(-1, 3)
@@ -213,7 +215,8 @@ def _by_document(stretches: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
     """``(doc_id, start, end)``: byte spans of strings of ``length`` bytes that start earlier in ``docs``.
 
-    Anchors with more than ``shard_stretches`` different stretches are split.
+    Anchors with more than ``shard_stretches`` different stretches are split, so
+    no suffix array holds more than that many.
     """
     places = "key bigint, same bigint, doc_id bigint, start bigint, end bigint"
     with briefly_stored(docs.mapInArrow(lambda b: _anchor_rows(b, length), places), "anchors") as every:
@@ -222,12 +225,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_stretches: int =
         with briefly_stored(found, "repeated-anchors") as found:
             first, copies, sizes = _told_apart(found)
     shared = first.join(sizes.where(F.col("n") <= shard_stretches), "key", "left_semi")
-    large = stored(first.join(sizes.where(F.col("n") > shard_stretches), "key", "left_semi"), "large-shards")
-    if not large.isEmpty():
-        parts = docs.join(_by_document(large), "doc_id").select("doc_id", "text", "wanted").mapInArrow(lambda b: _part_rows(b, length), places)
+    for reach in (RANGE, 1):
+        large = stored(first.join(sizes.where(F.col("n") > shard_stretches), "key", "left_semi"), "large-shards")
+        if large.isEmpty():
+            break
+        parts = docs.join(_by_document(large), "doc_id").select("doc_id", "text", "wanted").mapInArrow(lambda b: _part_rows(b, length, reach), places)
         with briefly_stored(parts, "split-stretches") as parts:
             first, more, sizes = _told_apart(parts)
-        copies, shared = copies.union(more), shared.union(first.join(sizes, "key", "left_semi"))
+        copies, shared = copies.union(more), shared.union(first.join(sizes.where(F.col("n") <= shard_stretches), "key", "left_semi"))
     # A left join, as in the last step of drop_repeats, so that Spark shuffles the texts once for both.
     shards = docs.join(_by_document(shared), "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
         _stretches, "key bigint, doc_id bigint, start bigint, stretch binary").repartition("key").sortWithinPartitions("key")

@@ -154,11 +154,27 @@ def test_suffix_array_and_repeats_equal_brute_force(spark):
             gone[p : p + 100] |= text[p : p + 100] in seen
             seen.add(text[p : p + 100])
         want[doc_id] = bytes(np.frombuffer(text, np.uint8)[~gone])
-    for shard_stretches in (1, repeats.SHARD_STRETCHES):  # with every shared anchor split, and with none
+    for shard_stretches in (1, 2, repeats.SHARD_STRETCHES):  # with every shared anchor split, with some, and with none
         assert {r.doc_id: bytes(r.kept) for r in repeats.drop_repeats(docs, shard_stretches=shard_stretches).collect()} == want
     assert repeats.drop_repeats(empty(spark)).count() == 0
 
 
+def test_a_common_line_fills_no_suffix_array(spark, monkeypatch):
+    rng = random.Random(6)
+    line, *around = ("".join(rng.choices("abcdefgh", k=100)) for _ in range(121))
+    around = [(around[2 * i] + chr(33 + i), chr(33 + i) + around[2 * i + 1]) for i in range(60)]  # no two lines have equal neighbours
+    docs = spark.createDataFrame([(i, a + line + b) for i, (a, b) in enumerate(around)], "doc_id bigint, text string")
+    search = repeats.repeated_in_shard
+
+    def bounded(stretches, length):
+        assert len(stretches) <= 10
+        return search(stretches, length)
+
+    monkeypatch.setattr(repeats, "repeated_in_shard", bounded)
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.drop_repeats(docs, shard_stretches=10).collect()}
+    assert got == {i: a + (line if i == 0 else "") + b for i, (a, b) in enumerate(around)}
+
+
 def test_missing_and_shared_ids_lose_no_document(spark):
     rng = random.Random(4)
     one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
