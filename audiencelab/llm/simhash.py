@@ -50,14 +50,15 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit number."""
+    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit number. Ids can have any type."""
+    docs = docs.select("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column("text")), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(made.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    return docs.mapInArrow(run, docs.select("doc_id").schema.add("fingerprint", "long"))
 
 
 class TreeForest:
@@ -167,6 +168,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     empty and wordless texts share fingerprint 0, repeated rows each get a row,
     and other columns are not read.
     """
+    return _grouped(docs.select(F.col("doc_id").cast("long"), "text"), shingle, radius)
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """As ``near_duplicates``, for ids of any type that has an order."""
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), radius))
@@ -179,13 +185,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def keep_first_of_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """One document of each near-duplicate group: the row with the smallest id.
 
-    Rows that share an id are one document. Rows without an id come after all
-    others; among themselves they are told apart by their text.
+    Rows with equal id and text are one document. Different texts under one id
+    are documents of their own, in a fixed order; rows without an id come last.
     """
-    late = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    known = packed(docs).select("row", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").alias("text"))
-    known = known.select("row", F.coalesce("doc_id", late).alias("doc_id"), "text")
-    first = near_duplicates(known, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
+    own = F.col("row.doc_id").cast("long")
+    place = F.array(own.isNull().cast("long"), F.coalesce(own, F.lit(0)), F.xxhash64("row.text"))
+    known = packed(docs).select("row", place.alias("doc_id"), F.col("row.text").alias("text"))
+    first = _grouped(known, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
     return unpacked(known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 

@@ -184,7 +184,8 @@ def test_missing_and_shared_ids_lose_no_document(spark):
     assert len(kept) == len(rows) and kept[:4] == [(1, 0, 0), (1, len(two), 0), (1, len(two), 0), (2, len(two) - 50, len(two) - 50)]
     assert sum(n for i, _, n in kept if i == 3) == 200 and [n for i, size, n in kept if i == 9 and size] == [150, 150]
     alone = docs.where("doc_id is null and text is not null or doc_id = 3")
-    assert {r.doc_id for r in simhash.keep_first_of_groups(alone).collect()} == {None, 3}
+    first = sorted((r.doc_id or 9, r.text) for r in simhash.keep_first_of_groups(alone).collect())
+    assert first == sorted([(3, three), (3, three[:200] + one[:150]), (9, one)])
     vectors = spark.createDataFrame([(None, [9]), (1, [1]), (2, [2])], "vec_id bigint, vector array<bigint>")
     assert sorted(map(tuple, vector_search.top_products(vectors, vectors, 5).collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]
 
