@@ -2,7 +2,8 @@
 
 Each paragraph gives points for its length and commas to the elements around it,
 fewer with each level; an element's points shrink with the share of its text that
-stands in links. The best element and the siblings that come near it are kept.
+stands in links. The best element is kept, and so are its siblings, however short,
+unless much of their text stands in links and they come nowhere near it.
 Menus, headers, notices, adverts, forms and reader comments are left out before.
 """
 
@@ -127,7 +128,7 @@ class Page:
         if above >= 0:  # an article element is taken whole
             best = above
         kept = {best} | {i for i in range(1, n) if above < 0 and self.parent[i] == self.parent[best] and (
-            score[i] >= 0.2 * score[best] or self.tag[i] in LEAVES and size[i] and links[i] < 0.25 * size[i])}
+            score[i] >= 0.2 * score[best] or size[i] and links[i] < 0.25 * size[i])}
         inside = [False] * n
         for i in range(n):
             inside[i] = i in kept or self.parent[i] >= 0 and inside[self.parent[i]]

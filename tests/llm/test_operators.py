@@ -237,6 +237,18 @@ def test_page_text_without_what_surrounds_it(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("One, two, three and four words.\nFive, six.", 42), 5: ("", 0)}
 
 
+@pytest.mark.parametrize("end, text", [
+    ("<section><h2>In short</h2><p>It rained.</p></section>", "In short\nIt rained."),
+    ("<ul><li>rain<li>wind</ul>", "rain\nwind"),
+    ("<table><tr><th>Day<td>wet</table>", "Day\nwet"),
+])
+def test_short_parts_beside_a_long_text_are_kept(end, text):
+    long = "It rained for days, on the hills, in the valleys, and over the sea. " * 9
+    links = "<div><a href='x'>Other pages</a></div>"
+    page = f"<body><div><p>{long}</p><p>{long}</p></div>{end}{links}</body>"
+    assert html_text.main_text(page) == f"{long.strip()}\n{long.strip()}\n{text}"
+
+
 def test_context_limits_equal_sums_over_all_documents(spark, tmp_path):
     import base64
 
