@@ -8,7 +8,9 @@ tokens follow each other. Forward and backward passes give each token's
 probability; a document's score is calibrated from them.
 
 Learning uses at most ``max_docs`` labelled documents, drawn by a hash of their
-ids, half of them toxic. Scoring reads every whole text.
+ids, half of them toxic. The field is fitted to the first stretch of each and to
+every other one with a marking word; equal stretches are fitted once, with their
+count as weight. Scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from audiencelab.sources.tables import read_table
 MAX_DOCS = 12_000
 MAX_FEATURES = 4_000
 CHAIN = 32
-MAX_CHAINS = 8_000
+BLOCK_CHAINS = 8_000
 PREFIXES = range(3, 9)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -156,25 +158,27 @@ def _chains(batches: Iterator[pa.RecordBatch], marks: set[str]) -> Iterator[pa.R
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("toxic", pa.int32()), ("length", pa.int32()), ("at", pa.list_(pa.int32())), ("feature", pa.list_(pa.string()))]))
 
 
-def fit_chains(chains: list, marks: list[str], steps: int = 150, penalty: float = 1e-3) -> Tagger:
-    """Fit the field to labelled chains by gradient steps on the penalised likelihood."""
-    number, s = {f: i for i, f in enumerate(marks)}, len(chains)
-    cell = np.array([k * CHAIN + a for k, c in enumerate(chains) for a in c["at"]], np.int64)
-    which = np.array([number[f] for c in chains for f in c["feature"]], np.int64)
-    length = np.array([c["length"] for c in chains])
-    live = np.arange(CHAIN) < length[:, None]
-    label = np.zeros(s * CHAIN, np.int64)
-    label[cell] = np.repeat([c["toxic"] for c in chains], [len(c["at"]) for c in chains])
-    label = label.reshape(s, CHAIN)
-    pairs = live[:, 1:]
-    seen_moves = np.array([[(pairs & (label[:, :-1] == a) & (label[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
-    weights, first, second = np.zeros(len(marks) + 5), 0.0, 0.0
-    weights[len(marks)] = -2.0
-    for step in range(1, steps + 1):
-        w, bias, moves = weights[: len(marks)], weights[len(marks)], weights[-4:].reshape(2, 2)
-        emit = (np.bincount(cell, w[which], s * CHAIN).reshape(s, CHAIN) + bias) * live
+class _Block:
+    """Some labelled chains as arrays; each chain counts ``n`` times."""
+
+    def __init__(self, chains: list, number: dict[str, int]):
+        s = len(chains)
+        self.cell = np.array([k * CHAIN + a for k, c in enumerate(chains) for a in c["at"]], np.int64)
+        self.which = np.array([number[f] for c in chains for f in c["feature"]], np.int64)
+        self.times = np.array([c["n"] for c in chains], float)
+        self.live = np.arange(CHAIN) < np.array([c["length"] for c in chains])[:, None]
+        label = np.zeros(s * CHAIN, np.int64)
+        label[self.cell] = np.repeat([c["toxic"] for c in chains], [len(c["at"]) for c in chains])
+        self.label = label = label.reshape(s, CHAIN)
+        self.pairs = self.live[:, 1:] * self.times[:, None]
+        self.seen_moves = np.array([[(self.pairs * ((label[:, :-1] == a) & (label[:, 1:] == b))).sum() for b in (0, 1)] for a in (0, 1)])
+
+    def slope(self, weights: np.ndarray) -> np.ndarray:
+        """Slope of the chains' log-likelihood."""
+        s, n_marks, live, cell = len(self.times), len(weights) - 5, self.live, self.cell
+        emit = (np.bincount(cell, weights[self.which], s * CHAIN).reshape(s, CHAIN) + weights[n_marks]) * live
         own = np.stack([np.ones_like(emit), np.exp(np.clip(emit, -30, 30))], 2)
-        hop = np.exp(moves)
+        hop = np.exp(weights[-4:].reshape(2, 2))
         ahead, behind = np.ones((CHAIN, s, 2)), np.ones((CHAIN, s, 2))
         ahead[0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
         for t in range(1, CHAIN):
@@ -186,9 +190,19 @@ def fit_chains(chains: list, marks: list[str], steps: int = 150, penalty: float
         chance = (ahead * behind).transpose(1, 0, 2)
         chance = (chance / chance.sum(2, keepdims=True))[:, :, 1]
         joint = ahead[:-1, :, :, None] * hop * (behind[1:] * own.transpose(1, 0, 2)[1:])[:, :, None, :]
-        joint = joint / joint.sum((2, 3), keepdims=True) * pairs.T[:, :, None, None]
-        miss = (label - chance) * live
-        slope = np.concatenate([np.bincount(which, miss.ravel()[cell], len(marks)), [miss.sum()], (seen_moves - joint.sum((0, 1))).ravel()]) / s - penalty * weights
+        joint = joint / joint.sum((2, 3), keepdims=True) * self.pairs.T[:, :, None, None]
+        miss = (self.label - chance) * live * self.times[:, None]
+        return np.concatenate([np.bincount(self.which, miss.ravel()[cell], n_marks), [miss.sum()], (self.seen_moves - joint.sum((0, 1))).ravel()])
+
+
+def fit_chains(chains: list, marks: list[str], steps: int = 150, penalty: float = 1e-3) -> Tagger:
+    """Fit the field to labelled chains, each counted ``n`` times, by gradient steps on the penalised likelihood."""
+    number, total = {f: i for i, f in enumerate(marks)}, sum(c["n"] for c in chains)
+    blocks = [_Block(chains[at : at + BLOCK_CHAINS], number) for at in range(0, len(chains), BLOCK_CHAINS)]
+    weights, first, second = np.zeros(len(marks) + 5), 0.0, 0.0
+    weights[len(marks)] = -2.0
+    for step in range(1, steps + 1):
+        slope = sum(b.slope(weights) for b in blocks) / total - penalty * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights = weights + 0.15 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return Tagger(dict(zip(marks, weights[: len(marks)].tolist())), float(weights[len(marks)]), weights[-4:].reshape(2, 2))
@@ -221,9 +235,9 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) ->
     if not marks:
         return Tagger({}, -5.0, np.zeros((2, 2)), (1.0, 0.0))
     known = spark.sparkContext.broadcast(set(marks))
-    chains = stored(sample.mapInArrow(lambda b: _chains(b, known.value), "toxic int, length int, at array<int>, feature array<string>"), "toxicity-chains")
-    chosen = chains.orderBy(F.xxhash64("toxic", "length", "at", "feature")).limit(MAX_CHAINS).collect()
-    tagger = fit_chains(chosen, marks)
+    chains = sample.mapInArrow(lambda b: _chains(b, known.value), "toxic int, length int, at array<int>, feature array<string>")
+    kinds = stored(chains.groupBy("toxic", "length", "at", "feature").agg(F.count(F.lit(1)).alias("n")), "toxicity-chains")
+    tagger = fit_chains(kinds.orderBy(F.xxhash64("toxic", "length", "at", "feature")).collect(), marks)
     shared = spark.sparkContext.broadcast(tagger)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -140,6 +140,17 @@ def test_toxic_words_are_learned_and_located(spark):
     assert unlabelled.tag("any text") == (0.0, []) and unlabelled.score(0.0) < 0.5
 
 
+def test_toxicity_is_learned_from_every_stretch(spark, monkeypatch):
+    fitted, fit = [], toxicity.fit_chains
+    monkeypatch.setattr(toxicity, "fit_chains", lambda chains, marks: fitted.extend(chains) or fit(chains, marks))
+    docs = spark.range(9000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a made up zorgo', 'a plain word') as text", "int(id % 2 = 0) as toxic")
+    toxicity.fit_tagger(docs, docs.select("doc_id", "toxic"))
+    assert sum(c["n"] for c in fitted) == 9000 and len(fitted) == 2
+    marks = sorted({f for c in fitted for f in c["feature"]})
+    listed = [{**c.asDict(), "n": 1} for c in fitted for _ in range(c["n"])]
+    assert fit(listed, marks, steps=20).weights == pytest.approx(fit(fitted, marks, steps=20).weights)
+
+
 def test_suffix_array_and_repeats_equal_brute_force(spark):
     rng = random.Random(1)
     for k in range(500):
