@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.session import run_folder
@@ -22,6 +22,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_stored(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run has written to a ``run_folder``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def briefly_stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
     """As ``stored``, for a large table that only the steps inside the ``with`` block read; it is deleted afterwards."""
@@ -30,8 +36,7 @@ def briefly_stored(df: DataFrame, job: str) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_stored(spark, path)
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -14,9 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelab.llm.common import delete_stored
+from audiencelab.session import run_folder
 from audiencelab.sources.tables import read_table
 
 WINDOW = 13
@@ -116,26 +119,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     Null and empty texts have no words, items without words match nothing, and
     repeated rows are searched one by one. Columns with the new names are replaced.
 
-    The benchmark is taken in blocks of about ``block_words`` words, so what is
-    sent to the executors has a fixed bound; each block is one more pass.
+    The benchmark is taken in blocks of about ``block_words`` words. Each block is
+    one more pass, whose result is stored before the next block is read, so what
+    the driver and the executors hold of the benchmark has a fixed bound.
     """
     found = docs.select(
         *[c for c in docs.columns if c not in ("n_words", "n_hit", "matches")],
         F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
         F.array().cast("array<struct<item_id:bigint,item_start:int,start:int,n_words:int>>").alias("matches"))
-    schema = found.schema
+    schema, spark = found.schema, docs.sparkSession
 
-    def search(found: DataFrame, block: list) -> DataFrame:
-        suffixes = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(block, window))
-        return found.mapInArrow(lambda batches: _search(batches, suffixes.value), schema)
+    def search(found: DataFrame, block: list) -> tuple[DataFrame, Broadcast]:
+        suffixes = spark.sparkContext.broadcast(BenchmarkSuffixes(block, window))
+        return found.mapInArrow(lambda batches: _search(batches, suffixes.value), schema), suffixes
 
-    block, n = [], 0
+    block, n, path = [], 0, None
     for item in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         block.append((item[0], words_of(item[1])))
         n += len(block[-1][1])
         if n >= block_words:
-            found, block, n = search(found, block), [], 0
-    return search(found, block)
+            searched, suffixes = search(found, block)
+            earlier, path = path, run_folder(spark, "searched-documents")
+            searched.write.parquet(path)
+            suffixes.destroy()
+            if earlier:
+                delete_stored(spark, earlier)
+            found, block, n = spark.read.schema(schema).parquet(path), [], 0
+    return search(found, block)[0]
 
 
 def is_contaminated() -> Column:

@@ -68,6 +68,7 @@ def test_contamination_equals_brute_force(spark):
             windows.setdefault(tuple(words[p : p + n]), set()).add(item)
     for block_words in (10, 10**6):
         found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id bigint, text string"), block_words=block_words)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1  # holds one block at a time
         for r in found.collect():
             words = decontamination.words_of(texts[r.doc_id])
             hits = [(p, w, i) for w, i in windows.items() for p in range(len(words)) if tuple(words[p : p + len(w)]) == w]
