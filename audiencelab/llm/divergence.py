@@ -9,7 +9,6 @@ other than its first and its last one.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from audiencelab.llm.common import stored
 from audiencelab.operators.topk import top_n
@@ -30,68 +30,79 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def _count_block(docs: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The chunks of each language in a block of documents with their numbers per source, counted in every document first."""
+    docs = docs.combine_chunks()
+    chunks = pc.ascii_split_whitespace(docs["text"]).combine_chunks()
+    words = chunks.flatten().dictionary_encode()
+    per_doc = pa.table({"chunk": words.indices, "row": pc.list_parent_indices(chunks)}).group_by(["chunk", "row"], use_threads=False).aggregate([([], "count_all")])
+    whose = {name: docs[name].take(per_doc["row"]) for name in ("lang", "source", "doc")}
+    counts = pa.table({"chunk": per_doc["chunk"], "n": per_doc["count_all"], **whose}).group_by(["lang", "source", "chunk"], use_threads=False).aggregate(
+        [("n", "sum"), ("n", "count"), ("doc", "min"), ("doc", "max")])
+    counts = counts.group_by(["lang", "chunk"], use_threads=False).aggregate(
+        [("n_count", "sum"), ("doc_min", "min"), ("doc_max", "max"), ("source", "list"), ("n_sum", "list")])
+    named = pa.table([counts["lang"], words.dictionary.take(counts["chunk"].combine_chunks()), *counts.columns[2:]],
+                     ["lang", "chunk", "docs", "first", "last", "sources", "n"])
+    yield from named.to_batches(max_chunksize=50_000)
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of documents: each group's chunks with their occurrences, documents, first and last document."""
-    groups: dict[tuple, tuple] = defaultdict(lambda: (Counter(), Counter(), {}, {}))
+    """Chunk counts of the documents, a block of texts at a time."""
+    block: list[pa.RecordBatch] = []
     size = 0
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size)))
+            block.append(batch.slice(start, stop - start))
+            size += ends[stop - 1] - before
+            if stop < len(batch) or size >= BLOCK_BYTES:
+                yield from _count_block(pa.Table.from_batches(block))
+                block, size = [], 0
+            start = stop
+    if block:
+        yield from _count_block(pa.Table.from_batches(block))
 
-    def rows() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs, first, last) in groups.items():
-            parts = [pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())]
-            parts += [pa.array(map(x.__getitem__, n), pa.int64()) for x in (docs, first, last)]
-            whole = pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(n)), pa.repeat(pa.scalar(source, pa.string()), len(n)), *parts],
-                                               ["lang", "source", "chunk", "n", "docs", "first", "last"])
-            yield from (whole.slice(k, 50_000) for k in range(0, len(n), 50_000))
-        groups.clear()
 
-    for batch in batches:
-        for lang, source, text, doc in zip(*(batch.column(c) for c in ("lang", "source", "text", "doc"))):
-            text, doc = text.as_py(), doc.as_py()
-            chunks = Counter(text.split())
-            n, docs, first, last = groups[lang.as_py(), source.as_py()]
-            n.update(chunks)
-            docs.update(chunks.keys())
-            here = dict.fromkeys(chunks, doc)
-            last.update(here)
-            first.update((c, doc) for c in chunks.keys() - first.keys())
-            size += len(text)
-            if size > BLOCK_BYTES:
-                yield from rows()
-                size = 0
-    yield from rows()
-
-
-def term_uses(docs: DataFrame) -> DataFrame:
-    """``(lang, source, term, n, docs, first, last)``: what each distinct chunk passes on to each of its terms.
-
-    ``n`` counts occurrences in the group's chunk, ``docs`` its documents;
-    ``first`` and ``last`` number two of them.
-    """
-    numbered = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                           F.monotonically_increasing_id().alias("doc"))
-    counted = numbered.mapInArrow(_count_chunks, "lang string, source string, chunk binary, n bigint, docs bigint, first bigint, last bigint")
-    merged = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    chunks = merged.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("uses"))
-    terms = F.regexp_extract_all(F.translate(F.col("chunk").cast("string"), UPPER, LOWER), F.lit(TERM), F.lit(0))
-    return chunks.select(F.explode(terms).alias("term"), "uses").select("term", F.inline("uses")).select("lang", "source", "term", "n", "docs", "first", "last")
+CHUNK_COUNTS = "lang string, chunk string, docs bigint, first bigint, last bigint, sources array<string>, n array<bigint>"
 
 
-def common_terms(uses: DataFrame) -> DataFrame:
+def chunk_terms(counts: DataFrame) -> DataFrame:
+    """``(lang, chunk, terms, docs, first, last)``: every distinct chunk of a language, cut into terms once."""
+    chunks = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    return chunks.select("lang", "chunk", terms.alias("terms"), "docs", "first", "last")
+
+
+def common_terms(chunks: DataFrame) -> DataFrame:
     """``(lang, term)`` for terms in at least three documents of the language, decided exactly.
 
-    One chunk in three documents is enough, and chunks with fewer than three
-    documents between them are not. Only for the terms in between are the
-    distinct documents counted, each chunk naming its one or two.
+    A term has as many documents as its most frequent chunk, and two if the
+    first isn't the last; it has no more than all its chunks together. Only
+    where that leaves the answer open are the distinct documents counted, each
+    chunk naming its one or two.
     """
-    bounds = uses.groupBy("lang", "source", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
-    bounds = stored(bounds.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most")).where(F.col("most") >= MIN_DOCS), "term-bounds")
+    uses = chunks.select("lang", F.explode(F.array_distinct("terms")).alias("term"), "docs", "first", "last")
+    bounds = uses.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
+    bounds = stored(bounds.where((F.col("most") >= MIN_DOCS) & (F.col("first") < F.col("last"))), "term-bounds")
     open_terms = bounds.where(F.col("least") < MIN_DOCS).select("lang", "term")
     named = uses.join(open_terms, ["lang", "term"], "left_semi").select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
     counted = named.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= MIN_DOCS)
     return bounds.where(F.col("least") >= MIN_DOCS).select("lang", "term").union(counted.select("lang", "term"))
 
 
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``(lang, source, term, count)`` for the common terms of each language, from the counts of their chunks."""
+    numbered = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")], F.monotonically_increasing_id().alias("doc"))
+    counts = stored(numbered.mapInArrow(_count_chunks, CHUNK_COUNTS), "chunk-counts")
+    chunks = stored(chunk_terms(counts), "chunk-terms")
+    terms = chunks.select("lang", "chunk", F.explode("terms").alias("term")).join(common_terms(chunks), ["lang", "term"], "left_semi")
+    uses = counts.join(terms, ["lang", "chunk"]).select("lang", "term", F.inline(F.arrays_zip("sources", "n")).alias("source", "n"))
+    return uses.groupBy("lang", "source", "term").agg(F.sum("n").alias("count"))
+
+
 def _share(count: Column | str, total: Column | str, vocabulary: Column | str) -> Column:
     """The smoothed share of a term in billionths, from exact whole numbers."""
     c, n, v = (F.col(x) if isinstance(x, str) else x for x in (count, total, vocabulary))
@@ -107,15 +118,19 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
-            shares = batch.filter(pc.equal(batch.column("lang"), lang)).column("shares")
-            p = shares.flatten().to_numpy().reshape(len(shares), -1)
-            total = sums.setdefault(lang, np.zeros((p.shape[1], p.shape[1]), np.int64))
-            for a in range(p.shape[1]):
-                gap = p[:, a : a + 1] - p
-                total[a] += (gap * gap // p).sum(0)
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            shares = np.tile(rows.column("unused")[0].values.to_numpy(), (len(rows), 1))
+            used = rows.column("used")
+            place, share = (used.flatten().field(name).to_numpy() for name in ("place", "p"))
+            shares[pc.list_parent_indices(used).to_numpy(), place] = share
+            total = sums.setdefault(lang, np.zeros((shares.shape[1], shares.shape[1]), np.int64))
+            for a in range(shares.shape[1]):
+                gap = shares[:, a : a + 1] - shares
+                total[a] += (gap * gap // shares).sum(0)
     for lang, total in sums.items():
         for a, row in enumerate(total):
-            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(row)), pa.array(np.full(len(row), a, np.int32)), pa.array(np.arange(len(row), dtype=np.int32)), pa.array(row)], ["lang", "a", "b", "value"])
+            places = [pa.array(np.full(len(row), a, np.int32)), pa.array(np.arange(len(row), dtype=np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(row)), *places, pa.array(row)], ["lang", "a", "b", "value"])
 
 
 def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
@@ -130,30 +145,30 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     shares of nothing but the smoothing; an empty table has no rows. A task
     holds one number per pair of sources of a language.
     """
-    uses = stored(term_uses(docs), "term-uses")
-    counts = uses.groupBy("lang", "source", "term").agg(F.sum("n").alias("count"))
-    counts = stored(counts.join(common_terms(uses), ["lang", "term"], "left_semi"), "term-counts")
+    counts = stored(term_counts(docs), "term-counts")
 
     groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     totals = groups.join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left").fillna(0, ["total"])
     langs = totals.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.sum("total").alias("lang_total"))
-    terms = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"))
-    sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"))
+    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("vocabulary"))
     langs = stored(langs.join(sizes, "lang", "left").fillna(0, ["vocabulary"]), "lang-sources")
+    groups = langs.select("lang", "vocabulary", F.posexplode("sources").alias("place", "of")).select("lang", "vocabulary", "place", "of.*")
 
-    of = lambda s: _share(F.coalesce(F.col("counts")[s["source"]], F.lit(0)), s["total"], "vocabulary")
-    terms = stored(terms.join(langs, "lang").select("lang", "term", "counts", "sources", F.transform("sources", of).alias("shares"), _share("lang_count", "lang_total", "vocabulary").alias("q")), "term-shares")
+    # Each term with its share in the sources that use it; the others all have the share of a count of 0.
+    shares = counts.join(groups, ["lang", "source"]).select("lang", "term", "count", F.struct("source", "place", _share("count", "total", "vocabulary").alias("p")).alias("use"))
+    terms = shares.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.collect_list("use").alias("used"))
+    unused = F.transform("sources", lambda s: _share(F.lit(0), s["total"], "vocabulary")).alias("unused")
+    per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", unused)
+    terms = stored(terms.join(per_lang, "lang").select("lang", "term", "used", "unused", _share("lang_count", "lang_total", "vocabulary").alias("q")), "term-shares")
 
-    sums = terms.select("lang", "shares").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    places = langs.select("lang", F.posexplode("sources.source").alias("a", "source"), "sources")
-    pairs = places.select("lang", "source", "a", F.posexplode("sources.source").alias("b", "item")).where("a != b")
+    sums = terms.select("lang", "used", "unused").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    pairs = groups.select("lang", "source", F.col("place").alias("a")).join(groups.select("lang", F.col("source").alias("item"), F.col("place").alias("b")), "lang").where("a != b")
     pairs = pairs.join(sums, ["lang", "a", "b"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    used = terms.select("lang", "term", "q", "counts", F.inline(F.arrays_zip(F.col("sources.source").alias("source"), F.col("shares").alias("p"))))
-    used = used.where(F.col("counts")[F.col("source")].isNotNull() & (F.col("p") > F.col("q")))
+    used = terms.select("lang", "term", "q", F.inline("used")).where("p > q")
     used = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _surplus(F.col("p"), F.col("q")).alias("value"))
     order = [F.desc("value"), F.asc("item")]
-    ranked = top_n(pairs, ["lang", "source"], order, 1 << 30).unionByName(top_n(used, ["lang", "source"], order, top))
+    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))).unionByName(top_n(used, ["lang", "source"], order, top))
     return ranked.select("lang", "source", "part", "item", "value", "rank")
 
 
