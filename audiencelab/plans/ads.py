@@ -341,3 +341,10 @@ FROM ad_billing GROUP BY request_id
 """
 
 STREAM_AD_CREATIVE_REPORT_SQL = f"SELECT {_KEYS}, {_REPORT_AGG} FROM ({_FLAT_SQL}) f GROUP BY {_KEYS}"
+
+STREAM_ACCOUNT_SPEND_SQL = f"""
+SELECT accountid, date, count(*) AS records, count(*) FILTER (WHERE is_charge) AS charged,
+  CAST(CASE WHEN count(*) FILTER (WHERE is_charge) = 0 THEN 0
+       ELSE sum(TRY_CAST(cost AS DECIMAL(18,4))) FILTER (WHERE is_charge) END AS DECIMAL(18,4)) AS cost
+FROM (SELECT DISTINCT ON (request_id) * FROM ({_FLAT_SQL}) f) GROUP BY ALL
+"""

@@ -10,7 +10,8 @@ state) lives in the query's checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from audiencelab.sources import tables as T
 
+# State in RocksDB lies on disk, so it may outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 
 def table_stream(spark: SparkSession, tables: str, name: str, files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """A table read as a stream of its Parquet files.
@@ -43,6 +48,20 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside the ``with`` block keep their state in RocksDB; the session's own choice comes back after it."""
+    previous = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, STATE_STORE)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, previous)
+
+
 def changelog_writer(path: str):
     """``foreachBatch`` function writing each micro-batch's changed rows to ``path/batch=<id>``."""
 

@@ -13,6 +13,7 @@ from audiencelab.streaming import ads as SA
 from audiencelab.streaming import learning as SLR
 from audiencelab.streaming import logs as SL
 from audiencelab.streaming import sessions as SS
+from tests.oracle import assert_matches_sql
 
 
 def rows(df):
@@ -150,3 +151,12 @@ def test_running_counts_are_empty_before_anything_arrives(spark, sf001, tmp_path
 
     (tmp_path / "landing").mkdir()
     assert stream_billing_ten_minute_counts(spark, sf001, source=str(tmp_path / "landing")).collect() == []
+
+
+def test_account_spend_counts_copies_once_over_restarts(spark, sf001, staged, tmp_path):
+    stages, landing = staged("ad_billing", "p_day")
+    out = str(tmp_path / "out")
+    assert_matches_sql(run_in_two_goes(SA.stream_account_spend, spark, sf001, stages, landing, out), sf001, A.STREAM_ACCOUNT_SPEND_SQL)
+    for i, stage in enumerate(stages):  # the whole table arrives once more
+        land(stage, landing, f"again-{i}")
+    assert_matches_sql(SA.stream_account_spend(spark, sf001, out=out, source=landing), sf001, A.STREAM_ACCOUNT_SPEND_SQL)
