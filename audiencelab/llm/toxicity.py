@@ -8,9 +8,9 @@ tokens follow each other. Forward and backward passes give each token's
 probability; a document's score is calibrated from them.
 
 Learning uses at most ``max_docs`` labelled documents, drawn by a hash of their
-ids, half of them toxic. The field is fitted to the first stretch of each and to
-every other one with a marking word; equal stretches are fitted once, with their
-count as weight. Scoring reads every whole text.
+ids, half of them toxic. The field is fitted to every stretch of them; equal
+stretches are fitted once, with their count as weight. Scoring reads every whole
+text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from audiencelab.llm.common import stored
 from audiencelab.sources.tables import read_table
 
 MAX_DOCS = 12_000
-MAX_FEATURES = 4_000
 CHAIN = 32
 BLOCK_CHAINS = 8_000
 PREFIXES = range(3, 9)
@@ -73,7 +72,7 @@ class Tagger:
         last, m = len(self.steps) - 1, len(places)
         own = [np.array([1.0, np.exp(min(w, 50.0))]) for w in weights]
         ahead, behind = np.empty((m, 2)), np.empty((m, 2))
-        state, at = np.array([1.0, 1.0]), -1
+        state, at = np.array([1.0, np.exp(self.bias)]), 0  # no label comes before the first token
         for i, p in enumerate(places):
             state = state @ self.steps[min(p - at, last)] * own[i]
             ahead[i] = state = state / state.sum()
@@ -116,7 +115,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in counts)], ["feature", "clean", "toxic"])
 
 
-def marking_features(sample: DataFrame, max_features: int) -> list[str]:
+def marking_features(sample: DataFrame) -> list[str]:
     """Features that mark toxic documents, the surest first.
 
     A feature's share of toxic documents must be at least four times its share of
@@ -139,13 +138,17 @@ def marking_features(sample: DataFrame, max_features: int) -> list[str]:
     ranked = stored(counts.select("feature", ratio.alias("ratio"), more.alias("more")), "toxic-features")
     n_features, surest = ranked.agg(F.count(F.lit(1)), F.max(F.when(F.col("more"), F.col("ratio")))).first()
     least = max(2 * np.log(max(n_features, 1)) + 2, (surest or 0.0) / 20)
-    return [r["feature"] for r in ranked.where(F.col("more") & (F.col("ratio") > float(least))).orderBy(F.desc("ratio"), "feature").limit(max_features).collect()]
+    return [r["feature"] for r in ranked.where(F.col("more") & (F.col("ratio") > float(least))).orderBy(F.desc("ratio"), "feature").collect()]
 
 
 def _chains(batches: Iterator[pa.RecordBatch], marks: set[str]) -> Iterator[pa.RecordBatch]:
-    """Stretches of ``CHAIN`` tokens: the features of each token that has some, and whether the document is toxic."""
+    """Stretches of ``CHAIN`` tokens: the features of each token that has some, and whether the document is toxic.
+
+    ``n`` counts equal stretches; those without any feature are counted here.
+    """
     for batch in batches:
-        rows = []
+        rows: list[dict] = []
+        plain: Counter[tuple[int, int]] = Counter()
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
             by_chain: dict[int, list] = defaultdict(list)
             n = 0
@@ -153,9 +156,13 @@ def _chains(batches: Iterator[pa.RecordBatch], marks: set[str]) -> Iterator[pa.R
                 if found := features(word) & marks:
                     by_chain[(n - 1) // CHAIN].append(((n - 1) % CHAIN, sorted(found)))
             for k in range(-(-n // CHAIN)):
-                if k in by_chain or k == 0:
-                    rows.append({"toxic": toxic, "length": min(CHAIN, n - k * CHAIN), "at": [a for a, f in by_chain[k] for _ in f], "feature": [x for _, f in by_chain[k] for x in f]})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("toxic", pa.int32()), ("length", pa.int32()), ("at", pa.list_(pa.int32())), ("feature", pa.list_(pa.string()))]))
+                length = min(CHAIN, n - k * CHAIN)
+                if k in by_chain:
+                    rows.append({"toxic": toxic, "length": length, "at": [a for a, f in by_chain[k] for _ in f], "feature": [x for _, f in by_chain[k] for x in f], "n": 1})
+                else:
+                    plain[toxic, length] += 1
+        rows += [{"toxic": toxic, "length": length, "at": [], "feature": [], "n": n} for (toxic, length), n in plain.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("toxic", pa.int32()), ("length", pa.int32()), ("at", pa.list_(pa.int32())), ("feature", pa.list_(pa.string())), ("n", pa.int64())]))
 
 
 class _Block:
@@ -226,23 +233,21 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) ->
     Null labels are left out; an id labelled twice is toxic if any label says so.
     Without labels of both classes the tagger finds nothing and scores all alike.
     """
-    spark = docs.sparkSession
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
     drawn = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs // 2) for k in (0, 1)]
     base = labels.agg(F.avg("toxic")).first()[0] or 0.0
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic"), "toxicity-sample")
-    marks = marking_features(sample, MAX_FEATURES)
+    marks = marking_features(sample)
     if not marks:
         return Tagger({}, -5.0, np.zeros((2, 2)), (1.0, 0.0))
-    known = spark.sparkContext.broadcast(set(marks))
-    chains = sample.mapInArrow(lambda b: _chains(b, known.value), "toxic int, length int, at array<int>, feature array<string>")
-    kinds = stored(chains.groupBy("toxic", "length", "at", "feature").agg(F.count(F.lit(1)).alias("n")), "toxicity-chains")
+    known = set(marks)
+    chains = sample.mapInArrow(lambda b: _chains(b, known), "toxic int, length int, at array<int>, feature array<string>, n bigint")
+    kinds = stored(chains.groupBy("toxic", "length", "at", "feature").agg(F.sum("n").alias("n")), "toxicity-chains")
     tagger = fit_chains(kinds.orderBy(F.xxhash64("toxic", "length", "at", "feature")).collect(), marks)
-    shared = spark.sparkContext.broadcast(tagger)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.tag(t.as_py())[0] for t in batch.column("text")]
+            found = [tagger.tag(t.as_py())[0] for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("toxic")], ["evidence", "toxic"])
 
     seen = sample.mapInArrow(evidence, "evidence double, toxic int").collect()
@@ -260,13 +265,12 @@ def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
     new = ("score", "predicted", "spans")
     kept = [c for c in docs.columns if c not in new]
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.tag(t.as_py()) for t in batch.column("text")]
-            scores = [shared.value.score(e) for e, _ in found]
+            found = [tagger.tag(t.as_py()) for t in batch.column("text")]
+            scores = [tagger.score(e) for e, _ in found]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, kept), pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32()),
                  pa.array([[{"start": a, "end": b} for a, b in s] for _, s in found], spans)], [*kept, *new])
