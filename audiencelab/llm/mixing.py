@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelab.llm.common import packed, stored, uniform, unpacked
+from audiencelab.llm.common import stored, uniform, unpacked
 from audiencelab.operators.ranking import with_global_rank
 from audiencelab.sources.tables import read_table
 
@@ -52,8 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, c
 
 
 def _rate(cap: float) -> Column:
-    """Expected copies of a document; a source wanted in full has a null tilt."""
-    pull = F.col("tilt") * F.col("size") * F.col("n") / F.col("source_size")
+    """Expected copies of a document; a source wanted in full has a null tilt, one without words leaves its documents as they are."""
+    pull = F.col("tilt") * F.coalesce(F.try_divide(F.col("size") * F.col("n"), F.col("source_size")), F.lit(0.0))
     return F.coalesce(F.lit(cap) / (1 + F.exp(-pull)), F.lit(cap))
 
 
@@ -64,7 +64,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float, tolerance: flo
     zero, so Newton steps from zero approach the solution without passing it.
     """
     counts = stored(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")), "mix-histogram")
-    free = F.col("target") < F.lit(cap * (1 - tolerance)) * F.col("source_size")
+    free = (F.col("target") < F.lit(cap * (1 - tolerance)) * F.col("source_size")) | (F.col("source_size") == 0)
     state = stored(targets.withColumn("tilt", F.when(free, F.lit(0.0))), "mix-tilts")
     while True:
         there = state.select(F.col("source").alias("of"), "source_size", "n", "tilt")
@@ -74,7 +74,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float, tolerance: flo
             .groupBy("of")
             .agg(
                 F.sum(F.col("docs") * F.col("size") * share * cap).alias("got"),
-                F.sum(F.col("docs") * F.col("size") ** 2 * F.col("n") / F.col("source_size") * share * (1 - share) * cap).alias("slope"),
+                F.sum(F.try_divide(F.col("docs") * F.col("size") ** 2 * F.col("n"), F.col("source_size")) * share * (1 - share) * cap).alias("slope"),
             )
         )
         gap = F.col("target") - F.col("got")
@@ -82,7 +82,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: float, tolerance: flo
             state.join(got, F.col("source").eqNullSafe(F.col("of"))).select(
                 *targets.columns,
                 (F.col("tilt") + F.coalesce(F.try_divide(gap, F.col("slope")), F.lit(0.0))).alias("tilt"),
-                F.when(F.col("tilt").isNotNull(), F.abs(gap) / F.col("source_size")).alias("gap"),
+                F.when(F.col("tilt").isNotNull(), F.try_divide(F.abs(gap), F.col("source_size"))).alias("gap"),
             ),
             "mix-tilts",
         )
@@ -106,8 +106,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     source can miss its target by up to half its longest document, since copies
     are whole.
     """
-    sized = packed(docs.withColumn("_size", word_count(F.col("text")) if size is None else size.cast("long"))).select(
-        "row", F.col("row.source").alias("source"), F.col("row._size").alias("size"), uniform("row", seed=seed).alias("draw"))
+    counted = docs.select(F.expr("struct(*)").alias("row"), (word_count(F.col("text")) if size is None else size.cast("long")).alias("size"))
+    sized = counted.select("row", F.col("row.source").alias("source"), "size", uniform("row", seed=seed).alias("draw"))
     sizes = stored(sized.select("source", "size", "draw"), "mix-sizes")
     tilts = solve_tilts(sizes, source_targets(sizes, weights, share, float(cap)), float(cap))
 
@@ -123,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     phases = stored(sums.select("of", "source_size", "n", "target", "tilt", nearest["shift"].alias("phase")), "mix-phases")
     mixed = sized.join(phases, same).withColumn("copies", copies(F.col("phase")).cast("int"))
     mixed = mixed.withColumn("taken", F.col("size") * F.col("copies"))
-    return unpacked(mixed, "size", "source_size", "target", "copies", "taken").drop("_size")
+    return unpacked(mixed, "size", "source_size", "target", "copies", "taken")
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
