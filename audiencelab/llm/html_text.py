@@ -10,6 +10,7 @@ Menus, headers, notices, adverts, forms and reader comments are left out before.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -54,7 +55,8 @@ class Page:
     def __init__(self, html: str):
         self.parent, self.tag = [-1], ["html"]
         self.texts: list[tuple[int, str, float]] = []  # element, text, share of it in links
-        stack, skipped, in_link = [0], [], 0
+        stack, skipped, depth, in_link = [0], "", 0, 0
+        open_tags: Counter[str] = Counter()
         words: list[str] = []
         linked = 0
 
@@ -66,6 +68,11 @@ class Page:
             words.clear()
             linked = 0
 
+        def close_last() -> str:
+            tag = self.tag[stack.pop()]
+            open_tags[tag] -= 1
+            return tag
+
         for m in _TOKEN.finditer(html):
             if text := m[5]:
                 if not skipped:
@@ -76,8 +83,9 @@ class Page:
                 continue
             tag, closing = tag.lower(), m[2] == "/"
             if skipped:  # only the same kind of element can end the part that is left out
-                if tag == skipped[0] and tag not in VOID:
-                    skipped = skipped[:-1] if closing else [*skipped, tag]
+                if tag == skipped and tag not in VOID:
+                    depth += -1 if closing else 1
+                    skipped = skipped if depth else ""
                 continue
             if tag == "a":
                 in_link = 0 if closing else 1
@@ -87,21 +95,23 @@ class Page:
                 if tag in BLOCKS or tag in SKIPPED:
                     close_text()
                 if not m[4].endswith("/") or tag not in ("svg", "math"):
-                    skipped = [tag]
+                    skipped, depth = tag, 1
             elif tag in BLOCKS:
                 close_text()
                 if closing:
-                    if tag in (open_ := [self.tag[i] for i in stack[1:]]):
-                        del stack[len(open_) - open_[::-1].index(tag) :]
+                    while open_tags[tag]:
+                        if close_last() == tag:
+                            break
                     continue
                 if self.tag[stack[-1]] == "p":  # a block ends an open paragraph
-                    stack.pop()
+                    close_last()
                 while len(stack) > 1 and self.tag[stack[-1]] in ENDED_BY.get(tag, ()) and self.tag[stack[-1]] not in LISTS:
-                    stack.pop()
+                    close_last()
                 if tag not in VOID:
                     self.parent.append(stack[-1])
                     self.tag.append(tag)
                     stack.append(len(self.tag) - 1)
+                    open_tags[tag] += 1
         close_text()
 
     def main_text(self) -> str:
@@ -114,10 +124,11 @@ class Page:
                 points[at] += gain / level
                 at, level = self.parent[at], level * 2
         for element, text, share in self.texts:
-            while element >= 0:
-                size[element] += len(text)
-                links[element] += len(text) * share
-                element = self.parent[element]
+            size[element] += len(text)
+            links[element] += len(text) * share
+        for element in range(n - 1, 0, -1):  # elements come after the ones around them
+            size[self.parent[element]] += size[element]
+            links[self.parent[element]] += links[element]
         score = [p * (1 - b / a) if a else 0.0 for p, a, b in zip(points, size, links)]
         if not self.texts:
             return ""
