@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,27 +20,37 @@ from audiencelab.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that the pattern above treats alike, in runs so long that matching them would exhaust the stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
+
 class Vocabulary:
-    """Byte-pair ranks that travel to the executors; each process builds its encoder once."""
+    """Byte-pair ranks that travel to the executors; each task builds its encoder once."""
 
     def __init__(self, path: str, pattern: str = PATTERN):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.pattern, self._encoding = pattern, None
+        self.pattern, self._encoders = pattern, None
 
     def count(self, text: str | None) -> int:
-        if self._encoding is None:
-            self._encoding = tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
-        return len(self._encoding.encode_ordinary(text)) if text else 0
+        if self._encoders is None:
+            self._encoders = [tiktoken.Encoding("corpus", pat_str=p, mergeable_ranks=self.ranks, special_tokens={}) for p in (self.pattern, r"\s+")]
+        words, spaces = self._encoders
+        text, n, start = text or "", 0, 0
+        for run in LONG_SPACE.finditer(text):
+            # Its last character goes with the word that follows; all before it are one piece.
+            end = run.end() - (run.end() < len(text))
+            n += len(words.encode_ordinary(text[start : run.start()])) + len(spaces.encode_ordinary(text[run.start() : end]))
+            start = end
+        return n + len(words.encode_ordinary(text[start:]))
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(n_tokens, n_docs)``: how many texts have each encoded length; null and empty texts have 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([shared.value.count(t.as_py()) for t in batch.column(0)], pa.int64())], ["n_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([vocabulary.count(t.as_py()) for t in batch.column(0)], pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(run, "n_tokens bigint").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
 
