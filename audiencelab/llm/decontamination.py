@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,23 +128,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
         F.array().cast("array<struct<item_id:bigint,item_start:int,start:int,n_words:int>>").alias("matches"))
     schema, spark = found.schema, docs.sparkSession
 
-    def search(found: DataFrame, block: list) -> tuple[DataFrame, Broadcast]:
-        suffixes = spark.sparkContext.broadcast(BenchmarkSuffixes(block, window))
-        return found.mapInArrow(lambda batches: _search(batches, suffixes.value), schema), suffixes
+    def search(found: DataFrame, block: list) -> DataFrame:
+        suffixes = BenchmarkSuffixes(block, window)
+        return found.mapInArrow(lambda batches: _search(batches, suffixes), schema)
 
     block, n, path = [], 0, None
     for item in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         block.append((item[0], words_of(item[1])))
         n += len(block[-1][1])
         if n >= block_words:
-            searched, suffixes = search(found, block)
             earlier, path = path, run_folder(spark, "searched-documents")
-            searched.write.parquet(path)
-            suffixes.destroy()
+            search(found, block).write.parquet(path)
             if earlier:
                 delete_stored(spark, earlier)
             found, block, n = spark.read.schema(schema).parquet(path), [], 0
-    return search(found, block)[0]
+    return search(found, block)
 
 
 def is_contaminated() -> Column:
