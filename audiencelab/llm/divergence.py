@@ -155,7 +155,7 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     groups = langs.select("lang", "vocabulary", F.posexplode("sources").alias("place", "of")).select("lang", "vocabulary", "place", "of.*")
 
     # Each term with its share in the sources that use it; the others all have the share of a count of 0.
-    shares = counts.join(groups, ["lang", "source"]).select("lang", "term", "count", F.struct("source", "place", _share("count", "total", "vocabulary").alias("p")).alias("use"))
+    shares = counts.join(groups, ["lang", "source"]).select("lang", "term", "count", F.struct("place", _share("count", "total", "vocabulary").alias("p")).alias("use"))
     terms = shares.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.collect_list("use").alias("used"))
     unused = F.transform("sources", lambda s: _share(F.lit(0), s["total"], "vocabulary")).alias("unused")
     per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", unused)
@@ -165,7 +165,7 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     pairs = groups.select("lang", "source", F.col("place").alias("a")).join(groups.select("lang", F.col("source").alias("item"), F.col("place").alias("b")), "lang").where("a != b")
     pairs = pairs.join(sums, ["lang", "a", "b"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    used = terms.select("lang", "term", "q", F.inline("used")).where("p > q")
+    used = terms.select("lang", "term", "q", F.inline("used")).where("p > q").join(groups.select("lang", "place", "source"), ["lang", "place"])
     used = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _surplus(F.col("p"), F.col("q")).alias("value"))
     order = [F.desc("value"), F.asc("item")]
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))).unionByName(top_n(used, ["lang", "source"], order, top))
