@@ -24,7 +24,7 @@ from audiencelab.sources.tables import read_table
 
 MIN_DOCS = 3
 SCALE = 1_000_000_000
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII letters and everything beyond ASCII; 0x00-0x40, 0x5B-0x60 and 0x7B-0x7F separate terms.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -61,6 +61,7 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if stop < len(batch) or size >= BLOCK_BYTES:
                 yield from _count_block(pa.Table.from_batches(block))
                 block, size = [], 0
+                pa.default_memory_pool().release_unused()
             start = stop
     if block:
         yield from _count_block(pa.Table.from_batches(block))
