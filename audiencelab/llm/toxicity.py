@@ -203,8 +203,13 @@ class _Block:
 
 
 def fit_chains(chains: list, marks: list[str], steps: int = 150, penalty: float = 1e-3) -> Tagger:
-    """Fit the field to labelled chains, each counted ``n`` times, by gradient steps on the penalised likelihood."""
+    """Fit the field to labelled chains, each counted ``n`` times, by gradient steps on the penalised likelihood.
+
+    The penalty is one per chain with features, so that plain chains, however
+    many, don't weaken what the others say about their features.
+    """
     number, total = {f: i for i, f in enumerate(marks)}, sum(c["n"] for c in chains)
+    penalty *= sum(c["n"] for c in chains if c["feature"]) / total
     blocks = [_Block(chains[at : at + BLOCK_CHAINS], number) for at in range(0, len(chains), BLOCK_CHAINS)]
     weights, first, second = np.zeros(len(marks) + 5), 0.0, 0.0
     weights[len(marks)] = -2.0
