@@ -235,3 +235,19 @@ def test_refreshed_profiles_hold_posteriors_and_untouched_interests(spark, data_
         got.setdefault(tuple(r[:3]), []).append(tuple(r[3:]))
     assert got.keys() == want.keys()
     assert all(sorted(got[k], key=repr) == sorted(want[k], key=repr) for k in want)
+
+
+def test_daily_regression_takes_days_in_order_of_time(spark, sf001, tmp_path):
+    """One user's events with made-up times: in milliseconds, before 1970 and beyond all dates."""
+    tables = tmp_path / "tables"
+    times = [1_772_500_000, 1_772_600_000_000, -5_000_000, 1_772_700_000, 9 * 10**17, -(10**17), 253_402_300_800]
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    rows = [(k, "u", t, k % 2, 1.0, 0.1, -0.2, "0.5", ["ct:a", "ct:b"][: 1 + k % 2]) for k, t in enumerate(times)]
+    spark.createDataFrame(rows, events.schema).write.parquet(str(tables / "training_events.parquet"))
+    spark.read.parquet(f"{sf001}/interest_priors.parquet").limit(0).write.parquet(str(tables / "interest_priors.parquet"))
+    once = {r.interest: r for r in LR.user_online_logreg(spark, str(tables)).collect()}
+    daily = {r.interest: r for r in LR.user_online_logreg_daily(spark, str(tables)).collect()}
+    assert daily.keys() == once.keys() == {"ct:a", "ct:b"}
+    assert all(abs(daily[i].mean - once[i].mean) < 1e-9 and daily[i].obs == once[i].obs for i in once)
+    assert LR.user_interest_drift(spark, str(tables)).count() == 2
+    assert LR.click_model_backtest(spark, str(tables)).count() == len(times)
