@@ -1,10 +1,10 @@
 """How the wording of each source differs from the other sources of its language.
 
 Texts are factored into chunks, the stretches between white space. Chunks are
-counted document by document, each distinct chunk is cut into terms once, and
-its terms take over its counts. Two counts per chunk also tell exactly which
-terms enough documents hold: a chunk in fewer than three documents stands in no
-other than its first and its last one.
+counted document by document; each distinct chunk is cut into terms once, in the
+task where all its counts meet, and its terms take them over. The counts also tell
+which terms enough documents hold: a chunk in fewer than three documents of a source
+stands in no other than its first and its last one.
 """
 
 from __future__ import annotations
@@ -31,19 +31,21 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _count_block(docs: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The chunks of each language in a block of documents with their numbers per source, counted in every document first."""
+    """The chunks of each source in a block of documents, counted in every document first."""
     docs = docs.combine_chunks()
     chunks = pc.ascii_split_whitespace(docs["text"]).combine_chunks()
     words = chunks.flatten().dictionary_encode()
     per_doc = pa.table({"chunk": words.indices, "row": pc.list_parent_indices(chunks)}).group_by(["chunk", "row"], use_threads=False).aggregate([([], "count_all")])
-    whose = {name: docs[name].take(per_doc["row"]) for name in ("lang", "source", "doc")}
-    counts = pa.table({"chunk": per_doc["chunk"], "n": per_doc["count_all"], **whose}).group_by(["lang", "source", "chunk"], use_threads=False).aggregate(
-        [("n", "sum"), ("n", "count"), ("doc", "min"), ("doc", "max")])
-    counts = counts.group_by(["lang", "chunk"], use_threads=False).aggregate(
-        [("n_count", "sum"), ("doc_min", "min"), ("doc_max", "max"), ("source", "list"), ("n_sum", "list")])
-    named = pa.table([counts["lang"], words.dictionary.take(counts["chunk"].combine_chunks()), *counts.columns[2:]],
-                     ["lang", "chunk", "docs", "first", "last", "sources", "n"])
-    yield from named.to_batches(max_chunksize=50_000)
+    lang, source = (docs[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
+    owner = pa.array(lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy())
+    counts = per_doc.append_column("owner", owner.take(per_doc["row"])).group_by(["owner", "chunk"], use_threads=False).aggregate(
+        [("count_all", "sum"), ("row", "count"), ("row", "min"), ("row", "max")])
+    for part in counts.to_batches(max_chunksize=50_000):
+        owner = part["owner"].to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [words.dictionary.take(part["chunk"]), lang.dictionary.take(pa.array(owner // len(source.dictionary))), source.dictionary.take(pa.array(owner % len(source.dictionary))),
+             part["count_all_sum"], part["row_count"], *(docs["doc"].combine_chunks().take(part[row]) for row in ("row_min", "row_max"))],
+            ["chunk", "lang", "source", "n", "docs", "first", "last"])
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,41 +69,40 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _count_block(pa.Table.from_batches(block))
 
 
-CHUNK_COUNTS = "lang string, chunk string, docs bigint, first bigint, last bigint, sources array<string>, n array<bigint>"
+CHUNK_COUNTS = "chunk string, lang string, source string, n bigint, docs bigint, first bigint, last bigint"
 
 
-def chunk_terms(counts: DataFrame) -> DataFrame:
-    """``(lang, chunk, terms, docs, first, last)``: every distinct chunk of a language, cut into terms once."""
-    chunks = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+def chunk_terms(docs: DataFrame) -> DataFrame:
+    """``(terms, uses)``: every distinct chunk cut into terms once, with its counts in each source of each language."""
+    numbered = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")], F.monotonically_increasing_id().alias("doc"))
+    # Dealt by chunk alone, the rows need no second shuffle to be gathered by chunk.
+    counts = numbered.mapInArrow(_count_chunks, CHUNK_COUNTS).repartition("chunk").groupBy("chunk", "lang", "source").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    chunks = counts.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("uses"))
     terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    return chunks.select("lang", "chunk", terms.alias("terms"), "docs", "first", "last")
+    return chunks.select(terms.alias("terms"), "uses").where(F.size("terms") > 0)
 
 
-def common_terms(chunks: DataFrame) -> DataFrame:
-    """``(lang, term)`` for terms in at least three documents of the language, decided exactly.
+def common_terms(docs: DataFrame) -> DataFrame:
+    """``(lang, term, count, uses)`` for terms in at least three documents of the language, with their counts per source.
 
-    A term has as many documents as its most frequent chunk, and two if the
-    first isn't the last; it has no more than all its chunks together. Only
-    where that leaves the answer open are the distinct documents counted, each
-    chunk naming its one or two.
+    In one source a term has at least as many documents as its most frequent
+    chunk, and no more than all its chunks together; sources share no documents.
+    Only where that leaves the answer open are the distinct documents counted,
+    each chunk naming its one or two.
     """
-    uses = chunks.select("lang", F.explode(F.array_distinct("terms")).alias("term"), "docs", "first", "last")
-    bounds = uses.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
-    bounds = stored(bounds.where((F.col("most") >= MIN_DOCS) & (F.col("first") < F.col("last"))), "term-bounds")
-    open_terms = bounds.where(F.col("least") < MIN_DOCS).select("lang", "term")
-    named = uses.join(open_terms, ["lang", "term"], "left_semi").select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
+    chunks = stored(chunk_terms(docs), "chunk-terms")
+    uses = chunks.select(F.explode("terms").alias("term"), "uses").select("term", F.inline("uses"))
+    per_source = uses.groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("count"), F.max("docs").alias("least"), F.sum("docs").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
+    terms = per_source.groupBy("lang", "term").agg(
+        F.sum("count").alias("count"), F.collect_list(F.struct("source", "count")).alias("uses"),
+        F.sum("least").alias("least"), F.sum("most").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
+    terms = stored(terms.where((F.col("most") >= MIN_DOCS) & (F.col("first") < F.col("last"))).drop("most", "first", "last"), "term-bounds")
+    unclear = terms.where(F.col("least") < MIN_DOCS).select("lang", "term")
+    named = uses.join(unclear, ["lang", "term"], "left_semi").select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
     counted = named.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= MIN_DOCS)
-    return bounds.where(F.col("least") >= MIN_DOCS).select("lang", "term").union(counted.select("lang", "term"))
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, source, term, count)`` for the common terms of each language, from the counts of their chunks."""
-    numbered = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")], F.monotonically_increasing_id().alias("doc"))
-    counts = stored(numbered.mapInArrow(_count_chunks, CHUNK_COUNTS), "chunk-counts")
-    chunks = stored(chunk_terms(counts), "chunk-terms")
-    terms = chunks.select("lang", "chunk", F.explode("terms").alias("term")).join(common_terms(chunks), ["lang", "term"], "left_semi")
-    uses = counts.join(terms, ["lang", "chunk"]).select("lang", "term", F.inline(F.arrays_zip("sources", "n")).alias("source", "n"))
-    return uses.groupBy("lang", "source", "term").agg(F.sum("n").alias("count"))
+    return terms.where(F.col("least") >= MIN_DOCS).union(terms.join(counted, ["lang", "term"], "left_semi")).drop("least")
 
 
 def _share(count: Column | str, total: Column | str, vocabulary: Column | str) -> Column:
@@ -146,21 +147,24 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     shares of nothing but the smoothing; an empty table has no rows. A task
     holds one number per pair of sources of a language.
     """
-    counts = stored(term_counts(docs), "term-counts")
+    terms = stored(common_terms(docs), "term-counts")
 
     groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    totals = groups.join(counts.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left").fillna(0, ["total"])
+    counts = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    totals = groups.join(counts, ["lang", "source"], "left").fillna(0, ["total"])
     langs = totals.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.sum("total").alias("lang_total"))
-    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("vocabulary"))
+    sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"))
     langs = stored(langs.join(sizes, "lang", "left").fillna(0, ["vocabulary"]), "lang-sources")
     groups = langs.select("lang", "vocabulary", F.posexplode("sources").alias("place", "of")).select("lang", "vocabulary", "place", "of.*")
 
     # Each term with its share in the sources that use it; the others all have the share of a count of 0.
-    shares = counts.join(groups, ["lang", "source"]).select("lang", "term", "count", F.struct("place", _share("count", "total", "vocabulary").alias("p")).alias("use"))
-    terms = shares.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.collect_list("use").alias("used"))
+    def used(use: Column) -> Column:
+        place = F.array_position("names", use["source"]).cast("int")
+        return F.struct((place - 1).alias("place"), _share(use["count"], F.element_at("totals", place), "vocabulary").alias("p"))
+
     unused = F.transform("sources", lambda s: _share(F.lit(0), s["total"], "vocabulary")).alias("unused")
-    per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", unused)
-    terms = stored(terms.join(per_lang, "lang").select("lang", "term", "used", "unused", _share("lang_count", "lang_total", "vocabulary").alias("q")), "term-shares")
+    per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", F.col("sources.source").alias("names"), F.col("sources.total").alias("totals"), unused)
+    terms = terms.join(per_lang, "lang").select("lang", "term", F.transform("uses", used).alias("used"), "unused", _share("count", "lang_total", "vocabulary").alias("q"))
 
     sums = terms.select("lang", "used", "unused").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     pairs = groups.select("lang", "source", F.col("place").alias("a")).join(groups.select("lang", F.col("source").alias("item"), F.col("place").alias("b")), "lang").where("a != b")
