@@ -106,9 +106,10 @@ def common_terms(docs: DataFrame) -> DataFrame:
 
 
 def _share(count: Column | str, total: Column | str, vocabulary: Column | str) -> Column:
-    """The smoothed share of a term in billionths, from exact whole numbers."""
+    """The smoothed share of a term in billionths, exact for up to 90 trillion terms: a long division in two steps."""
     c, n, v = (F.col(x) if isinstance(x, str) else x for x in (count, total, vocabulary))
-    return 1 + F.call_function("div", (c + 1).cast("decimal(28,0)") * F.lit(SCALE).cast("decimal(10,0)"), (n + v).cast("decimal(28,0)"))
+    part, whole = (c + 1) * 10_000, n + v
+    return 1 + F.call_function("div", part, whole) * (SCALE // 10_000) + F.call_function("div", part % whole * (SCALE // 10_000), whole)
 
 
 def _surplus(p: Column, q: Column) -> Column:
@@ -158,13 +159,13 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     groups = langs.select("lang", "vocabulary", F.posexplode("sources").alias("place", "of")).select("lang", "vocabulary", "place", "of.*")
 
     # Each term with its share in the sources that use it; the others all have the share of a count of 0.
-    def used(use: Column) -> Column:
-        place = F.array_position("names", use["source"]).cast("int")
-        return F.struct((place - 1).alias("place"), _share(use["count"], F.element_at("totals", place), "vocabulary").alias("p"))
+    # A source is looked up once for each use, before the share reads its place several times.
+    placed = F.transform("uses", lambda u: F.struct(F.array_position("names", u["source"]).cast("int").alias("place"), u["count"].alias("count")))
+    used = F.transform(placed, lambda u: F.struct((u["place"] - 1).alias("place"), _share(u["count"], F.element_at("totals", u["place"]), "vocabulary").alias("p")))
 
     unused = F.transform("sources", lambda s: _share(F.lit(0), s["total"], "vocabulary")).alias("unused")
     per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", F.col("sources.source").alias("names"), F.col("sources.total").alias("totals"), unused)
-    terms = terms.join(per_lang, "lang").select("lang", "term", F.transform("uses", used).alias("used"), "unused", _share("count", "lang_total", "vocabulary").alias("q"))
+    terms = terms.join(per_lang, "lang").select("lang", "term", used.alias("used"), "unused", _share("count", "lang_total", "vocabulary").alias("q"))
 
     sums = terms.select("lang", "used", "unused").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     pairs = groups.select("lang", "source", F.col("place").alias("a")).join(groups.select("lang", F.col("source").alias("item"), F.col("place").alias("b")), "lang").where("a != b")
