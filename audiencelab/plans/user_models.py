@@ -114,14 +114,27 @@ def logistic_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.n
     return found[-1], found[:-1]
 
 
+def squared_sums(examples: DataFrame, size: int) -> np.ndarray:
+    """The sum of squared values at each place; the last place is the intercept's, whose value is always 1."""
+    held = examples.select(F.inline(F.arrays_zip("indices", "values"))).groupBy("indices").agg(F.sum(F.col("values") * F.col("values")).alias("sum")).toArrow()
+    sums = np.zeros(size + 1)
+    sums[held["indices"].to_numpy()] = held["sum"].to_numpy()
+    sums[size] = examples.count()
+    return sums
+
+
 def fit_logistic(examples: DataFrame, size: int, tolerance: float = 1e-6, memory: int = 20) -> np.ndarray:
     """Weights (and a free intercept) with the least log loss plus half the squared weights, by L-BFGS.
 
-    Each step is one pass over the examples. The penalty bends the objective by
+    Each step is one pass over the examples. Steps are scaled by how sharply the
+    objective bends along each weight at the start: a common interest bends it
+    more the more users there are, a rare one hardly does, and without the scale
+    the number of passes would grow with the users. The penalty bends the objective by
     at least 1 along every weight, so the weights are as near to the solution as
     the gradient is to 0.
     """
     penalty = np.append(np.ones(size), 0.0)
+    bend = squared_sums(examples, size) / 4 + penalty
 
     def objective(w: np.ndarray) -> tuple[float, np.ndarray]:
         loss, slope = logistic_loss(examples, w)
@@ -135,7 +148,7 @@ def fit_logistic(examples: DataFrame, size: int, tolerance: float = 1e-6, memory
         for s, g in reversed(past):
             shares.append((s @ step) / (s @ g))
             step = step - shares[-1] * g
-        step = step * ((past[-1][0] @ past[-1][1]) / (past[-1][1] @ past[-1][1]) if past else 1 / np.linalg.norm(slope))
+        step = step / bend * ((past[-1][0] @ past[-1][1]) / (past[-1][1] @ (past[-1][1] / bend)) if past else 1.0)
         for (s, g), share in zip(past, reversed(shares)):
             step = step + (share - (g @ step) / (s @ g)) * s
         length = 1.0

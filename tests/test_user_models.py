@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from audiencelab.plans import segments
+from audiencelab.plans import segments, user_models
 from audiencelab.plans.user_models import cluster_users, infer_gender, interest_vectors, known_genders, user_gender_inference, user_interest_clusters
 from audiencelab.sources import tables as T
 
@@ -102,6 +102,25 @@ def test_gender_equals_a_direct_solve(spark, odd):
     assert max(abs(got[u] - want[u]) for u in want) < 1e-5
 
 
+def test_passes_do_not_grow_with_the_users(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    weights, passes = draw.normal(size=300), []
+    loss = user_models.logistic_loss
+    monkeypatch.setattr(user_models, "logistic_loss", lambda *args: passes.append(1) or loss(*args))
+    rows = []
+    for _ in range(20_000):  # interest 0 is held by nearly everybody, the last ones by a few users
+        held = np.unique((300 * draw.random(6) ** 4).astype(int))
+        x = draw.normal(0.6, 0.8, len(held))
+        rows.append((held.tolist(), x.tolist(), 1.0 if draw.random() < 1 / (1 + np.exp(-x @ weights[held])) else -1.0))
+    examples = spark.createDataFrame(rows, "indices array<int>, values array<double>, y double").coalesce(2).cache()
+    w = user_models.fit_logistic(examples, 300)
+    assert len(passes) <= 40
+    x, y = np.zeros((len(rows), 300)), np.array([r[2] for r in rows])
+    for i, (held, values, _) in enumerate(rows):
+        x[i, held] = values
+    assert np.abs(w - solve(x, (y + 1) / 2)).max() < 1e-5
+
+
 def test_one_gender_or_none(spark):
     vectors = interest_vectors(profiles(spark, [(u, [("x", random.random())]) for u in "abc"]), ["cs_ct"])
     dims = lambda rows: known_genders(spark.createDataFrame(rows, "user_id string, gender string"))
