@@ -12,6 +12,7 @@ from audiencelab.plans import sessions as PS
 from audiencelab.streaming import ads as SA
 from audiencelab.streaming import learning as SLR
 from audiencelab.streaming import logs as SL
+from audiencelab.streaming import runner
 from audiencelab.streaming import sessions as SS
 from tests.oracle import assert_matches_sql
 
@@ -89,6 +90,22 @@ def test_session_stream_with_out_of_order_batches(spark, sf001, staged, tmp_path
     assert rows(got) == rows(PS.user_session_summary(spark, sf001))
 
 
+def test_states_are_far_fewer_than_users(spark):
+    users = spark.range(50_000).select(F.col("id").cast("string").alias("userid"))
+    assert runner.by_user_group(users).count().count() <= 16_384
+
+
+def test_users_who_share_a_state_keep_their_own_interests(spark, sf001, staged, tmp_path, monkeypatch):
+    # Each user's events arrive together, so the order of the batches doesn't matter.
+    stages, landing = staged("training_events", "userid")
+    results = []
+    for groups in (3, 16_384):
+        monkeypatch.setattr(runner, "USER_GROUPS", groups)
+        got = run_in_two_goes(SLR.stream_user_online_logreg, spark, sf001, stages, f"{landing}-{groups}", str(tmp_path / f"out-{groups}"))
+        results.append(rows(got.select("userid", "interest", F.round("mean", 9), F.round("var", 9), "obs", "pos")))
+    assert results[0] and results[0] == results[1]
+
+
 def test_logreg_stream_in_one_batch_equals_batch_job(spark, sf001, tmp_path):
     got = {(r.userid, r.interest): r for r in SLR.stream_user_online_logreg(spark, sf001, out=str(tmp_path / "o")).collect()}
     events = spark.read.parquet(f"{sf001}/training_events.parquet")
