@@ -95,6 +95,13 @@ def test_states_are_far_fewer_than_users(spark):
     assert runner.by_user_group(users).count().count() <= 16_384
 
 
+def test_users_who_share_a_state_keep_their_own_sessions(spark, sf001, staged, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "USER_GROUPS", 3)
+    stages, landing = staged("training_events", "event_id")
+    got = run_in_two_goes(SS.stream_user_sessions, spark, sf001, stages, landing, str(tmp_path / "out"))
+    assert rows(got) == rows(PS.user_session_summary(spark, sf001))
+
+
 def test_users_who_share_a_state_keep_their_own_interests(spark, sf001, staged, tmp_path, monkeypatch):
     # Each user's events arrive together, so the order of the batches doesn't matter.
     stages, landing = staged("training_events", "userid")
