@@ -1,15 +1,14 @@
 """How the wording of each source differs from the other sources of its language.
 
-Texts are factored into chunks, the stretches between white space. Chunks are
-counted document by document; each distinct chunk is cut into terms once, in the
-task where all its counts meet, and its terms take them over. The counts also tell
-which terms enough documents hold: a chunk in fewer than three documents of a source
-stands in no other than its first and its last one.
+Terms are counted block by block, each block holding whole documents. So the numbers
+of documents that hold a term in each block add up, and only counts are shuffled:
+one row for each term of each source in a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,32 +23,51 @@ from audiencelab.sources.tables import read_table
 
 MIN_DOCS = 3
 SCALE = 1_000_000_000
-BLOCK_BYTES = 12 << 20
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: ASCII letters and everything beyond ASCII; 0x00-0x40, 0x5B-0x60 and 0x7B-0x7F separate terms.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BLOCK_BYTES = 16 << 20
+#: Each byte of a text as part of a term: ASCII letters in lower case, and all that is beyond ASCII; any other ends a term.
+TERM_BYTES = bytes(b if b > 0x7F or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+
+
+def _terms(texts: pa.Array) -> pa.Array:
+    """The terms of each text, in order."""
+    _, offsets, data = texts.buffers()
+    if data is None:
+        return pc.ascii_split_whitespace(texts)
+    lowered = pa.py_buffer(data.to_pybytes().translate(TERM_BYTES))
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, lowered], offset=texts.offset))
 
 
 def _count_block(docs: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The chunks of each source in a block of documents, counted in every document first."""
+    """How often each source of each language has each term in a block of documents, and in how many of them."""
     docs = docs.combine_chunks()
-    chunks = pc.ascii_split_whitespace(docs["text"]).combine_chunks()
-    words = chunks.flatten().dictionary_encode()
-    per_doc = pa.table({"chunk": words.indices, "row": pc.list_parent_indices(chunks)}).group_by(["chunk", "row"], use_threads=False).aggregate([([], "count_all")])
-    lang, source = (docs[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
-    owner = pa.array(lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy())
-    counts = per_doc.append_column("owner", owner.take(per_doc["row"])).group_by(["owner", "chunk"], use_threads=False).aggregate(
-        [("count_all", "sum"), ("row", "count"), ("row", "min"), ("row", "max")])
-    for part in counts.to_batches(max_chunksize=50_000):
-        owner = part["owner"].to_numpy()
+    terms = _terms(docs["text"].chunk(0))
+    words = terms.flatten().dictionary_encode()
+    if not len(words):
+        return
+    lang = docs["lang"].chunk(0).dictionary_encode()
+    places = int(pc.max(docs["place"]).as_py()) + 1
+    owner = lang.indices.to_numpy().astype(np.int64) * places + docs["place"].to_numpy()
+    # Sorted by source, term and document, equal uses stand together.
+    row = pc.list_parent_indices(terms).to_numpy()
+    uses = (owner[row] * len(words.dictionary) + words.indices.to_numpy()) * len(docs) + row
+    uses.sort()
+    new_doc = np.diff(uses, prepend=-1) != 0
+    uses //= len(docs)
+    start = np.flatnonzero(np.diff(uses, prepend=-1))
+    owner, term = np.divmod(uses[start], len(words.dictionary))
+    n, in_docs = np.diff(start, append=len(uses)), np.add.reduceat(new_doc, start, dtype=np.int64)
+    # A text that begins or ends between terms has an empty one there.
+    named = term != pc.index(words.dictionary, "").as_py()
+    owner, term, n, in_docs = (x[named] for x in (owner, term, n, in_docs))
+    for at in range(0, len(term), 50_000):
+        part = slice(at, at + 50_000)
         yield pa.RecordBatch.from_arrays(
-            [words.dictionary.take(part["chunk"]), lang.dictionary.take(pa.array(owner // len(source.dictionary))), source.dictionary.take(pa.array(owner % len(source.dictionary))),
-             part["count_all_sum"], part["row_count"], *(docs["doc"].combine_chunks().take(part[row]) for row in ("row_min", "row_max"))],
-            ["chunk", "lang", "source", "n", "docs", "first", "last"])
+            [lang.dictionary.take(pa.array(owner[part] // places)), words.dictionary.take(pa.array(term[part])), pa.array((owner[part] % places).astype(np.int32)),
+             pa.array(n[part]), pa.array(in_docs[part])], ["lang", "term", "place", "n", "docs"])
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunk counts of the documents, a block of texts at a time."""
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of the documents, a block of texts at a time."""
     block: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -69,51 +87,30 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _count_block(pa.Table.from_batches(block))
 
 
-CHUNK_COUNTS = "chunk string, lang string, source string, n bigint, docs bigint, first bigint, last bigint"
-
-
-def chunk_terms(docs: DataFrame) -> DataFrame:
-    """``(terms, uses)``: every distinct chunk cut into terms once, with its counts in each source of each language."""
-    numbered = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")], F.monotonically_increasing_id().alias("doc"))
-    # Dealt by chunk alone, the rows need no second shuffle to be gathered by chunk.
-    counts = numbered.mapInArrow(_count_chunks, CHUNK_COUNTS).repartition("chunk").groupBy("chunk", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    chunks = counts.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("uses"))
-    terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    return chunks.select(terms.alias("terms"), "uses").where(F.size("terms") > 0)
-
-
 def common_terms(docs: DataFrame) -> DataFrame:
     """``(lang, term, count, uses)`` for terms in at least three documents of the language, with their counts per source.
 
-    In one source a term has at least as many documents as its most frequent
-    chunk, and no more than all its chunks together; sources share no documents.
-    Only where that leaves the answer open are the distinct documents counted,
-    each chunk naming its one or two.
+    ``docs`` has ``text``, ``lang`` and its source's ``place`` among those of the language, none of them null.
     """
-    chunks = stored(chunk_terms(docs), "chunk-terms")
-    uses = chunks.select(F.explode("terms").alias("term"), "uses").select("term", F.inline("uses"))
-    per_source = uses.groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("count"), F.max("docs").alias("least"), F.sum("docs").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
+    counts = docs.select("text", "lang", "place").mapInArrow(_count_terms, "lang string, term string, place int, n bigint, docs bigint")
+    # Dealt by term, the rows need no second shuffle to bring a term's sources together.
+    per_source = counts.repartition("lang", "term").groupBy("lang", "term", "place").agg(F.sum("n").alias("count"), F.sum("docs").alias("docs"))
     terms = per_source.groupBy("lang", "term").agg(
-        F.sum("count").alias("count"), F.collect_list(F.struct("source", "count")).alias("uses"),
-        F.sum("least").alias("least"), F.sum("most").alias("most"), F.min("first").alias("first"), F.max("last").alias("last"))
-    terms = stored(terms.where((F.col("most") >= MIN_DOCS) & (F.col("first") < F.col("last"))).drop("most", "first", "last"), "term-bounds")
-    unclear = terms.where(F.col("least") < MIN_DOCS).select("lang", "term")
-    named = uses.join(unclear, ["lang", "term"], "left_semi").select("lang", "term", F.explode(F.array("first", "last")).alias("doc")).distinct()
-    counted = named.groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= MIN_DOCS)
-    return terms.where(F.col("least") >= MIN_DOCS).union(terms.join(counted, ["lang", "term"], "left_semi")).drop("least")
+        F.sum("count").alias("count"), F.sum("docs").alias("docs"), F.collect_list(F.struct("place", "count")).alias("uses"))
+    return terms.where(F.col("docs") >= MIN_DOCS).drop("docs")
 
 
-def _share(count: Column | str, total: Column | str, vocabulary: Column | str) -> Column:
-    """The smoothed share of a term in billionths, exact for up to 90 trillion terms: a long division in two steps."""
-    c, n, v = (F.col(x) if isinstance(x, str) else x for x in (count, total, vocabulary))
-    part, whole = (c + 1) * 10_000, n + v
-    return 1 + F.call_function("div", part, whole) * (SCALE // 10_000) + F.call_function("div", part % whole * (SCALE // 10_000), whole)
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
-def _surplus(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+def _share(count, total, vocabulary, div: Callable = _div):
+    """The smoothed share of a term in billionths, exact for up to 90 trillion terms: a long division in two steps.
+
+    Takes columns, or whole numbers and arrays of them with their own ``div``.
+    """
+    part, whole = (count + 1) * 10_000, total + vocabulary
+    return 1 + div(part, whole) * (SCALE // 10_000) + div(part % whole * (SCALE // 10_000), whole)
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +119,15 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch.column("lang").unique().to_pylist():
             rows = batch.filter(pc.equal(batch.column("lang"), lang))
-            shares = np.tile(rows.column("unused")[0].values.to_numpy(), (len(rows), 1))
-            used = rows.column("used")
-            place, share = (used.flatten().field(name).to_numpy() for name in ("place", "p"))
-            shares[pc.list_parent_indices(used).to_numpy(), place] = share
-            total = sums.setdefault(lang, np.zeros((shares.shape[1], shares.shape[1]), np.int64))
-            for a in range(shares.shape[1]):
-                gap = shares[:, a : a + 1] - shares
-                total[a] += (gap * gap // shares).sum(0)
+            totals, uses = rows.column("totals")[0].values.to_numpy(), rows.column("uses")
+            place, count = (uses.flatten().field(name).to_numpy() for name in ("place", "count"))
+            counts = np.zeros((len(totals), len(rows)), np.int64)
+            counts[place, pc.list_parent_indices(uses).to_numpy()] = count
+            shares = _share(counts, totals[:, None], rows.column("vocabulary")[0].as_py(), operator.floordiv)
+            total = sums.setdefault(lang, np.zeros((len(totals), len(totals)), np.int64))
+            for a, share in enumerate(shares):
+                gap = share - shares
+                total[a] += (gap * gap // shares).sum(1)
     for lang, total in sums.items():
         for a, row in enumerate(total):
             places = [pa.array(np.full(len(row), a, np.int32)), pa.array(np.arange(len(row), dtype=np.int32))]
@@ -148,31 +146,26 @@ def source_divergence(docs: DataFrame, top: int = 200) -> DataFrame:
     shares of nothing but the smoothing; an empty table has no rows. A task
     holds one number per pair of sources of a language.
     """
-    terms = stored(common_terms(docs), "term-counts")
-
-    groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    counts = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    totals = groups.join(counts, ["lang", "source"], "left").fillna(0, ["total"])
-    langs = totals.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.sum("total").alias("lang_total"))
-    sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"))
-    langs = stored(langs.join(sizes, "lang", "left").fillna(0, ["vocabulary"]), "lang-sources")
-    groups = langs.select("lang", "vocabulary", F.posexplode("sources").alias("place", "of")).select("lang", "vocabulary", "place", "of.*")
-
-    # Each term with its share in the sources that use it; the others all have the share of a count of 0.
-    # A source is looked up once for each use, before the share reads its place several times.
-    placed = F.transform("uses", lambda u: F.struct(F.array_position("names", u["source"]).cast("int").alias("place"), u["count"].alias("count")))
-    used = F.transform(placed, lambda u: F.struct((u["place"] - 1).alias("place"), _share(u["count"], F.element_at("totals", u["place"]), "vocabulary").alias("p")))
-
-    unused = F.transform("sources", lambda s: _share(F.lit(0), s["total"], "vocabulary")).alias("unused")
-    per_lang = langs.where("vocabulary > 0").select("lang", "lang_total", "vocabulary", F.col("sources.source").alias("names"), F.col("sources.total").alias("totals"), unused)
-    terms = terms.join(per_lang, "lang").select("lang", "term", used.alias("used"), "unused", _share("count", "lang_total", "vocabulary").alias("q"))
-
-    sums = terms.select("lang", "used", "unused").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    sources = docs.select("lang", "source").distinct().groupBy("lang").agg(F.array_sort(F.collect_list("source")).alias("sources"))
+    groups = stored(sources.select("lang", F.posexplode("sources").alias("place", "source")), "lang-sources")
+    terms = stored(common_terms(docs.join(groups, ["lang", "source"])), "term-counts")
+
+    counts = terms.select("lang", F.inline("uses")).groupBy("lang", "place").agg(F.sum("count").alias("total"))
+    totals = groups.join(counts, ["lang", "place"], "left").fillna(0, ["total"])
+    sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"), F.sum("count").alias("lang_total"))
+    totals = stored(totals.join(sizes, "lang"), "source-totals")
+
+    per_lang = totals.groupBy("lang", "vocabulary").agg(F.array_sort(F.collect_list(F.struct("place", "total")))["total"].alias("totals"))
+    sums = terms.select("lang", "uses").join(per_lang, "lang").mapInArrow(_pair_sums, "lang string, a int, b int, value bigint")
+    sums = sums.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     pairs = groups.select("lang", "source", F.col("place").alias("a")).join(groups.select("lang", F.col("source").alias("item"), F.col("place").alias("b")), "lang").where("a != b")
     pairs = pairs.join(sums, ["lang", "a", "b"], "left").select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    used = terms.select("lang", "term", "q", F.inline("used")).where("p > q").join(groups.select("lang", "place", "source"), ["lang", "place"])
-    used = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _surplus(F.col("p"), F.col("q")).alias("value"))
+    used = terms.select("lang", "term", F.col("count").alias("lang_count"), F.inline("uses")).join(totals, ["lang", "place"])
+    p, q = (_share(F.col(count), F.col(total), F.col("vocabulary")) for count, total in (("count", "total"), ("lang_count", "lang_total")))
+    used = used.select("lang", "source", "term", p.alias("p"), q.alias("q")).where("p > q")
+    used = used.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _div((F.col("p") - F.col("q")) * (F.col("p") - F.col("q")), F.col("q")).alias("value"))
     order = [F.desc("value"), F.asc("item")]
     ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(*order))).unionByName(top_n(used, ["lang", "source"], order, top))
     return ranked.select("lang", "source", "part", "item", "value", "rank")

@@ -2,9 +2,10 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
-from audiencelab.llm.divergence import DOCUMENT_SOURCE_DIVERGENCE_SQL, document_source_divergence, source_divergence
+from audiencelab.llm.divergence import DOCUMENT_SOURCE_DIVERGENCE_SQL, _count_terms, document_source_divergence, source_divergence
 from tests.oracle import assert_matches_sql
 
 
@@ -35,5 +36,14 @@ def test_terms_from_different_chunks_of_the_same_documents(spark, tmp_path):
     assert {"dog", "hat"} <= terms and "cat" not in terms
 
 
+def test_a_term_leaves_a_block_once_per_source_however_it_is_punctuated():
+    texts = ["Dog. dog, (DOG)", "dog-dog", "", "1 dog", "É dog"]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["xx"] * 5, "place": pa.array([0, 0, 0, 1, 1], pa.int32())})
+    # Slices of a batch keep its buffers, so their texts don't start at the first byte.
+    rows = [tuple(r.values()) for part in _count_terms(iter([batch.slice(0, 2), batch.slice(2)])) for r in part.to_pylist()]
+    assert sorted(rows) == [("xx", "dog", 0, 5, 2), ("xx", "dog", 1, 2, 2), ("xx", "É", 1, 1, 1)]
+    assert not list(_count_terms(iter([batch.slice(2, 1)])))
+
+
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
