@@ -251,3 +251,42 @@ def test_daily_regression_takes_days_in_order_of_time(spark, sf001, tmp_path):
     assert all(abs(daily[i].mean - once[i].mean) < 1e-9 and daily[i].obs == once[i].obs for i in once)
     assert LR.user_interest_drift(spark, str(tables)).count() == 2
     assert LR.click_model_backtest(spark, str(tables)).count() == len(times)
+
+
+def test_margin_takes_few_steps_wherever_the_root_lies(monkeypatch):
+    calls = []
+
+    class Counting:
+        inf, nan = math.inf, math.nan
+
+        @staticmethod
+        def exp(x):
+            calls.append(x)
+            return math.exp(x)
+
+    monkeypatch.setattr(LR, "math", Counting)
+    for a, b, y in [(a / 2, float(b), y) for a in range(-120, 121, 5) for b in (0, 1, 7, 30, 90) for y in (1.0, -1.0)]:
+        calls.clear()
+        x = LR.solve_margin(a, b, y)
+        assert len(calls) <= 60
+        assert abs(x - a - b * y / (1 + math.exp(y * x))) < 1e-11
+    calls.clear()
+    assert math.isnan(LR.solve_margin(math.nan, 1.0, 1.0)) and not calls
+
+
+def test_new_days_are_folded_together_and_a_rerun_alone(spark, sf001, tmp_path, monkeypatch):
+    folds = []
+    fold = LR.online_logreg
+    monkeypatch.setattr(LR, "online_logreg", lambda *args: folds.append(args) or fold(*args))
+    root, days = LR.daily_posteriors(spark, sf001, out=str(tmp_path))
+    assert len(days) > 2 and len(folds) == -(-len(days) // LR.DAYS_AT_ONCE)
+
+    def stored():
+        return {day: sorted(map(repr, spark.read.parquet(f"{root}/posterior/day={day}").collect())) for day in days}
+
+    files = {day: {f.name for f in (tmp_path / "posterior" / f"day={day}").iterdir()} for day in days}
+    before = stored()
+    folds.clear()
+    LR.daily_posteriors(spark, sf001, out=str(tmp_path), rerun=[days[1]])
+    assert len(folds) == 1 and stored() == before
+    assert [day for day in days if files[day] != {f.name for f in (tmp_path / "posterior" / f"day={day}").iterdir()}] == [days[1]]
