training_event_weights: look weights up per user and day, not per interest

Symptom: training_event_weights moved every event once per interest, and every distinct interest of a user's day three more times, to find its weight.
Evidence: over 0.05 GB of input it wrote 581 MB of shuffle; 365 MB of that were rows of single interests.
Fix: the last earlier profile is found once per user and day and joined with its weights in one map; events are joined to it whole and list their interests afterwards.
Effect: at 1 GB of input CPU 1076 -> 679 s, shuffle 5.92 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.47 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 4209 -> 2702 s, shuffle 36.35 -> 18.26 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.79 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 975 -> 703 s, shuffle 5.51 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -17,29 +17,27 @@ def weights_at_event_time(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per event and listed interest with its weight in the user's last profile before the event's day.
 
     ``events`` has one row per event; ``snapshot`` names the profile's day and
-    is null, like the weight, if there is none. Equal questions (user, day and
-    interest) are asked once: a busy user's events repeat few of them, so no
-    join has to bring all events of a user to one task.
+    is null, like the weight, if there is none. The profile is looked up once
+    per user and day, with its weights in one map, and events are joined to it
+    before their interests are listed. So an event moves once, not once per
+    interest, and no join has to bring all events of a user to one task.
     """
-    listed = events.select("event_id", "userid", "timestamp", "label", epoch_s_date(F.col("timestamp")).alias("day"),
-                           F.posexplode("features").alias("pos", "interest")).where("interest is not null")
-    asked = listed.select("userid", "day", "interest").distinct()
+    events = events.withColumn("day", epoch_s_date(F.col("timestamp")))
 
     dated = profiles.where(F.col("p_day").rlike(DATE) & F.col("p_day").try_cast("date").isNotNull())
     days = dated.groupBy(F.col("user_id").alias("userid")).agg(F.collect_set("p_day").alias("days"))
     earlier = F.array_max(F.filter("days", lambda d: d < F.col("day")))
-    asked = asked.join(days, "userid", "left").select("userid", "day", "interest", earlier.alias("snapshot"))
+    asked = events.select("userid", "day").distinct().join(days, "userid").select("userid", "day", earlier.alias("snapshot"))
 
-    prefix = F.substring_index("interest", ":", 1)
-    facet = F.when(F.contains("interest", F.lit(":")), F.element_at(F.create_map(*[F.lit(x) for pair in FACET_OF_PREFIX.items() for x in pair]), prefix))
-    asked = asked.withColumn("facet", facet).withColumn("name", F.expr("substr(interest, instr(interest, ':') + 1)"))
     held = dated.select("user_id", "p_day", F.inline(keep_facets(interest_triples(), FACET_OF_PREFIX.values()))).where("interest is not null")
-    weights = held.groupBy(F.col("user_id").alias("userid"), F.col("p_day").alias("snapshot"), "facet", F.col("interest").alias("name")).agg(F.sum("mean").alias("weight"))
-    answers = asked.join(weights, ["userid", "snapshot", "facet", "name"], "left").select("userid", "day", "interest", "snapshot", "weight")
+    sums = held.groupBy(F.col("user_id").alias("userid"), F.col("p_day").alias("snapshot"), "facet", "interest").agg(F.sum("mean").alias("weight"))
+    prefix = F.element_at(F.create_map(*[F.lit(x) for prefix, facet in FACET_OF_PREFIX.items() for x in (facet, prefix)]), F.col("facet"))
+    entry = F.struct(F.concat(prefix, F.lit(":"), "interest"), "weight")
+    weights = sums.groupBy("userid", "snapshot").agg(F.map_from_entries(F.collect_list(entry)).alias("weights"))
+    answers = asked.join(weights, ["userid", "snapshot"], "left")
 
-    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"a.{c}")) for c in ("userid", "day", "interest")]
-    return listed.alias("e").join(answers.alias("a"), same, "left").select(
-        "event_id", "pos", "e.userid", "timestamp", "label", "e.interest", "snapshot", "weight")
+    listed = events.join(answers, ["userid", "day"], "left").select("*", F.posexplode("features").alias("pos", "interest")).where("interest is not null")
+    return listed.select("event_id", "pos", "userid", "timestamp", "label", "interest", "snapshot", F.col("weights")[F.col("interest")].alias("weight"))
 
 
 def training_event_weights(spark: SparkSession, tables: str) -> DataFrame:

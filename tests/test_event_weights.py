@@ -1,6 +1,7 @@
 """Weights at event time: against SQL, and against a nested loop on made-up rows."""
 
 import os
+import re
 
 import pytest
 
@@ -31,3 +32,18 @@ def test_only_earlier_days_count(spark):
     assert [got[k, 0] for k in range(6)] == [(None, None)] * 3 + [("1970-01-03", 7.0)] * 2 + [("1970-01-05", None)]
     assert {got[4, pos] for pos in (2, 3, 4)} == {("1970-01-03", None)} and got[9, 0] == (None, None)
     assert rows([p for p in profiles if p[1] != "1970-01-05"])[4, 0] == got[4, 0]
+
+
+def test_events_are_joined_before_their_interests_are_listed(spark, sf001):
+    plan = training_event_weights(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
+    assert keys and not any("interest" in k or "name" in k for k in keys)
+
+
+def test_events_without_user_or_time_and_repeated_rows(spark):
+    profiles = [("u", "1970-01-01", [("cs_ct", "", 1.0), ("cs_sct", "a", None), ("cs_keyword", None, 5.0), (None, "a", 5.0)])] * 2 + [(None, "1970-01-01", [("cs_ct", "", 1.0)])]
+    events = [(1, None, 2 * DAY, 1, ["ct:"]), (2, "u", None, 1, ["ct:"]), (3, "u", 2 * DAY, None, ["ct:", "sct:a", "kw:", "ct:", ":a"]), (4, "u", 2 * DAY, 1, None)]
+    frame = spark.createDataFrame(events, "event_id long, userid string, timestamp long, label int, features array<string>")
+    got = sorted((r.event_id, r.pos, r.snapshot, r.weight) for r in weights_at_event_time(frame, spark.createDataFrame(profiles, BAG)).collect())
+    day = "1970-01-01"
+    assert got == [(1, 0, None, None), (2, 0, None, None), (3, 0, day, 2.0), (3, 1, day, None), (3, 2, day, None), (3, 3, day, 2.0), (3, 4, day, None)]
