user_session_position: find sessions in the pass that numbers the events

Symptom: user_session_position read and shuffled all events a second time to count every user's seconds, then joined the two tables by user and second.
Evidence: over 0.03 GB of input it wrote 226 MB of shuffle; 127 MB of that were the second count of the events, the table of seconds and the join.
Fix: breaks are found in the same sorted partitions as positions. Seconds are counted only for users who go on from one partition to the next, at most one per partition, and those few results are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 434 s, shuffle 2.24 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2640 -> 1461 s, shuffle 13.65 -> 5.57 GB, spill 0.07 -> 0.00 GB, read 2.11 -> 1.06 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 638 -> 420 s, shuffle 2.12 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -9,7 +9,9 @@ summed over range partitions, and those of exact repeats are generated.
 
 Sessions follow the same idea: a session breaks before an event when its time
 minus the previous event's time is at least ``gap`` seconds. Events in the same
-second never break, so breaks can be found on the per-second table.
+second never break, so breaks can be found on the per-second table. Positions
+within sessions need that table only for users whose events go on from one
+range partition to the next.
 """
 
 from __future__ import annotations
@@ -53,11 +55,13 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     """``(key, ts, tie, idx)`` per event: its 0-based position in the user's (ts, tie) order.
 
     With ``gap``, also ``session_start`` and ``session_pos`` (position within
-    its session). Exact repeats are counted first and take adjacent positions.
+    its session); events without user or time are left out. Exact repeats are counted first and take adjacent positions.
     The counts, in chunks of ``COPY_CHUNK`` copies, are range-partitioned by
     user, time and event and summed up inside each partition; a user who goes on
     in the next partition gets the sum of the earlier ones added. A busy user,
     a burst second and an event replayed very often all spread over partitions.
+    Sessions are found in the same pass; only users who go on in a next partition
+    need their seconds counted to tell where their sessions began.
     """
     copies = events.groupBy(key, ts, tie).agg(F.count(F.lit(1)).alias("_c"))
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK)))
@@ -66,19 +70,31 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     ranged = materialize(chunks.repartitionByRange(key, ts, tie, "_chunk").withColumn("_part", F.spark_partition_id()))
 
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_sum")).withColumn("_base", F.sum("_sum").over(earlier))
-    bases = parts.where(F.col("_base") > 0).select(key, "_part", "_base")  # at most one user a partition
-    inside = Window.partitionBy("_part", key).orderBy(ts, tie, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranged.withColumn("_first", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(bases, [key, "_part"], "left")
-    first = F.coalesce("_base", F.lit(0)) + F.col("_first")
-    cols = [key, ts, tie]
-    if gap is not None:
-        seconds = second_table(copies.withColumnRenamed("_c", "_n"), key, ts, gap, weight="_n")
-        placed = placed.join(seconds.select(key, ts, "session_start", "session_before"), [key, ts])
-        cols += ["session_start", "session_before"]
-    out = placed.select(*cols, F.explode(F.sequence(first, first + F.col("_n") - 1)).alias("idx"))
+    parts = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_sum"), F.min(ts).alias("_from")).withColumn("_base", F.sum("_sum").over(earlier))
+    bases = materialize(parts.where(F.col("_base") > 0).select(key, "_part", "_base", "_from"))  # at most one user a partition, so always small
+
+    inside = Window.partitionBy("_part", key).orderBy(ts, tie, "_chunk")
+    placed = ranged.withColumn("_first", F.coalesce(F.sum("_n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    base = F.coalesce("_base", F.lit(0))
+    idx = F.explode(F.sequence(base + F.col("_first"), base + F.col("_first") + F.col("_n") - 1)).alias("idx")
     if gap is None:
-        return out.select(key, ts, tie, "idx")
+        return placed.join(F.broadcast(bases), [key, "_part"], "left").select(key, ts, tie, idx)
+
+    # A session that starts in a partition is found there: its first second and the user's rows before it.
+    previous, so_far = F.lag(ts).over(inside), inside.rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("_starts", previous.isNull() | ((F.col(ts) > previous) & (F.col(ts) - previous >= gap)))
+    placed = placed.withColumn("_second", F.last(F.when(F.col("_starts"), F.col(ts)), ignorenulls=True).over(so_far))
+    placed = placed.withColumn("_skip", F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(so_far))
+
+    # Where a user goes on from an earlier partition, the first session may have started there.
+    divided = ranged.join(F.broadcast(bases.select(key).distinct()), key, "left_semi")
+    seconds = second_table(divided, key, ts, gap, weight="_n").withColumnRenamed(ts, "_from")
+    opened = bases.join(seconds.select(key, "_from", "session_start", "session_before"), [key, "_from"]).drop("_from")
+    placed = placed.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).join(F.broadcast(opened), [key, "_part"], "left")
+    goes_on = F.col("_base").isNotNull() & (F.col("_skip") == 0)
+    out = placed.select(
+        key, ts, tie, idx, F.when(goes_on, F.col("session_start")).otherwise(F.col("_second")).alias("session_start"),
+        F.when(goes_on, F.col("session_before")).otherwise(base + F.col("_skip")).alias("session_before"))
     return out.select(key, ts, tie, "idx", "session_start", (F.col("idx") - F.col("session_before")).cast("bigint").alias("session_pos"))
 
 

@@ -90,3 +90,43 @@ def test_positions_of_a_user_over_several_partitions(spark):
     for user in {u for u, _, _ in rows}:
         want += [(user, i, e) for i, (_, e) in enumerate(sorted((t, e) for u, e, t in rows if u == user))]
     assert got == sorted(want)
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Keeps Spark from joining the few rows of a test into one partition."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_sessions_of_users_over_several_partitions(spark, small_partitions):
+    gap, rows = 30, []
+    for user, step in (("long", 1), ("broken", 29), ("apart", 30), ("burst", 0)):
+        rows += [(user, i, i * step + i // 500 * 40) for i in range(1500)]
+    rows += [(f"v{i % 50}", i, i % 13 * 10) for i in range(1000)] + [("long", 7, 7)] * 20
+    rows += [(None, 1, 5), (None, 2, 90), ("broken", 1, None), ("broken", 2, None), ("v1", 3, None)]
+    events = spark.createDataFrame(rows, "userid string, event_id bigint, timestamp bigint")
+    got = sorted((r.userid, r.idx, r.event_id, r.session_start, r.session_pos) for r in event_positions(events, gap=gap).collect())
+    want = []
+    for user in {u for u, _, _ in rows if u}:
+        before = None
+        for i, (t, e) in enumerate(sorted(((t, e) for u, e, t in rows if u == user), key=lambda x: (x[0] is not None, x))):
+            if t is None:
+                continue
+            if before is None or t - before >= gap:
+                start, first = t, i
+            before = t
+            want.append((user, i, e, start, i - first))
+    assert got == sorted(want)
+
+
+def test_gap_of_zero_keeps_equal_times_together(spark):
+    events = spark.createDataFrame([("u", i, i // 3) for i in range(9)], "userid string, event_id bigint, timestamp bigint")
+    assert sorted((r.idx, r.session_pos) for r in event_positions(events, gap=0).collect()) == [(i, i % 3) for i in range(9)]
+
+
+def test_sessions_need_no_second_read_of_the_events(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/training_events.parquet")
+    plan = event_positions(events, gap=SS.SESSION_GAP)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "FileScan parquet" not in plan
