session_category_paths: join only clicks with their categories

Symptom: session_category_paths moved every numbered event to join it with the categories of the few that are clicks, and grouped the clicks by category twice.
Evidence: over 0.03 GB of input it wrote 224 MB of shuffle; 27 MB were numbered events on their way to that join and 6 MB the second grouping.
Fix: event positions can keep named columns, here the label, so events that aren't clicks are dropped before the join; the grouped clicks are stored once and read by both steps that need them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 743 s, shuffle 3.64 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.32 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 3872 -> 2703 s, shuffle 22.24 -> 12.58 GB, spill 0.05 -> 0.03 GB, read 2.94 -> 1.90 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 1544 -> 1141 MB; with hot keys, at 1 GB of input CPU 933 -> 718 s, shuffle 3.49 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -16,6 +16,8 @@ range partition to the next.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,22 +53,27 @@ def second_table(
 COPY_CHUNK = 1 << 16
 
 
-def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp", tie: str = "event_id", gap: int | None = None) -> DataFrame:
+def event_positions(
+    events: DataFrame, key: str = "userid", ts: str = "timestamp", tie: str = "event_id", gap: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """``(key, ts, tie, idx)`` per event: its 0-based position in the user's (ts, tie) order.
 
     With ``gap``, also ``session_start`` and ``session_pos`` (position within
-    its session); events without user or time are left out. Exact repeats are counted first and take adjacent positions.
-    The counts, in chunks of ``COPY_CHUNK`` copies, are range-partitioned by
-    user, time and event and summed up inside each partition; a user who goes on
-    in the next partition gets the sum of the earlier ones added. A busy user,
-    a burst second and an event replayed very often all spread over partitions.
-    Sessions are found in the same pass; only users who go on in a next partition
-    need their seconds counted to tell where their sessions began.
+    its session); events without user or time are left out. ``keep`` names more
+    columns to return with each event.
+
+    Exact repeats are counted first and take adjacent positions. The counts, in
+    chunks of ``COPY_CHUNK`` copies, are range-partitioned by user, time and
+    event and summed up inside each partition; a user who goes on in the next
+    partition gets the sum of the earlier ones added. A busy user, a burst
+    second and an event replayed very often all spread over partitions. Sessions
+    are found in the same pass; only users who go on in a next partition need
+    their seconds counted to tell where their sessions began.
     """
-    copies = events.groupBy(key, ts, tie).agg(F.count(F.lit(1)).alias("_c"))
+    copies = events.groupBy(key, ts, tie, *keep).agg(F.count(F.lit(1)).alias("_c"))
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / COPY_CHUNK)))
-    chunks = copies.select(key, ts, tie, "_c", chunk.alias("_chunk"))
-    chunks = chunks.select(key, ts, tie, "_chunk", F.least(F.lit(COPY_CHUNK), F.col("_c") - F.col("_chunk") * COPY_CHUNK).alias("_n"))
+    chunks = copies.select(key, ts, tie, *keep, "_c", chunk.alias("_chunk"))
+    chunks = chunks.select(key, ts, tie, *keep, "_chunk", F.least(F.lit(COPY_CHUNK), F.col("_c") - F.col("_chunk") * COPY_CHUNK).alias("_n"))
     ranged = materialize(chunks.repartitionByRange(key, ts, tie, "_chunk").withColumn("_part", F.spark_partition_id()))
 
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +85,7 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     base = F.coalesce("_base", F.lit(0))
     idx = F.explode(F.sequence(base + F.col("_first"), base + F.col("_first") + F.col("_n") - 1)).alias("idx")
     if gap is None:
-        return placed.join(F.broadcast(bases), [key, "_part"], "left").select(key, ts, tie, idx)
+        return placed.join(F.broadcast(bases), [key, "_part"], "left").select(key, ts, tie, *keep, idx)
 
     # A session that starts in a partition is found there: its first second and the user's rows before it.
     previous, so_far = F.lag(ts).over(inside), inside.rowsBetween(Window.unboundedPreceding, 0)
@@ -93,9 +100,9 @@ def event_positions(events: DataFrame, key: str = "userid", ts: str = "timestamp
     placed = placed.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).join(F.broadcast(opened), [key, "_part"], "left")
     goes_on = F.col("_base").isNotNull() & (F.col("_skip") == 0)
     out = placed.select(
-        key, ts, tie, idx, F.when(goes_on, F.col("session_start")).otherwise(F.col("_second")).alias("session_start"),
+        key, ts, tie, *keep, idx, F.when(goes_on, F.col("session_start")).otherwise(F.col("_second")).alias("session_start"),
         F.when(goes_on, F.col("session_before")).otherwise(base + F.col("_skip")).alias("session_before"))
-    return out.select(key, ts, tie, "idx", "session_start", (F.col("idx") - F.col("session_before")).cast("bigint").alias("session_pos"))
+    return out.select(key, ts, tie, *keep, "idx", "session_start", (F.col("idx") - F.col("session_before")).cast("bigint").alias("session_pos"))
 
 
 def session_summary(events: DataFrame, key: str, ts: str, gap: int, flag: str) -> DataFrame:

@@ -23,7 +23,7 @@ def frequent_paths(clicks: DataFrame, min_sessions: int) -> DataFrame:
     path, so only frequent ones are continued. A session has one row per
     category with its sorted positions, so a long one isn't paired with itself.
     """
-    places = clicks.groupBy("session", "category").agg(F.array_sort(F.collect_set("pos")).alias("places"))
+    places = materialize(clicks.groupBy("session", "category").agg(F.array_sort(F.collect_set("pos")).alias("places")))
     often = places.groupBy("category").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sessions).select("category")
     places = materialize(places.join(often, "category", "left_semi"))
     ends = places.select("session", F.array("category").alias("path"), F.element_at("places", 1).alias("pos"))
@@ -46,7 +46,7 @@ def frequent_paths(clicks: DataFrame, min_sessions: int) -> DataFrame:
 def session_category_paths(spark: SparkSession, tables: str, gap: int = SESSION_GAP, min_sessions: int = 10, min_percent: int = 5) -> DataFrame:
     """Category paths in at least ``min_sessions`` sessions and ``min_percent`` percent of those with two clicks or more."""
     events = T.read_table(spark, tables, T.TRAINING_EVENTS).select("event_id", "userid", "timestamp", "label", "features").dropDuplicates(["event_id"])
-    placed = event_positions(events.select("userid", "event_id", "timestamp"), gap=gap)
+    placed = event_positions(events.select("userid", "event_id", "timestamp", "label"), gap=gap, keep=["label"]).where("label = 1")
     categories = F.array_distinct(F.transform(F.filter("features", lambda f: f.startswith(CATEGORY)), lambda f: F.substring(f, len(CATEGORY) + 1, 1 << 30)))
     clicked = events.where("label = 1").select("event_id", categories.alias("categories")).where(F.size("categories") > 0)
     clicks = placed.join(clicked, "event_id").select(F.struct("userid", "session_start").alias("session"), F.col("session_pos").alias("pos"), "categories")

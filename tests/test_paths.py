@@ -3,12 +3,15 @@
 import itertools
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from audiencelab.plans import paths
 from audiencelab.plans.paths import frequent_paths, session_category_paths
 from audiencelab.plans.sessions import SESSION_GAP
+from audiencelab.session import materialize
 from audiencelab.sources import tables as T
 
 
@@ -61,3 +64,11 @@ def test_paths_of_event_sessions(spark, data_root, size):
         want |= {p: counts[p] for p in level if len(p) > 1}
     got = {tuple(r.path): (r.sessions, r.share) for r in session_category_paths(spark, tables).collect()}
     assert got == {p: (n, n / len(sessions)) for p, n in want.items()}
+
+
+def test_only_clicks_are_joined_with_their_categories(spark, data_root, monkeypatch):
+    joined = []
+    monkeypatch.setattr(paths, "materialize", lambda df: joined.append(df) or materialize(df))
+    session_category_paths(spark, os.path.join(data_root, "sf0.001"))
+    left = joined[0]._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)[1]
+    assert re.search(r"Filter .*label#\d+ = 1\b", left.split("LogicalRDD", 1)[0])

@@ -130,3 +130,12 @@ def test_sessions_need_no_second_read_of_the_events(spark, sf001):
     events = spark.read.parquet(f"{sf001}/training_events.parquet")
     plan = event_positions(events, gap=SS.SESSION_GAP)._jdf.queryExecution().executedPlan().toString()
     assert "Scan ExistingRDD" in plan and "FileScan parquet" not in plan
+
+
+def test_positions_keep_named_columns(spark, small_partitions):
+    labels = [1, 0, None]
+    events = spark.createDataFrame([("u", i, i // 4, labels[i % 3]) for i in range(300)] * 2, "userid string, event_id bigint, timestamp bigint, label int")
+    for gap in (None, 30):
+        got = sorted((r.idx, r.event_id, r.label) for r in event_positions(events, gap=gap, keep=["label"]).collect() if r.label != 0)
+        assert [x[:2] for x in got] == [(i, i // 2) for i in range(600) if i // 2 % 3 != 1]
+        assert all(label == labels[event % 3] for _, event, label in got)
